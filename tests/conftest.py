@@ -89,3 +89,10 @@ def assert_same_rows(df, con, sql, ordered=False):
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
     for g, w in zip(got, want):
         assert g == w, f"{g} != {w}"
+
+
+def assert_same_frames(a, b):
+    """Two DataFrames hold the same multiset of rows (collected; for small test data)."""
+    got = sorted((tuple(_norm(v) for v in r) for r in a.collect()), key=_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in b.select(*a.columns).collect()), key=_key)
+    assert got == want
