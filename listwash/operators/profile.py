@@ -273,13 +273,18 @@ def domain_check(df: DataFrame, col: str, allowed: DataFrame, allowed_col: str)
     return counts.join(codes, "value", "left_anti")
 
 
-def approx_distinct_counts(df: DataFrame, cols: Sequence[str], lg_k: int = 14, fanout: int = 256) -> DataFrame:
-    """Per column: exact non-NULL rows and a HyperLogLog estimate of distinct values.
-
-    Sketches are merged in two levels: each task's partial sketch goes to one of ``fanout``
-    reducers (keyed by its partition number), and only those merged sketches meet in the
-    final task, so the final merge never receives one sketch per input split. In list and
-    set mode the sketch counts small cardinalities exactly.
+def approx_distinct_counts(
+    df: DataFrame, cols: Sequence[str], lg_k: int = 14, fanout: int = 256, exact_below: int = 1000
+) -> DataFrame:
+    """Per column: exact non-NULL rows and the number of distinct values (as text).
+
+    Every column gets a HyperLogLog sketch (about 0.8% relative error at ``lg_k=14``),
+    merged in two levels: each task's partial sketch goes to one of ``fanout`` reducers
+    (keyed by its partition number), so the final merge receives at most ``fanout``
+    sketches however many input splits there are. Columns whose estimate is below
+    ``exact_below`` are then counted exactly in a second pass over just those columns;
+    that pass shuffles at most a few thousand distinct values per task, so codes and
+    constants get exact counts cheaply while keys keep the one-pass estimate.
     """
     supported = (T.StringType, T.IntegerType, T.LongType, T.BinaryType)
     exprs = [
@@ -291,15 +296,24 @@ def approx_distinct_counts(df: DataFrame, cols: Sequence[str], lg_k: int = 14, f
         *[F.hll_sketch_agg(f"_c{i}", lg_k).alias(f"_h{i}") for i in range(len(cols))],
         *[F.count(f"_c{i}").alias(f"_n{i}") for i in range(len(cols))],
     )
-    rows = [
-        {
-            "column_name": F.lit(c),
-            "non_null_rows": F.coalesce(F.sum(f"_n{i}"), F.lit(0)).cast("long"),
-            "approx_distinct": F.hll_sketch_estimate(F.hll_union_agg(f"_h{i}", True)).cast("long"),
-        }
-        for i, c in enumerate(cols)
-    ]
-    return agg_rows(level1, rows)
+    level2 = level1.agg(
+        *[F.coalesce(F.sum(f"_n{i}"), F.lit(0)).cast("long").alias(f"_n{i}") for i in range(len(cols))],
+        *[
+            F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(f"_h{i}", True)), F.lit(0)).cast("long").alias(f"_e{i}")
+            for i in range(len(cols))
+        ],
+    ).first()
+    estimates = {c: (int(level2[f"_n{i}"]), int(level2[f"_e{i}"])) for i, c in enumerate(cols)}
+    small = [c for c, (_, est) in estimates.items() if est < exact_below]
+    exact: dict[str, int] = {}
+    if small:
+        pairs = df.select(
+            F.inline(F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast("string").alias("_val")) for c in small]))
+        ).filter(F.col("_val").isNotNull())
+        counted = pairs.distinct().groupBy("_col").agg(F.count(F.lit(1)).alias("_d"))
+        exact = {r["_col"]: int(r["_d"]) for r in counted.collect()}
+    rows = [(c, n, exact.get(c, 0) if c in small else est) for c, (n, est) in estimates.items()]
+    return df.sparkSession.createDataFrame(rows, "column_name string, non_null_rows bigint, approx_distinct bigint")
 
 
 def hot_values(df: DataFrame, cols: Sequence[str], min_share: float = 0.01) -> DataFrame:
