@@ -15,11 +15,14 @@ yields one edge per record.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 def star_links(df: DataFrame, node: str, value: Column) -> DataFrame:
     """Edges (lo, hi) linking each node to the smallest node sharing ``value`` with it."""
@@ -77,11 +80,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     list stops changing; at that point every component is a star around its minimum.
     """
     current = _cut_lineage(_canonical(edges, "lo", "hi"))
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         nxt = _cut_lineage(_small_star(_large_star(current)))
-        changed = nxt.join(current, ["lo", "hi"], "left_anti").limit(1).count() > 0
-        changed = changed or current.join(nxt, ["lo", "hi"], "left_anti").limit(1).count() > 0
+        both = nxt.withColumn("_new", F.lit(True)).join(current.withColumn("_old", F.lit(True)), ["lo", "hi"], "full")
+        changed = both.filter(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count() > 0
         current = nxt
+        log.info("connected components: round %d, changed=%s", round_no, changed)
         if not changed:
             break
     else:
