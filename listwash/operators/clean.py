@@ -164,8 +164,8 @@ def normalize_codes(
 ) -> DataFrame:
     """Map raw values to official codes: a code as is, or an alternative code's official one.
 
-    The value is trimmed and upper-cased first; values matching neither give NULL. The code
-    list is small and fixed (one row per code), so it is broadcast to every task.
+    The value is trimmed and upper-cased first; values matching neither give NULL. A code
+    list within ``max_codes`` rows (checked) is broadcast to every task.
     """
     key = F.upper(F.trim(F.col(col)))
     direct = bounded_broadcast(codes.select(F.col(code_col).alias("_direct")).distinct(), max_codes)

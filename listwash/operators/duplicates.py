@@ -114,14 +114,11 @@ def version_diff(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("_nn").isNull(), F.col("_no"))), F.lit(0)).cast("long").alias("old_only_rows"),
         F.coalesce(F.sum(F.when(F.col("_no").isNull(), F.col("_nn"))), F.lit(0)).cast("long").alias("new_only_rows"),
     )
-    missing = old.agg(F.count_if(is_missing(key)).alias("old_missing_key_rows"))
-    missing_new = new.agg(F.count_if(is_missing(key)).alias("new_missing_key_rows"))
-    key_col = "_one"
-    return (
-        diff.withColumn(key_col, F.lit(0))
-        .join(F.broadcast(missing.withColumn(key_col, F.lit(0))), key_col)
-        .join(F.broadcast(missing_new.withColumn(key_col, F.lit(0))), key_col)
-        .drop(key_col)
+    return diff.withColumns(
+        {
+            "old_missing_key_rows": old.agg(F.count_if(is_missing(key))).scalar(),
+            "new_missing_key_rows": new.agg(F.count_if(is_missing(key))).scalar(),
+        }
     )
 
 

@@ -81,7 +81,7 @@ def build_lookup(src: DataFrame, min_confidence: float = 0.5) -> DataFrame:
 
 
 def lookup_update(
-    big: DataFrame, lookup: DataFrame, on: str, cols: Sequence[str], key: str = "lookup_key", max_broadcast_rows: int = 5_000_000
+    big: DataFrame, lookup: DataFrame, on: str, cols: Sequence[str], key: str = "lookup_key", max_broadcast_rows: int = 1_000_000
 ) -> DataFrame:
     """Overwrite ``cols`` where ``big[on]`` equals a lookup key; other rows keep their values.
 

@@ -120,33 +120,32 @@ def read_migrated(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def row_checksum(df: DataFrame, cols: Sequence[str]) -> Column:
-    """Aggregate: order-independent checksum of the multiset of rows over ``cols``.
+def validate_migration(source: DataFrame, target: DataFrame, primary_key: str) -> DataFrame:
+    """One-row verdict: equal counts, no repeated key in the target, equal content checksum.
 
-    Two independent 64-bit hashes of each row (NULL flags included, so a NULL never looks
-    like a shifted value) are summed as exact decimals; one altered value changes both sums.
+    Source and target rows are tagged and aggregated together in one pass, so the verdict
+    needs no join; the distinct key count is the only shuffle of keys.
     """
+    cols = source.columns
+    tagged = source.select(*cols, F.lit(0).alias("_side")).unionByName(target.select(*cols, F.lit(1).alias("_side")))
+    is_src, is_tgt = F.col("_side") == 0, F.col("_side") == 1
     parts: list[Column] = []
     for c in cols:
         parts += [F.col(c), F.col(c).isNull()]
     h1 = F.xxhash64(*parts).cast("decimal(38,0)")
     h2 = F.xxhash64(F.lit("salt"), *parts).cast("decimal(38,0)")
-    return F.struct(F.sum(h1).alias("h1"), F.sum(h2).alias("h2"))
-
-
-def validate_migration(source: DataFrame, target: DataFrame, primary_key: str) -> DataFrame:
-    """One-row verdict: equal counts, no repeated key in the target, equal content checksum."""
-    cols = source.columns
-    s = source.agg(F.count(F.lit(1)).alias("source_rows"), row_checksum(source, cols).alias("_cs_s"))
-    t = target.select(*cols).agg(
-        F.count(F.lit(1)).alias("target_rows"),
-        F.count_distinct(primary_key).alias("_distinct"),
-        F.count_if(F.col(primary_key).isNull()).alias("_null_keys"),
-        row_checksum(target, cols).alias("_cs_t"),
+    v = tagged.agg(
+        F.count_if(is_src).alias("source_rows"),
+        F.count_if(is_tgt).alias("target_rows"),
+        F.count_distinct(F.when(is_tgt, F.col(primary_key))).alias("_distinct"),
+        F.count_if(is_tgt & F.col(primary_key).isNull()).alias("_null_keys"),
+        F.coalesce(F.sum(F.when(is_src, h1)), F.lit(0)).alias("_s1"),
+        F.coalesce(F.sum(F.when(is_tgt, h1)), F.lit(0)).alias("_t1"),
+        F.coalesce(F.sum(F.when(is_src, h2)), F.lit(0)).alias("_s2"),
+        F.coalesce(F.sum(F.when(is_tgt, h2)), F.lit(0)).alias("_t2"),
     )
-    v = attach_total(s, t)
     repeated = F.col("target_rows") - F.col("_distinct") - F.col("_null_keys")
-    checksum_equal = F.coalesce(F.col("_cs_s") == F.col("_cs_t"), F.lit(False))
+    checksum_equal = (F.col("_s1") == F.col("_t1")) & (F.col("_s2") == F.col("_t2"))
     return v.select(
         "source_rows",
         "target_rows",

@@ -47,10 +47,10 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 def attach_total(df: DataFrame, total: DataFrame) -> DataFrame:
     """Put the columns of a one-row aggregate (such as a table's row count) on every row.
 
-    The one-row side is broadcast; its size is fixed at one row whatever the data size.
+    Each column becomes a scalar subquery: Spark computes it once and uses the value as a
+    constant, so no join is planned.
     """
-    key = "_total_key"
-    return df.withColumn(key, F.lit(0)).join(F.broadcast(total.withColumn(key, F.lit(0))), key).drop(key)
+    return df.withColumns({c: total.select(c).scalar() for c in total.columns})
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
