@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listwash.functions.exprs import AS_OF, EPOCH_DATE, date_lit, norm_text
+from listwash.functions import rules as R
 from listwash.functions.rules import Rule, apply_rules
 from listwash.operators.reports import agg_rows, bounded_broadcast
 
@@ -191,3 +192,63 @@ def layout_impact(df: DataFrame, rules: Sequence[Rule], layout_cols: Sequence[st
         for r in rules
     ]
     return agg_rows(df, rows)
+
+
+# DataFrame-level forms of the rule families, for one-off use outside a rule set.
+
+
+def clear_placeholders(df: DataFrame, col: str, values: Sequence[str], to: str = "") -> DataFrame:
+    """Replace exact sentinel strings in ``col`` by ``to`` (no trimming)."""
+    return apply_rules(df, [Rule(f"{col}_placeholder", col, F.col(col).isin(list(values)), F.lit(to))])
+
+
+def null_epoch_dates(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Set the 1970-01-01 placeholder date to NULL in each column."""
+    return apply_rules(df, [R.null_epoch_date(c) for c in cols])
+
+
+def clear_header_leaks(df: DataFrame, aliases: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Blank header names leaked into columns (``aliases`` maps a column to its names)."""
+    return apply_rules(df, [R.clear_header_leak(c, names) for c, names in aliases.items()])
+
+
+def clear_invalid_formats(df: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
+    """Blank non-missing values that fail their column's pattern."""
+    return apply_rules(df, [R.clear_invalid_format(c, p) for c, p in patterns.items()])
+
+
+def clear_numeric_text(df: DataFrame, cols: Sequence[str], max_len: int | None = None) -> DataFrame:
+    """Blank values that, trimmed, are only ASCII digits (at most ``max_len``)."""
+    return apply_rules(df, [R.clear_numeric_text(c, max_len) for c in cols])
+
+
+def clear_null_tokens(df: DataFrame, cols: Sequence[str], tokens: Sequence[str] = R.NULL_TOKENS) -> DataFrame:
+    """Blank stand-in words for unknown, matched exactly after trimming spaces."""
+    return apply_rules(df, [R.clear_null_tokens(c, tokens) for c in cols])
+
+
+def clear_invalid_dates(df: DataFrame, cols: Sequence[str], as_of: dt.date = AS_OF, fakes: Sequence[dt.date] = ()) -> DataFrame:
+    """NULL dates after ``as_of`` and listed fake dates."""
+    rules = [R.null_future_date(c, as_of) for c in cols]
+    rules += [R.to_null(f"{c}_fake", c, F.col(c).isin([date_lit(d) for d in fakes]), "date") for c in cols if fakes]
+    return apply_rules(df, rules)
+
+
+def clear_invalid_codes(df: DataFrame, allowed: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Blank non-missing values outside each column's allowed codes (exact match)."""
+    return apply_rules(df, [R.clear_invalid_code(c, codes) for c, codes in allowed.items()])
+
+
+def clear_numeric_outliers(df: DataFrame, limits: Mapping[str, tuple[Column, Column]]) -> DataFrame:
+    """Replace values where a test holds: ``limits`` maps a column to (test, replacement)."""
+    return apply_rules(df, [Rule(f"{c}_outlier", c, test, to) for c, (test, to) in limits.items()])
+
+
+def clear_misplaced_values(df: DataFrame, patterns: Mapping[str, str], trim: bool = False) -> DataFrame:
+    """Blank values that match a pattern of another field (a URL, a phone number)."""
+    return apply_rules(df, [R.clear_misplaced(c, p, trim=trim) for c, p in patterns.items()])
+
+
+def clear_bad_coordinates(df: DataFrame, lat: str = "latitude", lon: str = "longitude", lat_bounds=(0.0, 90.0), lon_bounds=(-180.0, 180.0)) -> DataFrame:
+    """NULL the coordinate pair together when either value is impossible or NaN."""
+    return apply_rules(df, [R.clear_bad_coordinates(lat, lon, lat_bounds, lon_bounds)])
