@@ -166,3 +166,30 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_location(spark, "identity_clusters")
     clusters.write.mode("error").parquet(out)
     return spark.read.parquet(out)
+
+
+def phone_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable phone numbers shared by consumer_records and phone_listings.
+
+    Sizes a phone append from the phone list: only ten-digit numbers that are not
+    sentinels take part, so placeholder phones cannot inflate the overlap.
+    """
+    def usable(df: DataFrame) -> DataFrame:
+        p = F.col("phone_number")
+        return df.select(F.when(all_digits(p, 10, 10) & ~p.isin("0000000000", "2147483647"), p).alias("phone"))
+
+    return dup.exact_overlap(
+        usable(read_table(spark, data_dir, "consumer_records")), usable(read_table(spark, data_dir, "phone_listings")), "phone"
+    ).withColumnRenamed("shared_addresses", "shared_phones")
+
+
+SHARED_USABLE_PHONES_SQL = f"""
+WITH a AS (SELECT phone_number AS p, count(*) AS na FROM consumer_records
+           WHERE regexp_full_match(phone_number, '[0-9]{{10}}') AND phone_number NOT IN ('0000000000', '2147483647') GROUP BY 1),
+     b AS (SELECT phone_number AS p, count(*) AS nb FROM phone_listings
+           WHERE regexp_full_match(phone_number, '[0-9]{{10}}') AND phone_number NOT IN ('0000000000', '2147483647') GROUP BY 1)
+SELECT count(nb) AS shared_phones, coalesce(sum(na * nb), 0)::BIGINT AS join_pairs,
+       coalesce(sum(CASE WHEN nb IS NOT NULL THEN na END), 0)::BIGINT AS a_rows_matched,
+       coalesce(sum(nb), 0)::BIGINT AS b_rows_matched,
+       {pct_sql('count(nb)', 'count(*)')} AS overlap_pct
+FROM a LEFT JOIN b USING (p)"""

@@ -367,3 +367,25 @@ HOT_JOIN_VALUES_SQL = " UNION ALL ".join(
       FROM {t} GROUP BY {c} HAVING count(*) * 100 >= (SELECT count(*) FROM {t})"""
     for t, c in HOT_VALUE_COLUMNS
 )
+
+
+def vendor_issue_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per consumer vendor: rows and the rate of each scorecard issue.
+
+    Shows which list vendor brings which defect, to steer purchasing and cleaning.
+    """
+    return prof.issue_rates_by(read_table(spark, data_dir, "consumer_records"), "source")
+
+
+VENDOR_ISSUE_RATES_SQL = " UNION ALL ".join(
+    f"SELECT source, '{issue}' AS issue, count(*) AS total_rows, count_if({pred})::BIGINT AS rows_affected, "
+    + pct_sql(f"count_if({pred})", "count(*)")
+    + " AS rate FROM consumer_records GROUP BY source"
+    for issue, pred in [
+        ("phone_missing", "phone_number IS NULL OR phone_number = ''"),
+        ("phone_placeholder", "phone_number IN ('0000000000', '2147483647')"),
+        ("dob_epoch", "date_of_birth = DATE '1970-01-01'"),
+        ("zip_placeholder", "zip5 = '00000'"),
+        ("coordinates_invalid", "coalesce(latitude NOT BETWEEN -90 AND 90, false) OR coalesce(longitude NOT BETWEEN -180 AND 180, false)"),
+    ]
+)
