@@ -115,11 +115,16 @@ def state_rates(target_keyed: DataFrame, ref_keyed: DataFrame, by: str = "state"
 def match_rate_leaders(targets: Mapping[str, DataFrame], ref_keyed: DataFrame, by: str = "state") -> DataFrame:
     """Per target: pooled rate, mean of group rates, best and worst group and group count.
 
-    Groups with a missing value are left out of the group statistics but not of the pooled
-    rate. The per-group table is small (one row per group), so ranking it is cheap.
+    All targets are tagged and unioned, so the reference is reduced to key counts once and
+    joined once. Groups with a missing value are left out of the group statistics but not
+    of the pooled rate. The per-group table is small (one row per target and group), so
+    ranking it is cheap.
     """
-    frames = [state_rates(df, ref_keyed, by).withColumn("target", F.lit(name)) for name, df in targets.items()]
-    rates = union_all(frames)
+    tagged = union_all(
+        [df.select(F.lit(name).alias("target"), F.col(by), "join_key", *KEY_PARTS) for name, df in targets.items()]
+    )
+    m = with_match_count(tagged, ref_keyed)
+    rates = m.groupBy("target", by).agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("_m") >= 1).alias("matched"))
     pooled = rates.groupBy("target").agg(pct(F.sum("matched"), F.sum("total")).alias("pooled_pct"))
     groups = rates.filter(~is_missing(by)).withColumn("_pct", pct("matched", "total"))
     best_w = Window.partitionBy("target").orderBy(F.col("_pct").desc(), F.col(by).asc())

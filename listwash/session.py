@@ -28,12 +28,22 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "listwash", **conf: str) -> SparkSession:
-    """A session with the recommended settings; explicit ``conf`` entries win."""
+# Sizing for large clusters: start shuffles with many partitions and let adaptive execution
+# coalesce them to about 256 MB each; read files in splits of the same size.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+}
+
+
+def build_session(master: str | None = None, app_name: str = "listwash", cluster: bool = False, **conf: str) -> SparkSession:
+    """A session with the recommended settings (plus cluster sizing); explicit ``conf`` wins."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**RECOMMENDED_CONF, **conf}.items():
+    for k, v in {**RECOMMENDED_CONF, **(CLUSTER_CONF if cluster else {}), **conf}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
