@@ -35,15 +35,22 @@ def is_missing(c: str | Column, dtype: T.DataType | None = None) -> Column:
     return c.isNull()
 
 
+def idiv(a: Column, b: Column) -> Column:
+    """Exact integer division of longs (floor for non-negative operands)."""
+    return F.call_function("div", a, b)
+
+
 def pct(x: str | Column, n: str | Column) -> Column:
     """100 * x / n rounded half up to two decimals, as a double; NULL when n is 0.
 
-    Integer arithmetic gives the same answer on every engine: floor((20000x + n) / 2n) is
-    10000x/n rounded half up, and dividing by 100 gives the percent with two decimals.
+    Integer arithmetic gives the same answer on every engine and at any row count:
+    (20000x + n) div 2n is 10000x/n rounded half up, and dividing by 100 gives the percent
+    with two decimals. (A floating-point quotient could round up across an integer once
+    tables reach hundreds of billions of rows.)
     """
     x = col(x).cast("long")
     n = col(n).cast("long")
-    cents = F.floor((x * F.lit(20000) + n) / (n * F.lit(2)))
+    cents = idiv(x * F.lit(20000) + n, n * F.lit(2))
     return F.when(n == 0, F.lit(None).cast("double")).otherwise(cents.cast("double") / F.lit(100.0))
 
 
@@ -56,7 +63,7 @@ def rounded_mean_pct(pct_col: str | Column) -> Column:
     total = F.sum(cents)
     cnt = F.count(cents)
     return F.when(cnt == 0, F.lit(None).cast("double")).otherwise(
-        F.floor((total * 2 + cnt) / (cnt * 2)).cast("double") / F.lit(100.0)
+        idiv(total * 2 + cnt, cnt * 2).cast("double") / F.lit(100.0)
     )
 
 
@@ -64,7 +71,7 @@ def round_half_up_ratio(num: str | Column, den: str | Column) -> Column:
     """num / den rounded half up to a whole number, for non-negative integers; NULL if den is 0."""
     num = col(num).cast("long")
     den = col(den).cast("long")
-    return F.when(den == 0, F.lit(None).cast("long")).otherwise(F.floor((num * 2 + den) / (den * 2)).cast("long"))
+    return F.when(den == 0, F.lit(None).cast("long")).otherwise(idiv(num * 2 + den, den * 2))
 
 
 def hash_bucket(key: str | Column, n: int) -> Column:
