@@ -1,17 +1,15 @@
 """Copying a large table in hash batches, resumably, and validating the copy.
 
 A row's batch is a 64-bit hash of its key's text modulo n, so batches are disjoint, cover
-every row, and equal keys share a batch in any table and run. The copy writes the target
-partitioned by batch with dynamic partition overwrite: copying a batch again replaces that
-batch's folder and never appends, and a marker per batch records completion so a restarted
-copy only writes the missing batches.
+every row, and equal keys share a batch in any table and run. Each batch is written as a new
+attempt folder and then published with a marker; a restarted copy only writes unpublished
+batches, and copying a batch again publishes a new attempt that replaces the old one for
+readers without deleting any file.
 """
 
 from __future__ import annotations
 
-import json
 import logging
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +17,7 @@ from pyspark.sql import functions as F
 
 from listwash.functions.exprs import hash_bucket
 from listwash.operators.reports import attach_total
+from listwash.sources.batches import committed, read_batches, write_batch
 
 log = logging.getLogger(__name__)
 
@@ -55,31 +54,9 @@ def batch_balance(df: DataFrame, key: str, n: int) -> DataFrame:
     )
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _done_marker(target: str, i: int) -> str:
-    return os.path.join(target, "_batches", f"{i}.done")
-
-
 def completed_batches(spark: SparkSession, target: str, n: int) -> set[int]:
-    """Batches whose copy committed, from their markers."""
-    done = set()
-    for i in range(n):
-        fs, p = _fs(spark, _done_marker(target, i))
-        if fs.exists(p):
-            done.add(i)
-    return done
-
-
-def _mark_done(spark: SparkSession, target: str, i: int, rows: int | None = None) -> None:
-    fs, p = _fs(spark, _done_marker(target, i))
-    out = fs.create(p, True)
-    out.write(bytearray(json.dumps({"batch": i, "rows": rows}).encode()))
-    out.close()
+    """Batches whose copy has been published."""
+    return {i for i in committed(spark, target, BATCH_COL) if 0 <= i < n}
 
 
 def migrate_table(
@@ -89,35 +66,31 @@ def migrate_table(
     primary_key: str,
     total_batches: int = 10,
     batches: Sequence[int] | None = None,
-    batches_per_job: int = 1,
 ) -> list[int]:
     """Copy ``source`` to ``target`` batch by batch; returns the batches copied now.
 
-    Without ``batches`` only batches without a completion marker are copied, so a stopped
-    copy resumes where it stopped. Naming ``batches`` recopies them; each replaces its own
-    partition folder. ``batches_per_job`` groups several batches into one Spark job (one
-    scan of the source per job) when fewer, larger jobs are preferred to finer restarts.
+    Without ``batches`` only unpublished batches are copied, so a stopped copy resumes
+    where it stopped. Naming ``batches`` recopies them; each new copy replaces the old one
+    for readers (see :mod:`listwash.sources.batches`), so no row is ever doubled. Each
+    batch is one Spark job that reads the source with the batch filter.
     """
-    todo = sorted(set(range(total_batches)) - completed_batches(spark, target, total_batches)) if batches is None else sorted(set(batches))
-    staged = with_batch(source, primary_key, total_batches)
-    for start in range(0, len(todo), batches_per_job):
-        group = todo[start : start + batches_per_job]
-        part = staged.filter(F.col(BATCH_COL).isin(group))
-        (
-            part.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COL)
-            .parquet(target)
-        )
-        for i in group:
-            _mark_done(spark, target, i)
-        log.info("copied batches %s of %s to %s", group, total_batches, target)
+    if batches is None:
+        todo = sorted(set(range(total_batches)) - completed_batches(spark, target, total_batches))
+    else:
+        todo = sorted(set(batches))
+    for i in todo:
+        part = source.filter(hash_bucket(primary_key, total_batches) == i)
+        write_batch(part, target, i, BATCH_COL, {"of": total_batches})
+        log.info("copied batch %s of %s to %s", i, total_batches, target)
     return todo
 
 
 def read_migrated(spark: SparkSession, target: str) -> DataFrame:
-    """The migrated table with its batch column."""
-    return spark.read.parquet(target)
+    """The migrated table (published batches only) with its batch column."""
+    df = read_batches(spark, target, BATCH_COL)
+    if df is None:
+        raise MigrationError(f"nothing has been copied to {target}")
+    return df.withColumn(BATCH_COL, F.col(BATCH_COL).cast("int"))
 
 
 def validate_migration(source: DataFrame, target: DataFrame, primary_key: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Streaming ingestion and quality monitoring of the vendor landing feed.
 
 Ingestion keeps its progress (source offsets and deduplication state) in a checkpoint
-folder on shared storage. Each micro-batch writes its accepted and quarantined lines into
-folders named by the batch id, replacing them if the batch is replayed after a failure, so
-a stop and restart at any point neither loses nor doubles a line. Repeated deliveries are
+folder on shared storage. Each micro-batch publishes its accepted and quarantined lines as
+a batch of :mod:`listwash.sources.batches`; a batch replayed after a failure publishes the
+same lines again, which replaces the earlier attempt for readers, so a stop and restart at
+any point neither loses nor doubles a line and no file is deleted. Repeated deliveries are
 dropped with a state-store deduplication on (file_name, line_no) that is kept for the
 life of the stream, because copies may arrive days apart or on both sides of a restart.
 
@@ -13,12 +14,11 @@ own day however late it arrives. Its state is one row per (day, vendor), which s
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from listwash.sources.batches import committed, read_batches, write_batch
 from listwash.sources.feed import LINE_KEY, TYPED_COLUMNS, quality_by_day, split_lines, typed_with_reason
 from listwash.sources.tables import SCHEMAS
 
@@ -36,9 +36,11 @@ def read_feed_stream(spark: SparkSession, source: str, files_per_trigger: int |
 
 
 def _write_batch(df: DataFrame, batch_id: int, target: str, quarantine: str) -> None:
+    df = df.persist()
     accepted, rejected = split_lines(df)
-    accepted.write.mode("overwrite").parquet(os.path.join(target, f"{BATCH_DIR}={batch_id}"))
-    rejected.write.mode("overwrite").parquet(os.path.join(quarantine, f"{BATCH_DIR}={batch_id}"))
+    write_batch(rejected, quarantine, batch_id, BATCH_DIR)
+    write_batch(accepted, target, batch_id, BATCH_DIR)
+    df.unpersist()
 
 
 def start_ingest(
@@ -57,14 +59,24 @@ def start_ingest(
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     """The typed consumer table written by the ingestion stream."""
-    return spark.read.parquet(target).select(*TYPED_COLUMNS)
+    df = read_batches(spark, target, BATCH_DIR)
+    if df is None:
+        return spark.createDataFrame([], typed_schema())
+    return df.select(*TYPED_COLUMNS)
+
+
+def typed_schema() -> T.StructType:
+    """Schema of the typed consumer table."""
+    base = {f.name: f for f in SCHEMAS["vendor_feed"].fields}
+    typed = {"dob": T.DateType(), "hhincome": T.IntegerType(), "registration_date": T.DateType()}
+    return T.StructType([T.StructField(c, typed.get(c, base[c].dataType)) for c in TYPED_COLUMNS])
 
 
 def start_monitor(stream: DataFrame, target: str, checkpoint: str, threshold: float = 10.0, available_now: bool = True) -> StreamingQuery:
     """Start the quality monitor; each micro-batch writes the complete per-day table."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(target, f"{BATCH_DIR}={batch_id}"))
+        write_batch(df, target, batch_id, BATCH_DIR)
 
     writer = (
         quality_by_day(stream, threshold)
@@ -78,12 +90,5 @@ def start_monitor(stream: DataFrame, target: str, checkpoint: str, threshold: fl
 
 def read_monitor(spark: SparkSession, target: str) -> DataFrame:
     """The latest complete monitor table."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = [
-        int(st.getPath().getName().split("=", 1)[1])
-        for st in fs.listStatus(path)
-        if st.isDirectory() and st.getPath().getName().startswith(f"{BATCH_DIR}=")
-    ]
-    return spark.read.parquet(os.path.join(target, f"{BATCH_DIR}={max(ids)}"))
+    published = committed(spark, target, BATCH_DIR)
+    return spark.read.parquet(published[max(published)])

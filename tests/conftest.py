@@ -22,7 +22,6 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

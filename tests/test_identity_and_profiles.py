@@ -141,3 +141,13 @@ def test_match_rate_leaders(spark, sf001, duck):
     assert lead.states_counted == len(by_state)
     mean = sum(round(r.match_rate_pct * 100) for r in by_state.values()) / len(by_state)
     assert lead.mean_state_pct == math.floor(mean + 0.5) / 100
+
+
+def test_identity_clusters_on_odd_rows(spark, odd_dir):
+    test_identity_clusters_match_union_find(spark, odd_dir)
+
+
+def test_column_cardinality_on_odd_rows(spark, odd_dir):
+    from tests.conftest import duck_for
+
+    test_column_cardinality_within_five_percent(spark, odd_dir, duck_for(odd_dir))
