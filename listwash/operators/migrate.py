@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from listwash.functions.exprs import hash_bucket
 from listwash.operators.reports import attach_total
-from listwash.sources.batches import committed, read_batches, write_batch
+from listwash.sources.batches import committed, read_batches, write_batches
 
 log = logging.getLogger(__name__)
 
@@ -66,22 +66,28 @@ def migrate_table(
     primary_key: str,
     total_batches: int = 10,
     batches: Sequence[int] | None = None,
+    batches_per_job: int = 1,
 ) -> list[int]:
     """Copy ``source`` to ``target`` batch by batch; returns the batches copied now.
 
     Without ``batches`` only unpublished batches are copied, so a stopped copy resumes
     where it stopped. Naming ``batches`` recopies them; each new copy replaces the old one
-    for readers (see :mod:`listwash.sources.batches`), so no row is ever doubled. Each
-    batch is one Spark job that reads the source with the batch filter.
+    for readers (see :mod:`listwash.sources.batches`), so no row is ever doubled.
+
+    With ``batches_per_job=1`` each batch is one Spark job: the finest restart granularity,
+    at the price of one source scan per batch (a hash filter cannot be pushed into Parquet).
+    A larger value writes that many batches from one scan, partitioned by batch, and
+    publishes them together; ``total_batches`` copies the whole table in one pass.
     """
     if batches is None:
         todo = sorted(set(range(total_batches)) - completed_batches(spark, target, total_batches))
     else:
         todo = sorted(set(batches))
-    for i in todo:
-        part = source.filter(hash_bucket(primary_key, total_batches) == i)
-        write_batch(part, target, i, BATCH_COL, {"of": total_batches})
-        log.info("copied batch %s of %s to %s", i, total_batches, target)
+    staged = with_batch(source, primary_key, total_batches)
+    for start in range(0, len(todo), batches_per_job):
+        group = todo[start : start + batches_per_job]
+        write_batches(staged, target, group, BATCH_COL, {"of": total_batches})
+        log.info("copied batches %s of %s to %s", group, total_batches, target)
     return todo
 
 

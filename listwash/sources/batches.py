@@ -1,7 +1,7 @@
 """Tables written in numbered batches that can be recopied without deleting anything.
 
-Each copy of a batch (an attempt) is written to a new folder, and only after the write has
-committed is an append-only marker file added that names the attempt. Readers take, for
+Each copy of a batch (an attempt) is appended under a new folder, and only after the write
+has committed is an append-only marker file added that names the attempt. Readers take, for
 every batch, the attempt named by its newest marker. Copying a batch again therefore
 replaces it for every reader, a copy that dies half-way is never seen, and no file is ever
 removed or overwritten. Layout under ``base``:
@@ -16,8 +16,10 @@ import json
 import os
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -26,6 +28,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def _list(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -33,19 +40,31 @@ def _list(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
-def write_batch(df: DataFrame, base: str, batch: int, batch_col: str = "batch", info: dict | None = None) -> str:
-    """Write one attempt of ``batch`` and publish it; returns the attempt id."""
+def write_batches(df: DataFrame, base: str, batches: Sequence[int], batch_col: str = "batch", info: dict | None = None) -> str:
+    """Write one attempt of each of ``batches`` in one job and publish them; returns the attempt id.
+
+    ``df`` carries ``batch_col``. The rows are appended under new ``attempt=<id>``
+    folders (Spark's commit protocol makes them appear only when the job commits), then a
+    marker per batch publishes the attempt. A batch without rows gets a marker and no folder.
+    """
     spark = df.sparkSession
     attempt = uuid.uuid4().hex
-    df.write.mode("error").parquet(os.path.join(base, "data", f"{batch_col}={batch}", f"attempt={attempt}"))
-    marker = os.path.join(base, "_commits", f"{batch_col}={batch}", f"{time.time_ns():020d}-{attempt}.json")
-    fs, p = _fs(spark, marker)
-    out = fs.create(p, False)
-    out.write(bytearray(json.dumps({"batch": batch, "attempt": attempt, **(info or {})}).encode()))
-    out.close()
+    staged = df.filter(F.col(batch_col).isin(list(batches))).withColumn("attempt", F.lit(attempt))
+    staged.write.mode("append").partitionBy(batch_col, "attempt").parquet(os.path.join(base, "data"))
+    for i in batches:
+        marker = os.path.join(base, "_commits", f"{batch_col}={i}", f"{time.time_ns():020d}-{attempt}.json")
+        fs, p = _fs(spark, marker)
+        out = fs.create(p, False)
+        out.write(bytearray(json.dumps({"batch": i, "attempt": attempt, **(info or {})}).encode()))
+        out.close()
     return attempt
 
 
+def write_batch(df: DataFrame, base: str, batch: int, batch_col: str = "batch", info: dict | None = None) -> str:
+    """Write and publish one attempt of ``batch`` from ``df`` (which lacks ``batch_col``)."""
+    return write_batches(df.withColumn(batch_col, F.lit(batch)), base, [batch], batch_col, info)
+
+
 def committed(spark: SparkSession, base: str, batch_col: str = "batch") -> dict[int, str]:
     """For every published batch, the folder of its newest attempt."""
     out: dict[int, str] = {}
@@ -61,7 +80,7 @@ def committed(spark: SparkSession, base: str, batch_col: str = "batch") -> dict[
 
 def read_batches(spark: SparkSession, base: str, batch_col: str = "batch") -> DataFrame | None:
     """The published attempts of all batches as one table with ``batch_col``; None if none."""
-    paths = [p for _, p in sorted(committed(spark, base, batch_col).items())]
+    paths = [p for _, p in sorted(committed(spark, base, batch_col).items()) if _exists(spark, p)]
     if not paths:
         return None
     return spark.read.option("basePath", os.path.join(base, "data")).parquet(*paths).drop("attempt")

@@ -57,3 +57,15 @@ def test_migration_run_and_reconcile(spark, sf001):
     sides = {r.side: r.rows for r in jobs.reconcile_counts(spark, sf001).collect()}
     assert sides == {"source": src.count(), "target": src.count()}
     assert jobs.validate_migration(spark, sf001).first().passed
+
+
+def test_grouped_batches_copy_in_fewer_jobs(spark, sf001):
+    src = read_table(spark, sf001, "business_contacts")
+    target = new_location(spark, "migration_grouped")
+    assert M.migrate_table(spark, src, target, "row_id", 10, batches=[0, 1, 2, 3], batches_per_job=4) == [0, 1, 2, 3]
+    assert M.migrate_table(spark, src, target, "row_id", 10, batches_per_job=10) == [4, 5, 6, 7, 8, 9]
+    M.migrate_table(spark, src, target, "row_id", 10, batches=[2, 7], batches_per_job=2)
+    copy = M.read_migrated(spark, target)
+    assert M.validate_migration(src, copy.drop("batch"), "row_id").first().passed
+    by_batch = {r.batch: r["count"] for r in copy.groupBy("batch").count().collect()}
+    assert by_batch == {r.batch: r["count"] for r in M.with_batch(src, "row_id", 10).groupBy("batch").count().collect()}
