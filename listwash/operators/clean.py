@@ -14,7 +14,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from listwash.functions.exprs import AS_OF, EPOCH_DATE, date_lit, norm_text
 from listwash.functions import rules as R

@@ -46,3 +46,34 @@ def ingest_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     q = S.start_monitor(stream, os.path.join(base, "quality"), os.path.join(base, "_checkpoint"), 10.0)
     q.awaitTermination()
     return S.read_monitor(spark, os.path.join(base, "quality"))
+
+
+_TYPED_FEED_SQL = """
+WITH d AS (SELECT DISTINCT ON (file_name, line_no) * FROM vendor_feed),
+t AS (SELECT *, trim(record_id, ' ') AS rid, trim(dob, ' ') AS dob_t, trim(hhincome, ' ') AS inc_t,
+             trim(registration_date, ' ') AS reg_t FROM d),
+p AS (SELECT *,
+  (dob IS NULL OR dob_t IN ('', 'NULL')) AS dob_missing,
+  CASE WHEN regexp_full_match(dob_t, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(dob_t, '%Y-%m-%d')::DATE
+       WHEN regexp_full_match(dob_t, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(dob_t, '%m/%d/%Y')::DATE END AS dob_p,
+  (hhincome IS NULL OR inc_t IN ('', 'N/A')) AS inc_missing,
+  CASE WHEN regexp_full_match(inc_t, '[0-9]{1,3}(,[0-9]{3})+|[0-9]+') THEN TRY_CAST(replace(inc_t, ',', '') AS INTEGER) END AS inc_p,
+  (registration_date IS NULL OR reg_t IN ('', 'NULL')) AS reg_missing,
+  CASE WHEN regexp_full_match(reg_t, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(reg_t, '%Y-%m-%d')::DATE
+       WHEN regexp_full_match(reg_t, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(reg_t, '%m/%d/%Y')::DATE END AS reg_p
+  FROM t),
+r AS (SELECT *, CASE
+  WHEN lower(rid) = 'record_id' THEN 'header'
+  WHEN record_id IS NULL OR rid = '' THEN 'missing_id'
+  WHEN NOT dob_missing AND dob_p IS NULL THEN 'bad_dob'
+  WHEN NOT inc_missing AND inc_p IS NULL THEN 'bad_hhincome'
+  WHEN NOT reg_missing AND reg_p IS NULL THEN 'bad_registration_date' END AS reason FROM p)"""
+
+ACCEPTED_FEED_LINES_SQL = _TYPED_FEED_SQL + """
+SELECT file_name, line_no, received_at, extracted_at, vendor, record_id, first_name, last_name, email, phone, zip, state,
+       CASE WHEN dob_missing THEN NULL ELSE dob_p END AS dob, CASE WHEN inc_missing THEN NULL ELSE inc_p END AS hhincome,
+       CASE WHEN reg_missing THEN NULL ELSE reg_p END AS registration_date, consent
+FROM r WHERE reason IS NULL"""
+
+FEED_REJECTIONS_SQL = _TYPED_FEED_SQL + """
+SELECT vendor, reason, count(*) AS lines FROM r WHERE reason IS NOT NULL GROUP BY vendor, reason"""

@@ -89,3 +89,13 @@ def test_rejection_summary_counts_each_line_once(spark, sf001):
     accepted = jobs.consumer_feed_ingest(spark, sf001).count()
     distinct_lines = read_table(spark, sf001, "vendor_feed").select(*feed.LINE_KEY).distinct().count()
     assert total + accepted == distinct_lines
+
+
+def test_ingest_matches_reference_sql(spark, sf001, duck, odd_dir):
+    from tests.conftest import assert_same_rows
+
+    assert_same_rows(jobs.consumer_feed_ingest(spark, sf001), duck, jobs.ACCEPTED_FEED_LINES_SQL)
+    assert_same_rows(jobs.feed_rejection_summary(spark, sf001), duck, jobs.FEED_REJECTIONS_SQL)
+    odd = duck_for(odd_dir)
+    assert_same_rows(jobs.consumer_feed_ingest(spark, odd_dir), odd, jobs.ACCEPTED_FEED_LINES_SQL)
+    assert_same_rows(jobs.feed_rejection_summary(spark, odd_dir), odd, jobs.FEED_REJECTIONS_SQL)
