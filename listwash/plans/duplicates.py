@@ -193,3 +193,17 @@ SELECT count(nb) AS shared_phones, coalesce(sum(na * nb), 0)::BIGINT AS join_pai
        coalesce(sum(nb), 0)::BIGINT AS b_rows_matched,
        {pct_sql('count(nb)', 'count(*)')} AS overlap_pct
 FROM a LEFT JOIN b USING (p)"""
+
+_CONSUMER_COLUMNS = [
+    "record_id", "source", "first_name", "last_name", "email_address", "phone_number", "address", "city", "county",
+    "state", "zip5", "date_of_birth", "registration_date", "gender", "ownrent", "hhincome", "latitude", "longitude",
+    "donotcall", "dnc", "main_interest", "sourced_at", "last_verified_at", "loaded_at",
+]
+DEDUPLICATED_CONSUMERS_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY last_verified_at DESC NULLS LAST,
+             registration_date DESC NULLS LAST, first_name NULLS LAST, last_name NULLS LAST, email_address NULLS LAST,
+             phone_number NULLS LAST, {', '.join(c + ' NULLS LAST' for c in _CONSUMER_COLUMNS)}) AS rn
+           FROM consumer_records WHERE record_id IS NOT NULL AND record_id <> '')
+SELECT {', '.join(_CONSUMER_COLUMNS)} FROM r WHERE rn = 1
+UNION ALL
+SELECT * FROM consumer_records WHERE record_id IS NULL OR record_id = ''"""

@@ -389,3 +389,34 @@ VENDOR_ISSUE_RATES_SQL = " UNION ALL ".join(
         ("coordinates_invalid", "coalesce(latitude NOT BETWEEN -90 AND 90, false) OR coalesce(longitude NOT BETWEEN -180 AND 180, false)"),
     ]
 )
+
+
+_SCORECARD_PREDICATES = {
+    "phone_missing": ("phone_number", "phone_number IS NULL OR phone_number = ''"),
+    "phone_placeholder": ("phone_number", "phone_number IN ('0000000000', '2147483647')"),
+    "dob_epoch": ("date_of_birth", "date_of_birth = DATE '1970-01-01'"),
+    "zip_placeholder": ("zip5", "zip5 = '00000'"),
+    "coordinates_invalid": (
+        "latitude",
+        "coalesce(latitude NOT BETWEEN -90 AND 90, false) OR coalesce(longitude NOT BETWEEN -180 AND 180, false)",
+    ),
+}
+_TABLE_COLUMNS = {
+    "consumer_records": {"phone_number", "date_of_birth", "zip5", "latitude"},
+    "consumer_supplemental": {"date_of_birth", "zip5"},
+    "phone_listings": {"phone_number", "zip5", "latitude"},
+    "enrichment_profiles": {"phone_number", "date_of_birth", "zip5", "latitude"},
+    "business_contacts": {"phone_number", "zip5", "latitude"},
+}
+ISSUE_SCORECARD_SQL = (
+    "WITH f AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{issue}' AS issue, count_if({pred}) AS x, count(*) AS n FROM {t}"
+        for issue, (needs, pred) in _SCORECARD_PREDICATES.items()
+        for t, cols in _TABLE_COLUMNS.items()
+        if needs in cols
+    )
+    + ") SELECT issue, count(*)::INTEGER AS tables_checked, count_if(x > 0)::INTEGER AS tables_affected, "
+    "sum(x)::BIGINT AS rows_affected, min(" + pct_sql("x", "n") + ") AS min_pct, max(" + pct_sql("x", "n") + ") AS max_pct "
+    "FROM f GROUP BY issue"
+)

@@ -11,6 +11,7 @@ CASES = [
     (jobs.exact_overlap, jobs.EXACT_EMAIL_OVERLAP_SQL),
     (jobs.version_diff, jobs.PHONE_VERSION_DIFF_SQL),
     (jobs.cross_table_deduplicate, jobs.MERGED_CONTACTS_SQL),
+    (jobs.deduplicate, jobs.DEDUPLICATED_CONSUMERS_SQL),
 ]
 
 

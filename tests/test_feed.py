@@ -73,6 +73,12 @@ def test_stream_equals_batch_across_restarts(spark, sf001, tmp_path):
     assert_same_frames(streamed, batch)
 
 
+def test_monitor_matches_reference_sql(spark, sf001, duck):
+    from tests.conftest import assert_same_rows
+
+    assert_same_rows(jobs.ingest_quality_monitor(spark, sf001), duck, jobs.DAILY_FEED_QUALITY_SQL)
+
+
 def test_monitor_equals_batch_totals(spark, sf001):
     monitored = jobs.ingest_quality_monitor(spark, sf001)
     con = duck_for(sf001)

@@ -151,3 +151,9 @@ def test_column_cardinality_on_odd_rows(spark, odd_dir):
     from tests.conftest import duck_for
 
     test_column_cardinality_within_five_percent(spark, odd_dir, duck_for(odd_dir))
+
+
+def test_scorecard_matches_reference_sql(spark, sf001, duck):
+    from tests.conftest import assert_same_rows
+
+    assert_same_rows(profiling.issue_scorecard(spark, sf001), duck, profiling.ISSUE_SCORECARD_SQL)
