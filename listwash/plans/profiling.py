@@ -420,3 +420,84 @@ ISSUE_SCORECARD_SQL = (
     "sum(x)::BIGINT AS rows_affected, min(" + pct_sql("x", "n") + ") AS min_pct, max(" + pct_sql("x", "n") + ") AS max_pct "
     "FROM f GROUP BY issue"
 )
+
+
+def _sql_checks(table: str, column: str, dtype) -> list[tuple[str, str]]:
+    from pyspark.sql import types as T
+
+    checks = [("rows", "count(*)")]
+    if isinstance(dtype, T.StringType):
+        checks += [
+            ("missing", f"count_if({column} IS NULL OR {column} = '')"),
+            ("header_leak", f"count_if(lower(trim({column}, ' ')) = '{column.lower()}')"),
+            ("all_zero", f"count_if(regexp_full_match({column}, '0+'))"),
+        ]
+    else:
+        checks.append(("missing", f"count_if({column} IS NULL)"))
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.DoubleType, T.FloatType)):
+        checks += [
+            ("min", f"min({column})"),
+            ("max", f"max({column})"),
+            ("negative", f"count_if({column} < 0)"),
+            ("int_overflow", f"count_if({column} IN (2147483647, -2147483648))"),
+        ]
+    if isinstance(dtype, T.DateType):
+        checks += [
+            ("epoch", f"count_if({column} = DATE '1970-01-01')"),
+            ("future", f"count_if({column} > DATE '2026-06-01')"),
+        ]
+    if isinstance(dtype, T.TimestampType):
+        checks += [
+            ("epoch", f"count_if({column} = TIMESTAMPTZ '1970-01-01 00:00:00+00')"),
+            ("future", f"count_if({column} > TIMESTAMPTZ '2026-06-01 00:00:00+00')"),
+        ]
+    return checks
+
+
+CHECK_COL = '"check"'
+
+
+def _profile_sql() -> str:
+    from listwash.sources.tables import SCHEMAS
+
+    return " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, '{check}' AS {CHECK_COL}, ({expr})::DOUBLE AS value FROM {t}"
+        for t in PROFILED_TABLES
+        for f in SCHEMAS[t].fields
+        for check, expr in _sql_checks(t, f.name, f.dataType)
+    )
+
+
+FULL_PROFILE_SQL = _profile_sql()
+
+
+def _dead_sql() -> str:
+    from pyspark.sql import types as T
+
+    from listwash.sources.tables import SCHEMAS
+
+    parts = []
+    for t in DEAD_COLUMN_TABLES:
+        for f in SCHEMAS[t].fields:
+            c, dtype = f.name, f.dataType
+            missing = f"({c} IS NULL OR {c} = '')" if isinstance(dtype, T.StringType) else f"({c} IS NULL)"
+            if isinstance(dtype, T.StringType):
+                ph = f"{c} IN ('0000000000', '00000')"
+            elif isinstance(dtype, T.DateType):
+                ph = f"{c} = DATE '1970-01-01'"
+            elif isinstance(dtype, T.TimestampType):
+                ph = f"{c} = TIMESTAMPTZ '1970-01-01 00:00:00+00'"
+            elif isinstance(dtype, (T.IntegerType, T.LongType, T.DoubleType, T.FloatType)):
+                ph = f"{c} = 2147483647"
+            else:
+                ph = "false"
+            parts.append(
+                f"SELECT '{t}' AS table_name, '{c}' AS column_name, CASE "
+                f"WHEN count_if({missing}) = count(*) THEN 'empty' "
+                f"WHEN count_if({missing} OR coalesce({ph}, false)) = count(*) AND count_if({ph}) > 0 THEN 'placeholder' "
+                f"WHEN count({c}) = count(*) AND count(DISTINCT {c}) = 1 THEN 'constant' END AS reason FROM {t}"
+            )
+    return "SELECT * FROM (" + " UNION ALL ".join(parts) + ") WHERE reason IS NOT NULL"
+
+
+DEAD_COLUMNS_SQL = _dead_sql()

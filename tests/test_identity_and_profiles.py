@@ -157,3 +157,11 @@ def test_scorecard_matches_reference_sql(spark, sf001, duck):
     from tests.conftest import assert_same_rows
 
     assert_same_rows(profiling.issue_scorecard(spark, sf001), duck, profiling.ISSUE_SCORECARD_SQL)
+
+
+def test_profile_and_dead_columns_match_reference_sql(spark, sf001, duck, odd_dir):
+    from tests.conftest import assert_same_rows, duck_for
+
+    assert_same_rows(profiling.profile_table(spark, sf001), duck, profiling.FULL_PROFILE_SQL)
+    assert_same_rows(profiling.dead_columns(spark, sf001), duck, profiling.DEAD_COLUMNS_SQL)
+    assert_same_rows(profiling.dead_columns(spark, odd_dir), duck_for(odd_dir), profiling.DEAD_COLUMNS_SQL)
