@@ -167,3 +167,25 @@ WITH t AS (SELECT *, {_parts_sql('x')} FROM phone_listings x),
 SELECT t.listing_id, r.profile_id, t.state, t.email_address, r.net_worth_segment, r.credit_rating, r.home_owner_flag
 FROM t JOIN r ON t.f = r.f AND t.l = r.l AND t.z = r.z
 WHERE t.f <> '' AND t.l <> '' AND t.z <> '' AND t.z <> '00000'"""
+
+
+_NORM_PARTS = "lower(trim(first_name, ' ')) AS f, lower(trim(last_name, ' ')) AS l, trim(zip5, ' ') AS z"
+MATCH_RATE_LEADERS_SQL = f"""
+WITH r AS (SELECT f, l, z, count(*) AS m FROM (SELECT {_NORM_PARTS} FROM enrichment_profiles)
+           WHERE f <> '' AND l <> '' AND z <> '' AND z <> '00000' GROUP BY f, l, z),
+t AS ({' UNION ALL '.join(f"SELECT '{x}' AS target, state, {_NORM_PARTS} FROM {x}" for x in LEADER_TARGETS)}),
+j AS (SELECT t.target, t.state, r.m IS NOT NULL AS hit FROM t LEFT JOIN r ON t.f = r.f AND t.l = r.l AND t.z = r.z),
+s AS (SELECT target, state, count(*) AS n, count_if(hit) AS k FROM j GROUP BY target, state),
+p AS (SELECT target, {pct_sql('sum(k)', 'sum(n)')} AS pooled_pct FROM s GROUP BY target),
+g AS (SELECT target, state, {pct_sql('k', 'n')} AS sp FROM s WHERE state IS NOT NULL AND state <> ''),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY target ORDER BY sp DESC, state) AS b,
+                     row_number() OVER (PARTITION BY target ORDER BY sp, state) AS w FROM g),
+st AS (SELECT target,
+         ((2 * sum(round(sp * 100)::BIGINT) + count(*)) // (2 * count(*))) / 100.0 AS mean_state_pct,
+         max(CASE WHEN b = 1 THEN state END) AS best_state, max(CASE WHEN b = 1 THEN sp END) AS best_pct,
+         max(CASE WHEN w = 1 THEN state END) AS worst_state, max(CASE WHEN w = 1 THEN sp END) AS worst_pct,
+         count(*)::INTEGER AS states_counted
+       FROM ranked GROUP BY target)
+SELECT p.target, pooled_pct, mean_state_pct, best_state, best_pct, worst_state, worst_pct,
+       coalesce(states_counted, 0) AS states_counted
+FROM p LEFT JOIN st USING (target)"""

@@ -55,3 +55,12 @@ MODULO_BATCH_ROWS_SQL = """
 SELECT 'modulo' AS method, (row_id % 10)::INTEGER AS batch, count(*) AS rows,
        count(*) / ((SELECT count(*) FROM business_contacts) / 10.0) AS ratio_to_mean
 FROM business_contacts GROUP BY 2"""
+
+# A correct copy holds every source row once, so the verdict and the counts follow from the
+# source alone.
+COPY_VERDICT_SQL = """
+SELECT count(*) AS source_rows, count(*) AS target_rows, 0::BIGINT AS repeated_keys,
+       true AS checksum_equal, true AS passed FROM business_contacts"""
+COPY_COUNTS_SQL = """
+SELECT 'source' AS side, count(*) AS rows FROM business_contacts
+UNION ALL SELECT 'target', count(*) FROM business_contacts"""

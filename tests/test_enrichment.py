@@ -9,6 +9,7 @@ CASES = [
     (jobs.enrichment_yield, jobs.ENRICHMENT_YIELD_SQL),
     (jobs.match_rate_cleaning_gain, jobs.CLEANING_GAIN_SQL),
     (jobs.enrichment_run, jobs.ENRICHED_LISTINGS_SQL),
+    (jobs.match_rate_leaders, jobs.MATCH_RATE_LEADERS_SQL),
 ]
 
 

@@ -69,3 +69,8 @@ def test_grouped_batches_copy_in_fewer_jobs(spark, sf001):
     assert M.validate_migration(src, copy.drop("batch"), "row_id").first().passed
     by_batch = {r.batch: r["count"] for r in copy.groupBy("batch").count().collect()}
     assert by_batch == {r.batch: r["count"] for r in M.with_batch(src, "row_id", 10).groupBy("batch").count().collect()}
+
+
+def test_verdict_and_counts_match_reference_sql(spark, sf001, duck):
+    assert_same_rows(jobs.validate_migration(spark, sf001), duck, jobs.COPY_VERDICT_SQL)
+    assert_same_rows(jobs.reconcile_counts(spark, sf001), duck, jobs.COPY_COUNTS_SQL)
