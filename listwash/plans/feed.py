@@ -82,9 +82,9 @@ DAILY_FEED_QUALITY_SQL = """
 WITH q AS (
   SELECT time_bucket(INTERVAL 1 DAY, extracted_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start, vendor,
     count(*) AS rows, count_if(email IS NULL OR trim(email, ' ') = '')::BIGINT AS missing_email,
-    count_if(phone = '0000000000')::BIGINT AS placeholder_phone,
-    count_if(lower(trim(record_id, ' ')) = 'record_id')::BIGINT AS header_lines,
-    count_if(dob = '1970-01-01')::BIGINT AS epoch_dob
+    count_if(coalesce(phone = '0000000000', false))::BIGINT AS placeholder_phone,
+    count_if(coalesce(lower(trim(record_id, ' ')) = 'record_id', false))::BIGINT AS header_lines,
+    count_if(coalesce(dob = '1970-01-01', false))::BIGINT AS epoch_dob
   FROM vendor_feed GROUP BY 1, 2)
 SELECT *, ((20000 * placeholder_phone + rows) // (2 * rows)) / 100.0 AS placeholder_phone_pct,
        ((20000 * placeholder_phone + rows) // (2 * rows)) / 100.0 > 10.0 AS flagged
