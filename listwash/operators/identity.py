@@ -73,26 +73,38 @@ def _cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every component is a star around its smallest node.
+
+    That holds when no node has two smaller neighbours and no node is both the smaller and
+    the larger end of edges. The rounds keep the components of the original graph, so at
+    that point the stars are exactly the components.
+    """
+    parents = edges.groupBy("hi").agg(F.count(F.lit(1)).alias("_p"))
+    two_parents = parents.filter(F.col("_p") > 1).select(F.col("hi").alias("node"))
+    chained = edges.select(F.col("lo").alias("node")).distinct().join(parents.select(F.col("hi").alias("node")), "node")
+    return two_parents.unionByName(chained).limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Map every node of ``edges`` (lo, hi) to the smallest node of its component.
 
-    Returns (node, component). Rounds alternate large-star and small-star until the edge
-    list stops changing; at that point every component is a star around its minimum.
+    Returns (node, component). Rounds alternate large-star and small-star until every
+    component is a star around its minimum (checked after each round, so no extra round
+    is spent confirming that nothing changes).
     """
     current = _cut_lineage(_canonical(edges, "lo", "hi"))
     for round_no in range(1, max_rounds + 1):
-        nxt = _cut_lineage(_small_star(_large_star(current)))
-        both = nxt.withColumn("_new", F.lit(True)).join(current.withColumn("_old", F.lit(True)), ["lo", "hi"], "full")
-        changed = both.filter(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count() > 0
-        current = nxt
-        log.info("connected components: round %d, changed=%s", round_no, changed)
-        if not changed:
+        current = _cut_lineage(_small_star(_large_star(current)))
+        done = _is_star_forest(current)
+        log.info("connected components: round %d, converged=%s", round_no, done)
+        if done:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    labels = current.groupBy("hi").agg(F.min("lo").alias("component")).withColumnRenamed("hi", "node")
+    leaves = current.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     roots = current.select(F.col("lo").alias("node")).distinct().withColumn("component", F.col("node"))
-    return labels.unionByName(roots.join(labels.select("node"), "node", "left_anti"))
+    return leaves.unionByName(roots)
 
 
 def cluster_records(nodes: DataFrame, node: str, links: Sequence[DataFrame]) -> DataFrame:
