@@ -65,7 +65,7 @@ def clean_with_audit(
     before = rule_hits_before(df, rules)
     cleaned = apply_rules(df, rules)
     if layout:
-        cleaned = cleaned.repartitionByRange(*[F.col(c) for c in layout]).sortWithinPartitions(*layout)
+        cleaned = ordered_layout(cleaned, layout)
     writer = cleaned.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -84,6 +84,18 @@ def clean_with_audit(
     return written, report
 
 
+def ordered_layout(df: DataFrame, layout: Sequence[str]) -> DataFrame:
+    """Range-partition and sort rows by ``layout`` for files with tight min/max statistics.
+
+    A per-row id breaks ties in the range key, so even a third of the table sharing one
+    layout value (or a group of identical rows) is split over many tasks and files. The id
+    depends only on the input split and row position, so a retried task gets the same ids.
+    """
+    tie = "_layout_tie"
+    staged = df.withColumn(tie, F.monotonically_increasing_id())
+    return staged.repartitionByRange(*[F.col(c) for c in layout], F.col(tie)).sortWithinPartitions(*layout, tie).drop(tie)
+
+
 def dry_run(df: DataFrame, rules: Sequence[Rule], key: str, k: int = 3) -> DataFrame:
     """Preview rules without writing: rows each rule changes and its ``k`` smallest keys.
 

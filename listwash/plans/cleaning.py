@@ -380,9 +380,7 @@ def rebuild_table(spark: SparkSession, data_dir: str) -> DataFrame:
     before = clean.rule_hits_before(df, rules)
     keyed = with_join_key(R.apply_rules(df, rules), "first_name", "last_name", "zip5")
     target = new_location(spark, "consumer_records_rebuilt")
-    keyed.repartitionByRange(F.col("state"), F.col("join_key")).sortWithinPartitions("state", "join_key").write.mode(
-        "error"
-    ).parquet(target)
+    clean.ordered_layout(keyed, ["state", "join_key"]).write.mode("error").parquet(target)
     written = spark.read.parquet(target)
     after = clean.rule_hits_after(written, rules)
     left = {k: v for k, v in after.items() if k != "_rows" and v}

@@ -71,3 +71,21 @@ def test_dataframe_level_cleaning_forms(spark):
     rows = out.collect()
     assert (rows[0].phone, rows[0].address, rows[0].county, rows[0].latitude, rows[0].longitude) == ("", "", "", None, None)
     assert (rows[1].phone, rows[1].address, rows[1].county, rows[1].latitude) == (None, "Main", "x", 40.0)
+
+
+def test_layout_splits_a_hot_layout_value(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up rows: a third share one state and a missing key.
+    df = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("CA")).otherwise(F.concat(F.lit("S"), (F.col("id") % 40).cast("string"))).alias("state"),
+        F.when(F.col("id") % 3 == 0, F.lit(None).cast("long")).otherwise(F.col("id")).alias("join_key"),
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        laid = clean.ordered_layout(df.repartition(8), ["state", "join_key"])
+        sizes = laid.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert max(r["count"] for r in sizes) < 1000
+    assert sum(r["count"] for r in sizes) == 3000
