@@ -21,12 +21,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listwash.session import new_location
+
 log = logging.getLogger(__name__)
 
 
-def star_links(df: DataFrame, node: str, value: Column) -> DataFrame:
-    """Edges (lo, hi) linking each node to the smallest node sharing ``value`` with it."""
+def node_dictionary(nodes: DataFrame, node: str) -> DataFrame:
+    """Distinct nodes with a unique 64-bit id each (node, _id), written to the shared folder.
+
+    The rounds then shuffle and aggregate 8-byte ids with hash aggregation instead of long
+    text keys. The dictionary is stored once so that every later join sees the same ids.
+    """
+    ids = nodes.select(F.col(node)).filter(F.col(node).isNotNull()).distinct().withColumn("_id", F.monotonically_increasing_id())
+    return _cut_lineage(ids)
+
+
+def star_links(df: DataFrame, node: str, value: Column, ids: DataFrame | None = None) -> DataFrame:
+    """Edges (lo, hi) linking each node to the smallest node sharing ``value`` with it.
+
+    With ``ids`` (from :func:`node_dictionary`) nodes are replaced by their 64-bit ids
+    first, after the (node, value) pairs have been made distinct.
+    """
     pairs = df.select(F.col(node).alias("_n"), value.alias("_v")).filter(F.col("_v").isNotNull()).distinct()
+    if ids is not None:
+        pairs = pairs.join(ids.select(F.col(node).alias("_n"), "_id"), "_n").select(F.col("_id").alias("_n"), "_v")
     centers = pairs.groupBy("_v").agg(F.min("_n").alias("_c"))
     return (
         pairs.join(centers, "_v")
@@ -69,8 +87,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _cut_lineage(df: DataFrame) -> DataFrame:
-    """Write to the shared checkpoint folder (``spark.checkpoint.dir``) and read back."""
-    return df.checkpoint(eager=True)
+    """Write the edge list as Parquet under the shared folder named by ``spark.checkpoint.dir``
+    and read it back, so each round starts from stored data with a short lineage.
+
+    A Parquet round trip is columnar and compressed, cheaper than serialising rows for an
+    RDD checkpoint, and a lost executor never forces earlier rounds to be recomputed.
+    """
+    path = new_location(df.sparkSession, "connected_components")
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -107,19 +132,24 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     return leaves.unionByName(roots)
 
 
-def cluster_records(nodes: DataFrame, node: str, links: Sequence[DataFrame]) -> DataFrame:
+def cluster_records(nodes: DataFrame, node: str, links: Sequence[tuple[DataFrame, Column]]) -> DataFrame:
     """Every node with its cluster id (smallest node of its component) and cluster size.
 
-    ``nodes`` lists every node (isolated ones form clusters of one); ``links`` are edge
-    lists (lo, hi) such as those of :func:`star_links`.
+    ``nodes`` lists every node (isolated ones form clusters of one); each entry of
+    ``links`` is a (frame, value) pair: rows of the frame sharing a non-NULL value link
+    their nodes. Components are computed on 64-bit node ids; the smallest node text of
+    each component is found once at the end with a combinable aggregate.
     """
-    edges = links[0]
-    for extra in links[1:]:
-        edges = edges.unionByName(extra)
+    ids = node_dictionary(nodes, node)
+    edges = None
+    for frame, value in links:
+        e = star_links(frame.filter(F.col(node).isNotNull()), node, value, ids)
+        edges = e if edges is None else edges.unionByName(e)
     comp = connected_components(edges)
-    all_nodes = nodes.select(F.col(node).alias("node")).distinct()
-    labelled = all_nodes.join(comp, "node", "left").select(
-        F.col("node").alias(node), F.coalesce("component", "node").alias("cluster_id")
+    labelled = ids.join(comp.withColumnRenamed("node", "_id"), "_id", "left").select(
+        F.col(node), F.coalesce("component", "_id").alias("_comp")
+    )
+    clusters = labelled.groupBy("_comp").agg(
+        F.min(node).alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size")
     )
-    sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labelled.join(sizes, "cluster_id").select(node, "cluster_id", "cluster_size")
+    return labelled.join(clusters, "_comp").select(node, "cluster_id", "cluster_size")

@@ -222,7 +222,7 @@ def dead_columns(df: DataFrame) -> DataFrame:
             .when(is_constant, F.lit("constant"))
         )
         rows.append({"column_name": F.lit(c), "reason": reason})
-    return agg_rows(df, rows).filter(F.col("reason").isNotNull())
+    return agg_rows(df, rows, aggregates_per_row=7).filter(F.col("reason").isNotNull())
 
 
 def freshness_profile(df: DataFrame, col: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -333,85 +333,44 @@ def hot_values(df: DataFrame, cols: Sequence[str], min_share: float = 0.01) -> D
     )
 
 
-STRING_CHECKS = ("header_leak", "all_zero")
-NUMERIC_CHECKS = ("min", "max", "negative", "int_overflow")
-TEMPORAL_CHECKS = ("epoch", "future")
-
-
-def _checks_for(dtype: T.DataType) -> tuple[str, ...]:
-    if isinstance(dtype, T.StringType):
-        return ("rows", "missing") + STRING_CHECKS
-    if isinstance(dtype, NUMERIC_TYPES):
-        return ("rows", "missing") + NUMERIC_CHECKS
-    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-        return ("rows", "missing") + TEMPORAL_CHECKS
-    return ("rows", "missing")
-
-
-def _cell(index: int, name: str, dtype: T.DataType, as_of: dt.date) -> Column:
-    """One column of one row as a uniform struct of check inputs (NULL where not applicable)."""
-    c = F.col(name)
-    no_bool, no_num = F.lit(None).cast("boolean"), F.lit(None).cast("double")
-    leak = zero = neg = ovf = epoch = future = no_bool
-    num = no_num
+def _column_checks(c: str, dtype: T.DataType, as_of: dt.date) -> list[tuple[str, Column]]:
+    total = F.count(F.lit(1))
+    checks: list[tuple[str, Column]] = [
+        ("rows", total.cast("double")),
+        ("missing", F.count_if(is_missing(c, dtype)).cast("double")),
+    ]
     if isinstance(dtype, T.StringType):
-        leak = norm_text(c) == F.lit(name.lower())
-        zero = c.rlike(r"^0+\z")
+        checks.append(("header_leak", F.count_if(norm_text(c) == F.lit(c.lower())).cast("double")))
+        checks.append(("all_zero", F.count_if(F.col(c).rlike(r"^0+\z")).cast("double")))
     elif isinstance(dtype, NUMERIC_TYPES):
-        num = c.cast("double")
-        neg = c < 0
-        ovf = sentinel_pred(name, dtype)
+        checks.append(("min", F.min(c).cast("double")))
+        checks.append(("max", F.max(c).cast("double")))
+        checks.append(("negative", F.count_if(F.col(c) < 0).cast("double")))
+        checks.append(("int_overflow", F.count_if(sentinel_pred(c, dtype)).cast("double")))
     elif isinstance(dtype, T.DateType):
-        epoch = c == date_lit(EPOCH_DATE)
-        future = c > date_lit(as_of)
+        checks.append(("epoch", F.count_if(F.col(c) == date_lit(EPOCH_DATE)).cast("double")))
+        checks.append(("future", F.count_if(F.col(c) > date_lit(as_of)).cast("double")))
     elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        epoch = c == ts_lit(EPOCH_TS)
-        future = c > ts_lit(as_of)
-    return F.struct(
-        F.lit(index).alias("column_index"),
-        is_missing(c, dtype).alias("missing"),
-        leak.alias("header_leak"),
-        zero.alias("all_zero"),
-        num.alias("num"),
-        neg.alias("negative"),
-        ovf.alias("int_overflow"),
-        epoch.alias("epoch"),
-        future.alias("future"),
-    )
+        checks.append(("epoch", F.count_if(F.col(c) == ts_lit(EPOCH_TS)).cast("double")))
+        checks.append(("future", F.count_if(F.col(c) > ts_lit(as_of)).cast("double")))
+    return checks
 
 
-def profile_table(df: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+def profile_table(df: DataFrame, as_of: dt.date = AS_OF, max_aggregates: int = 50) -> DataFrame:
     """The whole checklist on every column, chosen by the column's type.
 
-    One row per (column_name, check) with a double value. Each row is unpivoted into one
-    small struct per column inside the scan's pipeline and grouped by column name with
-    partial aggregation, so each task emits one row per column and the plan stays the
-    same size however wide the table is (a 351-column table does not become a single
-    aggregate of 2,500 expressions).
+    One row per (column_name, check) with a double value. All checks are conditional
+    aggregates of a scan. They are split into aggregates of at most ``max_aggregates``
+    checks, each over only its own columns, so every column is still read once, each
+    aggregate stays small enough for Spark to generate code for it, and a table of
+    hundreds of columns does not become one aggregate of thousands of expressions.
     """
-    fields = df.schema.fields
-    cells = df.select(F.inline(F.array(*[_cell(i, f.name, f.dataType, as_of) for i, f in enumerate(fields)])))
-    agg = cells.groupBy("column_index").agg(
-        F.count(F.lit(1)).cast("double").alias("rows"),
-        F.count_if("missing").cast("double").alias("missing"),
-        F.count_if("header_leak").cast("double").alias("header_leak"),
-        F.count_if("all_zero").cast("double").alias("all_zero"),
-        F.min("num").alias("min"),
-        F.max("num").alias("max"),
-        F.count_if("negative").cast("double").alias("negative"),
-        F.count_if("int_overflow").cast("double").alias("int_overflow"),
-        F.count_if("epoch").cast("double").alias("epoch"),
-        F.count_if("future").cast("double").alias("future"),
-    )
-    checks = ["rows", "missing", *STRING_CHECKS, *NUMERIC_CHECKS, *TEMPORAL_CHECKS]
-    names = F.element_at(F.array(*[F.lit(f.name) for f in fields]), F.col("column_index") + 1)
-    long = agg.select(
-        names.alias("column_name"), F.inline(F.array(*[F.struct(F.lit(k).alias("check"), F.col(k).alias("value")) for k in checks]))
-    )
-    applicable = F.lit(False)
-    for f in fields:
-        applicable = applicable | ((F.col("column_name") == f.name) & F.col("check").isin(*_checks_for(f.dataType)))
-    return long.filter(applicable)
+    rows = [
+        {"column_name": F.lit(f.name), "check": F.lit(name), "value": expr}
+        for f in df.schema.fields
+        for name, expr in _column_checks(f.name, f.dataType, as_of)
+    ]
+    return agg_rows(df, rows, max_aggregates=max_aggregates)
 
 
 # Issues rolled up across tables: name, the column it needs, and its predicate.

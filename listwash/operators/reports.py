@@ -17,24 +17,33 @@ def agg_rows(
     df: DataFrame,
     rows: Sequence[Mapping[str, Column]],
     group_by: Sequence[str] = (),
+    max_aggregates: int = 50,
+    aggregates_per_row: int = 1,
 ) -> DataFrame:
-    """Compute every expression of every row in one aggregate, then emit one row per entry.
+    """Compute every expression of every row in one pass per chunk, then emit one row per entry.
 
     Each entry of ``rows`` maps output column names to expressions that may contain
     aggregates (``F.count_if(...)``), literals, or arithmetic over aggregates. All entries
-    must give the same names and types.
+    must give the same names and types. Entries are split into chunks of at most
+    ``max_aggregates`` aggregate functions (``aggregates_per_row`` per entry): Spark stops
+    generating code for an aggregate with more than 100 fields, and an interpreted
+    aggregate is several times slower. Each chunk reads only the columns it needs.
     """
-    aggs: list[Column] = []
-    structs: list[Column] = []
-    for row in rows:
-        fields = []
-        for name, expr in row.items():
-            alias = f"_v{len(aggs)}"
-            aggs.append(expr.alias(alias))
-            fields.append(F.col(alias).alias(name))
-        structs.append(F.struct(*fields))
-    grouped = df.groupBy(*group_by).agg(*aggs) if group_by else df.agg(*aggs)
-    return grouped.select(*group_by, F.inline(F.array(*structs)))
+    per_chunk = max(1, max_aggregates // max(1, aggregates_per_row))
+    frames = []
+    for start in range(0, len(rows), per_chunk):
+        aggs: list[Column] = []
+        structs: list[Column] = []
+        for row in rows[start : start + per_chunk]:
+            fields = []
+            for name, expr in row.items():
+                alias = f"_v{len(aggs)}"
+                aggs.append(expr.alias(alias))
+                fields.append(F.col(alias).alias(name))
+            structs.append(F.struct(*fields))
+        grouped = df.groupBy(*group_by).agg(*aggs) if group_by else df.agg(*aggs)
+        frames.append(grouped.select(*group_by, F.inline(F.array(*structs))))
+    return union_all(frames)
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

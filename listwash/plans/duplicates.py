@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from listwash.functions.exprs import all_digits, norm_text
 from listwash.operators import duplicates as dup
-from listwash.operators.identity import cluster_records, star_links
+from listwash.operators.identity import cluster_records
 from listwash.operators.reports import union_all
 from listwash.plans.sqltext import norm_sql, pct_sql
 from listwash.session import new_location
@@ -158,10 +158,7 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     email_id = F.when(~email.isin("", "none"), email)
     phone = F.col("phone_number")
     phone_id = F.when(all_digits(phone, 10, 10) & ~phone.isin("0000000000", "2147483647"), phone)
-    links = [
-        star_links(rows, "record_id", email_id),
-        star_links(cr.filter(F.col("record_id").isNotNull() & (F.col("record_id") != "")), "record_id", phone_id),
-    ]
+    links = [(rows, email_id), (cr.filter(F.col("record_id") != ""), phone_id)]
     clusters = cluster_records(rows, "record_id", links)
     out = new_location(spark, "identity_clusters")
     clusters.write.mode("error").parquet(out)
