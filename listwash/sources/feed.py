@@ -9,6 +9,8 @@ copies of a (file_name, line_no) are identical.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,21 +96,38 @@ def rejection_summary(feed: DataFrame) -> DataFrame:
     return rejected.groupBy("vendor", "reason").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def quality_by_day(feed: DataFrame, threshold: float = 10.0) -> DataFrame:
-    """Per UTC extraction day and vendor: line counts of quality problems and a flag.
-
-    Every delivered line counts, repeats included. Works on a batch or a streaming frame.
-    """
+def default_feed_checks() -> dict[str, Column]:
+    """Quality checks on raw feed lines: each is a predicate counted per window."""
     rid = F.trim(F.col("record_id"))
-    counts = feed.groupBy(F.window("extracted_at", "1 day").alias("w"), "vendor").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("email").isNull() | (F.trim(F.col("email")) == "")).alias("missing_email"),
-        F.count_if(F.col("phone") == "0000000000").alias("placeholder_phone"),
-        F.count_if(F.lower(rid) == "record_id").alias("header_lines"),
-        F.count_if(F.col("dob") == "1970-01-01").alias("epoch_dob"),
+    return {
+        "missing_email": F.col("email").isNull() | (F.trim(F.col("email")) == ""),
+        "placeholder_phone": F.col("phone") == "0000000000",
+        "header_lines": F.lower(rid) == "record_id",
+        "epoch_dob": F.col("dob") == "1970-01-01",
+    }
+
+
+def quality_by_window(
+    feed: DataFrame,
+    checks: Mapping[str, Column],
+    time_col: str = "extracted_at",
+    window: str = "1 day",
+    by: Sequence[str] = ("vendor",),
+) -> DataFrame:
+    """Per time window and group: all lines and the lines each named check flags.
+
+    Every delivered line counts, repeats included. Works on a batch or a streaming frame;
+    windows are aligned to UTC midnight.
+    """
+    counts = feed.groupBy(F.window(time_col, window).alias("w"), *by).agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(pred).alias(name) for name, pred in checks.items()]
     )
-    return with_flag(counts.select(F.col("w.start").alias("window_start"), "vendor", "rows", "missing_email",
-                                   "placeholder_phone", "header_lines", "epoch_dob"), threshold)
+    return counts.select(F.col("w.start").alias("window_start"), *by, "rows", *checks)
+
+
+def quality_by_day(feed: DataFrame, threshold: float = 10.0) -> DataFrame:
+    """Per UTC extraction day and vendor: the default checks and the placeholder-phone flag."""
+    return with_flag(quality_by_window(feed, default_feed_checks()), threshold)
 
 
 def with_flag(counts: DataFrame, threshold: float) -> DataFrame:
