@@ -56,6 +56,7 @@ def test_star_links_are_linear_in_group_size(spark):
 
 
 def test_placeholder_key_never_matches(spark):
+    # Made-up names and ZIPs: fifty rows carry the all-zero ZIP placeholder on each side.
     t = spark.createDataFrame([("a", "b", "00000")] * 50 + [("a", "b", "12345")], "first_name string, last_name string, zip5 string")
     r = spark.createDataFrame([("A ", " B", "00000")] * 50 + [("a", "b", "12345")], "first_name string, last_name string, zip5 string")
     rows = {x.mode: x for x in match_rate(with_join_key(t, "first_name", "last_name", "zip5"), with_join_key(r, "first_name", "last_name", "zip5")).collect()}
@@ -63,6 +64,8 @@ def test_placeholder_key_never_matches(spark):
 
 
 def test_dataframe_level_cleaning_forms(spark):
+    # Made-up rows with a placeholder phone, a short numeric address, a stand-in county and
+    # an impossible latitude.
     df = spark.createDataFrame([("0000000000", "12", "NA", 95.0, 10.0), (None, "Main", "x", 40.0, -70.0)], "phone string, address string, county string, latitude double, longitude double")
     out = clean.clear_placeholders(df, "phone", ["0000000000"])
     out = clean.clear_numeric_text(out, ["address"], max_len=4)
