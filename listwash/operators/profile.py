@@ -412,15 +412,16 @@ def issue_findings(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(frames)
 
 
-def issue_rates_by(df: DataFrame, by: str) -> DataFrame:
+def issue_rates_by(df: DataFrame, by: str | Sequence[str]) -> DataFrame:
     """Per group of ``by``: rows, rows affected and rate of each scorecard issue it can test."""
+    by = [by] if isinstance(by, str) else list(by)
     total = F.count(F.lit(1))
     rows = [
         {"issue": F.lit(issue), "total_rows": total, "rows_affected": F.count_if(_issue_pred(issue)), "rate": pct(F.count_if(_issue_pred(issue)), total)}
         for issue, needs in SCORECARD_ISSUES
         if all(c in df.columns for c in needs)
     ]
-    return agg_rows(df, rows, group_by=[by])
+    return agg_rows(df, rows, group_by=by)
 
 
 def issue_scorecard(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -378,8 +378,8 @@ def vendor_issue_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VENDOR_ISSUE_RATES_SQL = " UNION ALL ".join(
-    f"SELECT source, '{issue}' AS issue, count(*) AS total_rows, count_if({pred})::BIGINT AS rows_affected, "
-    + pct_sql(f"count_if({pred})", "count(*)")
+    f"SELECT source, '{issue}' AS issue, count(*) AS total_rows, count_if(coalesce({pred}, false))::BIGINT AS rows_affected, "
+    + pct_sql(f"count_if(coalesce({pred}, false))", "count(*)")
     + " AS rate FROM consumer_records GROUP BY source"
     for issue, pred in [
         ("phone_missing", "phone_number IS NULL OR phone_number = ''"),
@@ -501,3 +501,21 @@ def _dead_sql() -> str:
 
 
 DEAD_COLUMNS_SQL = _dead_sql()
+
+
+def vendor_load_issue_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per business vendor and weekly load: rows and the rate of each scorecard issue.
+
+    Loads are told apart by their load time, so a vendor whose newer files carry more
+    placeholder phones or ZIPs stands out against its own earlier loads.
+    """
+    return prof.issue_rates_by(read_table(spark, data_dir, "business_contacts"), ["source", "loaded_at"])
+
+
+VENDOR_LOAD_ISSUE_RATES_SQL = " UNION ALL ".join(
+    f"SELECT source, loaded_at, '{issue}' AS issue, count(*) AS total_rows, count_if(coalesce({pred}, false))::BIGINT AS rows_affected, "
+    + pct_sql(f"count_if(coalesce({pred}, false))", "count(*)")
+    + " AS rate FROM business_contacts GROUP BY source, loaded_at"
+    for issue, (needs, pred) in _SCORECARD_PREDICATES.items()
+    if needs in _TABLE_COLUMNS["business_contacts"]
+)

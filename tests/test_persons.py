@@ -13,6 +13,13 @@ def test_vendor_issue_rates_match_reference_sql(spark, sf001, duck):
     assert_same_rows(profiling.vendor_issue_rates(spark, sf001), duck, profiling.VENDOR_ISSUE_RATES_SQL)
 
 
+def test_vendor_load_issue_rates_match_reference_sql(spark, sf001, duck, odd_dir):
+    from tests.conftest import duck_for
+
+    assert_same_rows(profiling.vendor_load_issue_rates(spark, sf001), duck, profiling.VENDOR_LOAD_ISSUE_RATES_SQL)
+    assert_same_rows(profiling.vendor_load_issue_rates(spark, odd_dir), duck_for(odd_dir), profiling.VENDOR_LOAD_ISSUE_RATES_SQL)
+
+
 def test_suppression_conflicts_by_brute_force(spark, sf001):
     clusters = {r.record_id: (r.cluster_id, r.cluster_size) for r in duplicates.identity_clusters(spark, sf001).collect()}
     per = {}
