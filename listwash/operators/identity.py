@@ -137,14 +137,28 @@ def cluster_records(nodes: DataFrame, node: str, links: Sequence[tuple[DataFrame
 
     ``nodes`` lists every node (isolated ones form clusters of one); each entry of
     ``links`` is a (frame, value) pair: rows of the frame sharing a non-NULL value link
-    their nodes. Components are computed on 64-bit node ids; the smallest node text of
-    each component is found once at the end with a combinable aggregate.
+    their nodes. All link kinds are tagged and handled in one pass (one distinct, one
+    dictionary join, one grouping), and components are computed on 64-bit node ids; the
+    smallest node text of each component is found once at the end with a combinable
+    aggregate.
     """
     ids = node_dictionary(nodes, node)
-    edges = None
-    for frame, value in links:
-        e = star_links(frame.filter(F.col(node).isNotNull()), node, value, ids)
-        edges = e if edges is None else edges.unionByName(e)
+    tagged = None
+    for kind, (frame, value) in enumerate(links):
+        part = frame.select(F.col(node).alias("_n"), F.lit(kind).alias("_t"), value.cast("string").alias("_v"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    pairs = (
+        tagged.filter(F.col("_n").isNotNull() & F.col("_v").isNotNull())
+        .distinct()
+        .join(ids.select(F.col(node).alias("_n"), "_id"), "_n")
+        .select("_t", "_v", F.col("_id").alias("_n"))
+    )
+    centers = pairs.groupBy("_t", "_v").agg(F.min("_n").alias("_c"))
+    edges = (
+        pairs.join(centers, ["_t", "_v"])
+        .filter(F.col("_n") != F.col("_c"))
+        .select(F.col("_c").alias("lo"), F.col("_n").alias("hi"))
+    )
     comp = connected_components(edges)
     labelled = ids.join(comp.withColumnRenamed("node", "_id"), "_id", "left").select(
         F.col(node), F.coalesce("component", "_id").alias("_comp")
