@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listwash.operators import migrate as M
-from listwash.session import new_location
-from listwash.sources.tables import read_table
+from listwash.session import stable_location
+from listwash.sources.tables import read_table, source_fingerprint, table_path
 
 KEY = "row_id"
 BATCHES = 10
@@ -24,9 +24,15 @@ def batch_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def migrate_business_contacts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Copy business contacts to a new location and validate; returns (source, target)."""
+    """Copy business contacts batch by batch and validate; returns (source, target).
+
+    The target folder is named by a fingerprint of the source files, so running the job
+    again over the same input resumes (or, when complete, only re-validates) that copy,
+    while changed input gets a new target.
+    """
     source = read_table(spark, data_dir, "business_contacts")
-    target = new_location(spark, "business_contacts_migrated")
+    fingerprint = source_fingerprint(spark, table_path(data_dir, "business_contacts"))
+    target = stable_location(spark, "business_contacts_migrated", fingerprint)
     M.migrate_table(spark, source, target, KEY, BATCHES)
     migrated = M.read_migrated(spark, target)
     M.require_valid(M.validate_migration(source, migrated.drop(M.BATCH_COL), KEY))
