@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from listwash.functions.exprs import AS_OF
 from listwash.operators import profile as prof
 from listwash.operators.reports import union_all
 from listwash.plans.sqltext import missing_sql, norm_sql, pct_sql
 from listwash.session import new_location
-from listwash.sources.tables import CONTACT_TABLES, read_table
+from listwash.sources.tables import CONTACT_TABLES, SCHEMAS, read_table
 
 PROFILED_TABLES = ["consumer_records", "consumer_supplemental", "phone_listings", "enrichment_profiles", "business_contacts"]
 EMPTY_RATE_COLUMNS = ["phone_number", "email_address", "first_name", "last_name", "address", "city", "zip5"]
@@ -422,9 +423,7 @@ ISSUE_SCORECARD_SQL = (
 )
 
 
-def _sql_checks(table: str, column: str, dtype) -> list[tuple[str, str]]:
-    from pyspark.sql import types as T
-
+def _sql_checks(table: str, column: str, dtype: T.DataType) -> list[tuple[str, str]]:
     checks = [("rows", "count(*)")]
     if isinstance(dtype, T.StringType):
         checks += [
@@ -458,8 +457,6 @@ CHECK_COL = '"check"'
 
 
 def _profile_sql() -> str:
-    from listwash.sources.tables import SCHEMAS
-
     return " UNION ALL ".join(
         f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, '{check}' AS {CHECK_COL}, ({expr})::DOUBLE AS value FROM {t}"
         for t in PROFILED_TABLES
@@ -472,10 +469,6 @@ FULL_PROFILE_SQL = _profile_sql()
 
 
 def _dead_sql() -> str:
-    from pyspark.sql import types as T
-
-    from listwash.sources.tables import SCHEMAS
-
     parts = []
     for t in DEAD_COLUMN_TABLES:
         for f in SCHEMAS[t].fields:

@@ -7,6 +7,7 @@ Parquet then prunes to the columns each query selects and pushes its filters dow
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,8 +92,6 @@ def source_fingerprint(spark: SparkSession, path: str) -> str:
     Jobs that can resume key their output by it, so a rerun over unchanged input continues
     the earlier run and changed input starts afresh.
     """
-    import hashlib
-
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
