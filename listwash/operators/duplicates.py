@@ -104,21 +104,27 @@ def exact_overlap(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
 def version_diff(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Rows only in the old version, only in the new one, and rows without a key on each side.
 
-    Rows are counted, not keys. Missing keys never take part in the comparison, so a NULL on
-    one side cannot empty the other side's result as ``NOT IN`` would.
+    Rows are counted, not keys. Each side is read once and reduced to a row count per key,
+    with all rows lacking a key (NULL or '') in one NULL group; NULL never joins, so a
+    missing key on one side cannot empty or change the other side's result as ``NOT IN``
+    would.
     """
-    co = key_counts(old, key, "_no")
-    cn = key_counts(new, key, "_nn")
-    both = co.join(cn, "_key", "full")
-    diff = both.agg(
-        F.coalesce(F.sum(F.when(F.col("_nn").isNull(), F.col("_no"))), F.lit(0)).cast("long").alias("old_only_rows"),
-        F.coalesce(F.sum(F.when(F.col("_no").isNull(), F.col("_nn"))), F.lit(0)).cast("long").alias("new_only_rows"),
-    )
-    return diff.withColumns(
-        {
-            "old_missing_key_rows": old.agg(F.count_if(is_missing(key))).scalar(),
-            "new_missing_key_rows": new.agg(F.count_if(is_missing(key))).scalar(),
-        }
+
+    def counts(df: DataFrame, name: str) -> DataFrame:
+        k = F.when(~is_missing(key), F.col(key))
+        return df.groupBy(k.alias("_key")).agg(F.count(F.lit(1)).alias(name))
+
+    both = counts(old, "_no").join(counts(new, "_nn"), "_key", "full")
+    has_key = F.col("_key").isNotNull()
+
+    def total(expr: Column) -> Column:
+        return F.coalesce(F.sum(expr), F.lit(0)).cast("long")
+
+    return both.agg(
+        total(F.when(has_key & F.col("_nn").isNull(), F.col("_no"))).alias("old_only_rows"),
+        total(F.when(has_key & F.col("_no").isNull(), F.col("_nn"))).alias("new_only_rows"),
+        total(F.when(~has_key, F.col("_no"))).alias("old_missing_key_rows"),
+        total(F.when(~has_key, F.col("_nn"))).alias("new_missing_key_rows"),
     )
 
 

@@ -319,15 +319,15 @@ def approx_distinct_counts(
 def hot_values(df: DataFrame, cols: Sequence[str], min_share: float = 0.01) -> DataFrame:
     """Values (as stored; NULL is a value) holding at least ``min_share`` of a column's rows.
 
-    Each column's values are counted with map-side partial aggregation, so a value that
-    fills a third of the table costs one row per task before the shuffle.
+    One scan: each row is unpivoted into one (column, value) cell per column and the cells
+    are counted with map-side partial aggregation, so a value that fills a third of the
+    table costs one row per task before the shuffle.
     """
-    total = df.agg(F.count(F.lit(1)).alias("_n"))
-    frames = []
-    for c in cols:
-        counts = df.groupBy(F.col(c).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-        frames.append(counts.select(F.lit(c).alias("column_name"), "value", "rows"))
-    counts = attach_total(union_all(frames), total)
+    cells = df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols]))
+    )
+    counts = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    counts = attach_total(counts, df.agg(F.count(F.lit(1)).alias("_n")))
     return counts.filter(F.col("rows") >= F.col("_n") * F.lit(min_share)).select(
         "column_name", "value", "rows", pct("rows", "_n").alias("share_pct")
     )
