@@ -128,23 +128,36 @@ def version_diff(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _survivor_groups(key: Column, missing: Column) -> list[Column]:
+    """Window partition columns: the key for keyed rows, a unique id for each unkeyed row.
+
+    Every row without a key becomes a group of its own, so one window pass keeps all of
+    them and picks one survivor per key. The id depends only on the input split and row
+    position, so a retried task assigns the same ids.
+    """
+    return [
+        missing.alias("_unkeyed"),
+        F.when(missing, F.monotonically_increasing_id()).alias("_row"),
+        F.when(~missing, key).alias("_group"),
+    ]
+
+
 def deduplicate(df: DataFrame, key: str | Column, order_by: Sequence[Column], keep_missing: bool = True) -> DataFrame:
     """One surviving row per non-missing key, the first by ``order_by``; missing keys all kept.
 
     The remaining columns break any tie, so the survivor is the same on every run. Spark
     runs ``row_number() = 1`` with a partial group limit before the shuffle, so each task
     sends at most one row per key: a key that fills a third of the table cannot overload
-    the task that owns it.
+    the task that owns it. The table is read once.
     """
     k = F.col(key) if isinstance(key, str) else key
-    keyed = df.withColumn("_dedup_key", k)
-    tiebreak = [F.col(c).asc_nulls_last() for c in df.columns if not isinstance(df.schema[c].dataType, T.MapType)]
-    w = Window.partitionBy("_dedup_key").orderBy(*order_by, *tiebreak)
-    present = keyed.filter(~is_missing("_dedup_key"))
-    winners = present.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn", "_dedup_key")
+    missing = is_missing(k, df.schema[key].dataType if isinstance(key, str) else None)
+    grouped = df.select("*", *_survivor_groups(k, missing))
     if not keep_missing:
-        return winners
-    return winners.unionByName(keyed.filter(is_missing("_dedup_key")).drop("_dedup_key"))
+        grouped = grouped.filter(~F.col("_unkeyed"))
+    tiebreak = [F.col(c).asc_nulls_last() for c in df.columns if not isinstance(df.schema[c].dataType, T.MapType)]
+    w = Window.partitionBy("_unkeyed", "_row", "_group").orderBy(*order_by, *tiebreak)
+    return grouped.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*df.columns)
 
 
 def consumer_survivor_order() -> list[Column]:
@@ -185,9 +198,10 @@ def cross_table_deduplicate(
     for f in frames[1:]:
         merged = merged.unionByName(f)
     bad = F.col("email").isNull() | F.col("email").isin(list(missing_identities))
-    w = Window.partitionBy("email").orderBy(
+    grouped = merged.select("*", *_survivor_groups(F.col("email"), bad))
+    w = Window.partitionBy("_unkeyed", "_row", "_group").orderBy(
         F.col("_origin_rank").asc(), *order_by, *[F.col(c).asc_nulls_last() for c in columns]
     )
-    winners = merged.filter(~bad).withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-    kept = merged.filter(bad).withColumn("email", F.lit(None).cast("string"))
-    return winners.unionByName(kept).drop("_origin_rank")
+    out = grouped.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+    out = out.withColumn("email", F.when(F.col("_unkeyed"), F.lit(None).cast("string")).otherwise(F.col("email")))
+    return out.select("email", "origin", *columns)
