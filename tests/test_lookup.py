@@ -52,3 +52,21 @@ def test_append_twice_doubles(spark, sf001):
     V.append_select(src, target, V.LOOKUP_MAPPING, jobs.LOOKUP_SCHEMA)
     V.append_select(src, target, V.LOOKUP_MAPPING, jobs.LOOKUP_SCHEMA)
     assert spark.read.parquet(target).count() == 2 * src.count()
+
+
+def test_lookup_above_bound_is_not_broadcast(spark, sf001):
+    from listwash.operators import lookup as V
+    from listwash.sources.tables import read_table
+
+    big = V.add_default_columns(read_table(spark, sf001, "business_contacts"), V.VERIFIED_COLUMNS)
+    lookup = V.build_lookup(read_table(spark, sf001, "verified_domains"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = V.lookup_update(big, lookup, "lookup_column", list(V.VERIFIED_COLUMNS), max_broadcast_rows=10)
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "Broadcast" not in plan
+        assert out.count() == big.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
