@@ -118,7 +118,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     component is a star around its minimum (checked after each round, so no extra round
     is spent confirming that nothing changes).
     """
-    current = _cut_lineage(_canonical(edges, "lo", "hi"))
+    # The rounds accept edges in either direction and with repeats; each round's output is
+    # canonical (lo < hi) and distinct, which the convergence test relies on.
+    current = _cut_lineage(edges.select("lo", "hi"))
     for round_no in range(1, max_rounds + 1):
         current = _cut_lineage(_small_star(_large_star(current)))
         done = _is_star_forest(current)
