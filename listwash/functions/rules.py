@@ -146,7 +146,7 @@ def clear_bad_coordinates(lat: str = "latitude", lon: str = "longitude", lat_bou
 PHONE_FORMAT = r"^[0-9]{10}\z"
 SIC_FORMAT = r"^[0-9]{4}\z"
 ZIP_FORMAT = r"^[0-9]{5}\z"
-HTTPS_URL_FORMAT = r"^https://.+"
+HTTPS_URL_FORMAT = r"(?s)^https://.+"
 EMAIL_FORMAT = r"^[^@\s]+@[^@\s]+[.][^@\s]+\z"
 
 

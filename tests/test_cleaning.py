@@ -56,3 +56,12 @@ def test_rebuild_keeps_rows_and_adds_keys(spark, sf001):
     cleaned = jobs.consumer_cleaning_run(spark, sf001)
     assert rebuilt.count() == cleaned.count()
     assert rebuilt.drop("first_name_norm", "last_name_norm", "zip_norm", "join_key").exceptAll(cleaned).count() == 0
+
+
+def test_format_rules_on_edge_values(spark):
+    # Made-up values at the edges of each format.
+    rows = [("https://\n", "a@b.c", "0123456789", "1234", "12345"), ("https://", "a@@b.c", "012345678\n", "123\n", " 12345")]
+    df = spark.createDataFrame(rows, "profile_url string, email_address string, phone_number string, sic_code string, zip5 string")
+    out = R.apply_rules(df, [R.clear_invalid_format(c, p) for c, p in jobs.FORMAT_RULES.items()]).collect()
+    assert tuple(out[0]) == ("https://\n", "a@b.c", "0123456789", "1234", "12345")
+    assert tuple(out[1]) == ("", "", "", "", "")
