@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,6 +13,8 @@ from listwash.operators import lookup as V
 from listwash.session import new_location
 from listwash.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 LOOKUP_SCHEMA = T.StructType(
     [T.StructField("lookup_key", T.StringType())]
     + [T.StructField(c, t) for c, (t, _) in V.VERIFIED_COLUMNS.items()]
@@ -89,7 +93,7 @@ def verified_lookup_update_run(spark: SparkSession, data_dir: str) -> DataFrame:
     if n_source != n_updated:
         raise RuntimeError(f"lookup update changed the row count: {n_source} -> {n_updated}")
     V.publish_views(spark, updated, AS_OF)
-    V.verification_summary(updated).first()
+    log.info("verified lookup update of %s: %s", out, V.verification_summary(updated).first().asDict())
     return updated
 
 
