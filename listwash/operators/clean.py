@@ -263,3 +263,32 @@ def clear_misplaced_values(df: DataFrame, patterns: Mapping[str, str], trim: boo
 def clear_bad_coordinates(df: DataFrame, lat: str = "latitude", lon: str = "longitude", lat_bounds=(0.0, 90.0), lon_bounds=(-180.0, 180.0)) -> DataFrame:
     """NULL the coordinate pair together when either value is impossible or NaN."""
     return apply_rules(df, [R.clear_bad_coordinates(lat, lon, lat_bounds, lon_bounds)])
+
+
+def rebuild_table(
+    spark: SparkSession,
+    df: DataFrame,
+    rules: Sequence[Rule],
+    target: str,
+    sort_by: Sequence[str],
+    derive=None,
+) -> DataFrame:
+    """Recreate a table from ``df``: clean it, re-derive columns, lay it out, validate it.
+
+    ``derive`` (DataFrame -> DataFrame) recomputes derived columns such as a join key
+    after cleaning, since cleaning may change their inputs. Rows are range-partitioned and
+    sorted by ``sort_by`` and written to the new location ``target``; the source is never
+    touched. Raises :class:`ValidationError` unless every rule finds nothing in the written
+    table and the row count is unchanged.
+    """
+    before = rule_hits_before(df, rules)
+    cleaned = apply_rules(df, rules)
+    if derive is not None:
+        cleaned = derive(cleaned)
+    ordered_layout(cleaned, sort_by).write.mode("error").parquet(target)
+    written = spark.read.parquet(target)
+    after = rule_hits_after(written, rules)
+    left = {k: v for k, v in after.items() if k != "_rows" and v}
+    if left or after["_rows"] != before["_rows"]:
+        raise ValidationError(f"rebuilt table {target} failed validation: {left}, rows {after['_rows']} vs {before['_rows']}")
+    return written

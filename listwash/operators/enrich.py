@@ -62,13 +62,22 @@ def with_match_count(target_keyed: DataFrame, ref_keyed: DataFrame) -> DataFrame
     return joined.withColumn("_m", F.coalesce(F.col("_m"), F.lit(0)).cast("long"))
 
 
-def enrich(target_keyed: DataFrame, ref_keyed: DataFrame, target_cols: Sequence[str], ref_cols: Sequence[str]) -> DataFrame:
+def enrich(
+    target_keyed: DataFrame,
+    ref_keyed: DataFrame,
+    target_cols: Sequence[str],
+    ref_cols: Sequence[str],
+    where: Column | None = None,
+) -> DataFrame:
     """Inner join on the key: one row per matching (target, reference) pair.
 
     A target row matching k reference rows gives k rows (that fan-out is the result). Rows
     without a key are filtered before the shuffle; adaptive execution splits a skewed key's
-    partition on the larger side.
+    partition on the larger side. ``where`` restricts the target (a one-state pilot, say);
+    it is pushed into the target's scan.
     """
+    if where is not None:
+        target_keyed = target_keyed.filter(where)
     t = target_keyed.filter(F.col("join_key").isNotNull()).select("join_key", *KEY_PARTS, *target_cols)
     r = ref_keyed.filter(F.col("join_key").isNotNull()).select("join_key", *KEY_PARTS, *ref_cols)
     return t.join(r, ["join_key", *KEY_PARTS], "inner").select(*target_cols, *ref_cols)

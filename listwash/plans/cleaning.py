@@ -375,18 +375,14 @@ def rebuild_table(spark: SparkSession, data_dir: str) -> DataFrame:
     The new version is written beside the old one and validated (every rule finds nothing,
     same row count) before it is returned; the old version is never touched.
     """
-    df = read_table(spark, data_dir, "consumer_records")
-    rules = R.consumer_cleaning_rules(AS_OF)
-    before = clean.rule_hits_before(df, rules)
-    keyed = with_join_key(R.apply_rules(df, rules), "first_name", "last_name", "zip5")
-    target = new_location(spark, "consumer_records_rebuilt")
-    clean.ordered_layout(keyed, ["state", "join_key"]).write.mode("error").parquet(target)
-    written = spark.read.parquet(target)
-    after = clean.rule_hits_after(written, rules)
-    left = {k: v for k, v in after.items() if k != "_rows" and v}
-    if left or after["_rows"] != before["_rows"]:
-        raise clean.ValidationError(f"rebuilt table {target} failed validation: {left}, rows {after['_rows']} vs {before['_rows']}")
-    return written
+    return clean.rebuild_table(
+        spark,
+        read_table(spark, data_dir, "consumer_records"),
+        R.consumer_cleaning_rules(AS_OF),
+        new_location(spark, "consumer_records_rebuilt"),
+        ["state", "join_key"],
+        derive=lambda df: with_join_key(df, "first_name", "last_name", "zip5"),
+    )
 
 
 LAYOUT_COLUMNS = ["state", "city", "first_name", "last_name", "zip5"]
