@@ -22,6 +22,9 @@ from listwash.sources.batches import committed, read_batches, write_batches
 log = logging.getLogger(__name__)
 
 BATCH_COL = "batch"
+# Version of the on-disk layout of migrated tables; resumable targets are named with it, so a
+# target written in an older layout is never resumed.
+LAYOUT_VERSION = 1
 
 
 def with_batch(df: DataFrame, key: str, n: int) -> DataFrame:

@@ -32,7 +32,7 @@ def migrate_business_contacts(spark: SparkSession, data_dir: str) -> tuple[DataF
     """
     source = read_table(spark, data_dir, "business_contacts")
     fingerprint = source_fingerprint(spark, table_path(data_dir, "business_contacts"))
-    target = stable_location(spark, "business_contacts_migrated", fingerprint)
+    target = stable_location(spark, "business_contacts_migrated", f"layout{M.LAYOUT_VERSION}-{fingerprint}")
     M.migrate_table(spark, source, target, KEY, BATCHES)
     migrated = M.read_migrated(spark, target)
     M.require_valid(M.validate_migration(source, migrated.drop(M.BATCH_COL), KEY))
