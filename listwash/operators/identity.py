@@ -134,23 +134,29 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     return leaves.unionByName(roots)
 
 
-def cluster_records(nodes: DataFrame, node: str, links: Sequence[tuple[DataFrame, Column]]) -> DataFrame:
+def link_values(df: DataFrame, node: str, values: Sequence[Column]) -> DataFrame:
+    """(node, _t, _v) rows: for each row of ``df``, one cell per link kind with its value.
+
+    Kind i is ``values[i]``; all kinds of a table come from one scan of it.
+    """
+    cells = [F.struct(F.lit(i).alias("_t"), v.cast("string").alias("_v")) for i, v in enumerate(values)]
+    return df.select(F.col(node), F.inline(F.array(*cells)))
+
+
+def cluster_records(nodes: DataFrame, node: str, values: DataFrame) -> DataFrame:
     """Every node with its cluster id (smallest node of its component) and cluster size.
 
-    ``nodes`` lists every node (isolated ones form clusters of one); each entry of
-    ``links`` is a (frame, value) pair: rows of the frame sharing a non-NULL value link
-    their nodes. All link kinds are tagged and handled in one pass (one distinct, one
-    dictionary join, one grouping), and components are computed on 64-bit node ids; the
-    smallest node text of each component is found once at the end with a combinable
-    aggregate.
+    ``nodes`` lists every node (isolated ones form clusters of one); ``values`` holds
+    (node, _t, _v) rows from :func:`link_values`: rows of the same kind ``_t`` sharing a
+    non-NULL value ``_v`` link their nodes. All kinds are handled in one pass (one
+    distinct, one dictionary join, one grouping), and components are computed on 64-bit
+    node ids; the smallest node text of each component is found once at the end with a
+    combinable aggregate.
     """
     ids = node_dictionary(nodes, node)
-    tagged = None
-    for kind, (frame, value) in enumerate(links):
-        part = frame.select(F.col(node).alias("_n"), F.lit(kind).alias("_t"), value.cast("string").alias("_v"))
-        tagged = part if tagged is None else tagged.unionByName(part)
     pairs = (
-        tagged.filter(F.col("_n").isNotNull() & F.col("_v").isNotNull())
+        values.select(F.col(node).alias("_n"), "_t", "_v")
+        .filter(F.col("_n").isNotNull() & F.col("_v").isNotNull())
         .distinct()
         .join(ids.select(F.col(node).alias("_n"), "_id"), "_n")
         .select("_t", "_v", F.col("_id").alias("_n"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from listwash.functions.exprs import all_digits, norm_text
 from listwash.operators import duplicates as dup
-from listwash.operators.identity import cluster_records
+from listwash.operators.identity import cluster_records, link_values
 from listwash.operators.reports import union_all
 from listwash.plans.sqltext import norm_sql, pct_sql
 from listwash.session import new_location
@@ -149,17 +149,21 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumer record ids grouped into persons through shared emails and phones.
 
     Emails of both tables and phones of consumer_records link record ids; the clusters are
-    the connected components of those links, written as a record-to-cluster table.
+    the connected components of those links, written as a record-to-cluster table. Each
+    table is read once for its link values.
     """
-    cr = read_table(spark, data_dir, "consumer_records").select("record_id", "email_address", "phone_number")
-    cs = read_table(spark, data_dir, "consumer_supplemental").select("record_id", "email_address")
-    rows = cr.select("record_id", "email_address").unionByName(cs).filter(F.col("record_id").isNotNull() & (F.col("record_id") != ""))
+    keyed = F.col("record_id").isNotNull() & (F.col("record_id") != "")
+    cr = read_table(spark, data_dir, "consumer_records").filter(keyed)
+    cs = read_table(spark, data_dir, "consumer_supplemental").filter(keyed)
     email = norm_text("email_address")
     email_id = F.when(~email.isin("", "none"), email)
     phone = F.col("phone_number")
     phone_id = F.when(all_digits(phone, 10, 10) & ~phone.isin("0000000000", "2147483647"), phone)
-    links = [(rows, email_id), (cr.filter(F.col("record_id") != ""), phone_id)]
-    clusters = cluster_records(rows, "record_id", links)
+    values = link_values(cr, "record_id", [email_id, phone_id]).unionByName(
+        link_values(cs, "record_id", [email_id])
+    )
+    nodes = cr.select("record_id").unionByName(cs.select("record_id"))
+    clusters = cluster_records(nodes, "record_id", values)
     out = new_location(spark, "identity_clusters")
     clusters.write.mode("error").parquet(out)
     return spark.read.parquet(out)
