@@ -356,7 +356,7 @@ def _column_checks(c: str, dtype: T.DataType, as_of: dt.date) -> list[tuple[str,
     return checks
 
 
-def profile_table(df: DataFrame, as_of: dt.date = AS_OF, max_aggregates: int = 50) -> DataFrame:
+def profile_table(df: DataFrame, as_of: dt.date = AS_OF, max_aggregates: int = 90) -> DataFrame:
     """The whole checklist on every column, chosen by the column's type.
 
     One row per (column_name, check) with a double value. All checks are conditional

@@ -17,7 +17,7 @@ def agg_rows(
     df: DataFrame,
     rows: Sequence[Mapping[str, Column]],
     group_by: Sequence[str] = (),
-    max_aggregates: int = 50,
+    max_aggregates: int = 90,
     aggregates_per_row: int = 1,
 ) -> DataFrame:
     """Compute every expression of every row in one pass per chunk, then emit one row per entry.
