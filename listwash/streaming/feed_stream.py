@@ -36,11 +36,17 @@ def read_feed_stream(spark: SparkSession, source: str, files_per_trigger: int |
 
 
 def _write_batch(df: DataFrame, batch_id: int, target: str, quarantine: str) -> None:
+    """Publish one micro-batch: quarantined lines first, then accepted lines.
+
+    The batch is cached for its two writes, so the deduplicated input is computed once.
+    """
     df = df.persist()
-    accepted, rejected = split_lines(df)
-    write_batch(rejected, quarantine, batch_id, BATCH_DIR)
-    write_batch(accepted, target, batch_id, BATCH_DIR)
-    df.unpersist()
+    try:
+        accepted, rejected = split_lines(df)
+        write_batch(rejected, quarantine, batch_id, BATCH_DIR)
+        write_batch(accepted, target, batch_id, BATCH_DIR)
+    finally:
+        df.unpersist()
 
 
 def start_ingest(
