@@ -226,9 +226,14 @@ def dead_columns(df: DataFrame) -> DataFrame:
 
 
 def freshness_profile(df: DataFrame, col: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Rows by age since ``col`` (a timestamp), with placeholder or future times as 'unknown'."""
+    """Rows by age since ``col`` (a timestamp), with placeholder or future times as 'unknown'.
+
+    Ages count whole days between the UTC date of ``col`` and ``as_of``, whatever the
+    session time zone.
+    """
     ts = F.col(col)
-    age = F.datediff(date_lit(as_of), F.to_date(ts))
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+    age = F.datediff(date_lit(as_of), utc_day)
     band = (
         F.when(ts.isNull() | (ts == ts_lit(EPOCH_TS)) | (ts > ts_lit(as_of)), F.lit("unknown"))
         .when(age <= 90, F.lit("0-90"))

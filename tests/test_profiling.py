@@ -31,3 +31,13 @@ def test_matches_reference_sql(spark, sf001, duck, job, sql):
 
 def test_fill_rates_are_ordered(spark, sf001, duck):
     assert_same_rows(jobs.source_fill_rates(spark, sf001), duck, jobs.VENDOR_FILL_RATES_SQL, ordered=True)
+
+
+def test_freshness_uses_utc_days_in_any_session_zone(spark, sf001, duck):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = jobs.freshness_profile(spark, sf001).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    want = {r[0]: r[1:] for r in duck.execute(jobs.FRESHNESS_BANDS_SQL).fetchall()}
+    assert {r.band: (r.rows, r.pct) for r in rows} == want
