@@ -1,0 +1,14 @@
+"""Intermediate tables under the shared folder named by ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from listwash.session import new_location
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet and read back: computed once, and safe from lost executors."""
+    path = new_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
