@@ -13,9 +13,14 @@ therefore has a few cells more than needed and leaves out as many of its empties
 the cells that two sets share, the fullest is left out by neither.
 
 Copies never become pairs: equal sets are one node from the start, and the documents under
-a cell value are first compared with the smallest of them, which joins nearly all of a group
-of near copies into one component. Only documents that are still apart are compared further,
-so each link between components is found and none inside a component is sought.
+a cell value are compared with one of them only, their centre. That leaves pairs of
+which at least one isn't similar to the centre. They are found on the differences from the
+centre, which are far smaller than the sets: the symmetric difference of two sets is that of
+their differences. Sets that differ much from the centre can only be similar if their
+differences overlap, and then the first few elements of these, in a common order, meet
+(prefix filter). Elements that the centre lacks come first, as few others share them. So
+every similar pair is found or already connected, and a large group of near copies is not
+expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -25,7 +30,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listwash.llm import textbytes as T
@@ -141,55 +146,80 @@ def set_values(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, "node long, values array<int>")
 
 
-def similar(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs (lo, hi) whose sets have the wanted similarity."""
-    a = sets.select(F.col("node").alias("lo"), F.col("values").alias("_x"))
-    b = sets.select(F.col("node").alias("hi"), F.col("values").alias("_y"))
-    shared = F.size(F.array_intersect("_x", "_y"))
-    whole = F.size("_x") + F.size("_y") - shared
+def differences(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each (centre, node): the elements that only one of them has, and whether they are similar."""
+    c = sets.select(F.col("node").alias("centre"), F.col("values").alias("_c"))
+    x = sets.withColumnRenamed("values", "_x")
     return (
-        pairs.join(a, "lo").join(b, "hi")
-        .filter(shared * threshold.denominator >= whole * threshold.numerator)
-        .select("lo", "hi")
+        pairs.join(x, "node").join(c, "centre")
+        .select(
+            "centre", "node", F.size("_x").alias("n"), F.size("_c").alias("_n"),
+            F.concat(F.array_sort(F.array_except("_x", "_c")), F.array_sort(F.array_except("_c", "_x"))).alias("diff"),
+        )
+        .withColumn("linked", within(F.size("diff"), F.col("n") + F.col("_n"), threshold))
+        .drop("_n")
     )
 
 
-def linked_sets(docs: DataFrame, keys: DataFrame, width: int, threshold: Fraction, star_rounds: int = 3) -> DataFrame:
+def within(differ: Column, sizes: Column, threshold: Fraction) -> Column:
+    """Are two sets similar, given the size of their symmetric difference and the sum of their sizes?"""
+    up, down = threshold.numerator, threshold.denominator
+    return differ * (down + up) <= sizes * (down - up)
+
+
+def links_round_centres(diffs: DataFrame, threshold: Fraction) -> DataFrame:
+    """Similar pairs (lo, hi) of nodes with a common centre that at least one of them isn't similar to."""
+    up, down = threshold.numerator, threshold.denominator
+    size = F.size("diff")
+    most = F.floor(F.col("n") * (down - up) / up)  # elements in which any similar set may differ
+    # For the node with the smaller difference; a linked one is only sought by nodes far from the centre.
+    half = F.floor(most / 2) + 1
+    short = F.when(F.col("linked"), F.least(half, size - F.floor(size * up / (down + up)))).otherwise(half)
+    base = diffs.select("centre", "node", "linked", "n", size.alias("size"), "diff", short.alias("short"), (most + 1).alias("long"))
+
+    def prefix(length: str, mark: str) -> DataFrame:
+        first = F.posexplode(F.slice("diff", F.lit(1), F.col(length).cast("int"))).alias("place" + mark, "element" + mark)
+        return base.select(F.col("centre").alias("centre" + mark), first, *(F.col(c).alias(c + mark) for c in ("node", "linked", "n", "size")))
+
+    # From where they meet on, both must have enough elements left for the overlap that similar sets need.
+    left = F.least(F.col("size_s") - F.col("place_s"), F.col("size_l") - F.col("place_l"))
+    enough = within(F.col("size_s") + F.col("size_l") - 2 * left, F.col("n_s") + F.col("n_l"), threshold)
+    met = (
+        prefix("short", "_s")
+        .join(
+            prefix("long", "_l"),
+            F.expr("centre_s = centre_l and element_s = element_l and size_s <= size_l and node_s != node_l and not (linked_s and linked_l)") & enough,
+        )
+        .withColumnRenamed("centre_s", "centre")
+    )
+    pairs = met.select("centre", F.least("node_s", "node_l").alias("lo"), F.greatest("node_s", "node_l").alias("hi")).distinct()
+    lo, hi = (diffs.select("centre", F.col("node").alias(k), F.col("n").alias(f"_n{k}"), F.col("diff").alias(f"_{k}")) for k in ("lo", "hi"))
+    apart = F.size("_lo") + F.size("_hi") - 2 * F.size(F.array_intersect("_lo", "_hi"))
+    return pairs.join(lo, ["centre", "lo"]).join(hi, ["centre", "hi"]).filter(within(apart, F.col("_nlo") + F.col("_nhi"), threshold)).select("lo", "hi")
+
+
+def linked_sets(docs: DataFrame, keys: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """(node, component) for every set that is similar to another one."""
-    by_node = Window.partitionBy("cell").orderBy("node")
+    in_cell = Window.partitionBy("cell")
     cells = stored(
         sketch_rows(docs, width, threshold)
-        .select("cell", "node", F.first("node").over(by_node).alias("least"), F.lag("node").over(by_node).alias("_last"))
-        .filter((F.col("node") != F.col("least")) & ~F.col("_last").eqNullSafe(F.col("node")))
-        .drop("_last"),
-        "sketch_cells",
+        .select("cell", "node", F.min("node").over(in_cell).alias("_a"), F.max("node").over(in_cell).alias("_b"), F.lag("node").over(in_cell.orderBy("node")).alias("_last"))
+        .filter((F.col("_a") != F.col("_b")) & ~F.col("_last").eqNullSafe(F.col("node")))
+        .select("cell", "node"),
+        "shared_cells",
     )
-    pairs = stored(cells.select(F.col("least").alias("lo"), F.col("node").alias("hi")).distinct(), "candidates")
-    involved = pairs.select(F.col("lo").alias("node")).unionByName(pairs.select(F.col("hi").alias("node"))).distinct()
+    # The centre of a cell is the node that meets most others, such as the text that copies were made from.
+    met = cells.join(cells.groupBy("cell").agg(F.count("*").alias("_n")), "cell").groupBy("node").agg(F.sum("_n").alias("_met"))
+    ranked = stored(cells.join(met, "node"), "ranked_cells")
+    centres = ranked.groupBy("cell").agg(F.max(F.struct("_met", "node")).alias("_c")).select("cell", F.col("_c.node").alias("centre"))
+    pairs = stored(ranked.join(centres, "cell").filter("node != centre").select("node", "centre").distinct(), "candidates")
+    involved = pairs.select("node").unionByName(pairs.select(F.col("centre").alias("node"))).distinct()
     holders = keys.groupBy("node").agg(F.min("doc_id").alias("_id")).join(involved, "node").select("_id")
     texts = docs.join(holders, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
     sets = stored(set_values(texts, width).dropDuplicates(["node"]), "shingle_sets")
-    members = cells.select("cell", "node").unionByName(cells.select("cell", F.col("least").alias("node")).distinct())
-    links, tested = None, None
-    for turn in range(star_rounds + 1):
-        found = stored(similar(pairs, sets, threshold), "links")
-        links = found if links is None else links.unionByName(found)
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        components = stored(connected_components(links), "components")
-        placed = members.join(components, "node", "left").select("cell", "node", F.coalesce("component", "node").alias("component"))
-        apart = placed.groupBy("cell").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).filter("_a != _b")
-        members = stored(placed.join(apart, "cell").select("cell", "node", "component"), "apart")
-        if turn == star_rounds or members.isEmpty():
-            return components
-        if turn + 1 < star_rounds:  # one other member of the cell is the centre of the next star
-            centres = members.groupBy("cell").agg(F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("_c"))
-            other = members.join(centres, "cell").select("node", "component", F.col("_c.node").alias("_n"), F.col("_c.component").alias("_p"))
-        else:  # what is left is compared in full
-            other = members.join(members.select("cell", F.col("node").alias("_n"), F.col("component").alias("_p")), "cell")
-        fresh = other.filter("component != _p").select(F.least("node", "_n").alias("lo"), F.greatest("node", "_n").alias("hi")).distinct()
-        pairs = stored(fresh.join(tested, ["lo", "hi"], "left_anti"), "candidates")
-        members = members.select("cell", "node")
-    return components
+    diffs = stored(differences(pairs, sets, threshold), "differences")
+    direct = diffs.filter("linked").select(F.col("centre").alias("lo"), F.col("node").alias("hi"))
+    return connected_components(direct.unionByName(links_round_centres(diffs, threshold)))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -201,7 +231,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     limit = Fraction(str(threshold))
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     keys = stored(set_keys(docs, width), "set_keys")
-    components = linked_sets(docs, keys, width, limit)
+    components = stored(linked_sets(docs, keys, width, limit), "components")
     labelled = keys.join(components, "node", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("_part")
     )
