@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from listwash.llm import conversations, decontaminate, jaccard_join, mixing, quality_rules, token_files, url_rules
+from listwash.llm import conversations, decontaminate, jaccard_join, mixing, ngram_scores, quality_rules, repeats, token_files, url_rules, warc
+from listwash.session import new_location
 
 
 def tokenizer_path(name: str) -> str:
@@ -19,6 +21,22 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(data_dir, f"{table}.parquet"))
 
 
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is by the word pairs of all others."""
+    return ngram_scores.score(read(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages written to WARC archives, and their records as read back."""
+    archives = warc.write_archives(read(spark, data_dir, "pages"), new_location(spark, "warc"))
+
+    def page(field: str) -> Column:
+        return F.nullif(F.regexp_extract(field, f"<{warc.URN}(.*)>", 1), F.lit("")).cast("long")
+
+    records = warc.read_archives(archives)
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document is taken so that the sources' words follow their weights."""
     return mixing.mix(read(spark, data_dir, "documents"))
@@ -44,6 +62,12 @@ def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversations.render(read(spark, data_dir, "conversations"))
 
 
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without the 100-byte strings that occur earlier."""
+    cut = repeats.cut_repeats(read(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def token_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents written as token files, described from the files."""
     return token_files.token_table(read(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
