@@ -86,12 +86,8 @@ def _first_copies(key: np.ndarray, context: np.ndarray, ids: np.ndarray, at: np.
     first = ~again
     yield _rows(key[first], context[first], ids[first], at[first], lo[first], hi[first])
     order = np.flatnonzero(again)
-    order = order[np.lexsort((lo[order], ids[order]))]
-    own, start, stop = ids[order], lo[order], end[order]
     if len(order):
-        new = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (start[1:] > stop[:-1])]))
-        stop = stop[np.append(new[1:], len(order)) - 1]
-        own, start = own[new], start[new]
+        own, start, stop = merged(ids[order], lo[order], end[order])
         yield _rows(T.mix(own.astype(T.U64) + start.astype(T.U64)), None, own, start, start, stop)
 
 
@@ -204,7 +200,20 @@ def repeats(texts: list[bytes], ids: np.ndarray, lo: np.ndarray, length: int) ->
     member = np.repeat(found[:, 0] - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
     later = member != np.repeat(found[:, 3], n)
     member, depth = member[later], np.repeat(found[:, 2], n)[later]
-    return doc[member], start[member], start[member] + depth
+    return merged(doc[member], start[member], start[member] + depth)
+
+
+def merged(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same bytes as spans that don't touch."""
+    if not len(doc):
+        return doc, start, end
+    order = np.lexsort((start, doc))
+    doc, start, end = doc[order], start[order], end[order]
+    base = np.cumsum(np.concatenate([[0], doc[1:] != doc[:-1]])) << 40
+    reach = np.maximum.accumulate(end + base)
+    new = np.flatnonzero(np.concatenate([[True], (start + base)[1:] > reach[:-1]]))
+    last = np.append(new[1:], len(doc)) - 1
+    return doc[new], start[new], (reach - base)[last]
 
 
 def interval_spans(places: DataFrame, length: int) -> DataFrame:
