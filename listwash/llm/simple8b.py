@@ -21,14 +21,16 @@ def encode(values: np.ndarray) -> np.ndarray:
     """Words for ``values``."""
     n = len(values)
     padded = np.concatenate([values.astype(U64), np.zeros(60, U64)])
+    width = np.frexp(padded.astype(np.float64))[1].astype(np.uint8)  # bits of each value, or one more if rounded up
     choice = np.full(n, ESCAPE, np.int64)
+    widest, span = width, 1  # the most bits among the next ``span`` values
     for selector in range(len(SELECTORS) - 1, -1, -1):  # denser ones overrule
         count, bits = SELECTORS[selector]
-        small = padded >> U64(bits) == 0
-        if not small[:n].any():
-            break
-        short = np.concatenate([[0], np.cumsum(~small, dtype=np.int32)])
-        choice[short[count : count + n] == short[:n]] = selector
+        while span < count:
+            step = min(span, count - span)
+            widest = np.maximum(widest[: len(widest) - step], widest[step:])
+            span += step
+        choice[widest[:n] <= bits] = selector
     step = np.array([c for c, _ in SELECTORS] + [0, 1])[choice].tolist()
     starts, i = [], 0
     while i < n:

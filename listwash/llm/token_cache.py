@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Sequence
+from itertools import chain, repeat
 
 import numpy as np
 
@@ -22,16 +23,19 @@ class TokenCache:
         """Place of each key's tokens. ``tokenise`` gets the indexes of keys not seen before."""
         if len(self.place) > self.limit:
             self._forget()
+        places = np.fromiter(map(self.place.get, keys, repeat(-1)), np.int64, len(keys))
+        missing = np.flatnonzero(places < 0).tolist()
         new = []
-        for i, key in enumerate(keys):
-            if key not in self.place:
-                self.place[key] = len(self.place)
+        for i in missing:
+            if keys[i] not in self.place:
+                self.place[keys[i]] = len(self.place)
                 new.append(i)
         found = tokenise(new) if new else []
         size = np.fromiter(map(len, found), np.int64, len(found))
-        self.ids = np.concatenate([self.ids, np.fromiter((i for p in found for i in p), np.int32, int(size.sum()))])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(size.sum()))])
         self.head = np.concatenate([self.head, self.head[-1] + np.cumsum(size)])
-        return np.fromiter(map(self.place.__getitem__, keys), np.int64, len(keys))
+        places[missing] = [self.place[keys[i]] for i in missing]
+        return places
 
     def expand(self, places: np.ndarray) -> np.ndarray:
         """The tokens of the pieces at ``places``, one piece after the other."""

@@ -43,8 +43,10 @@ _encoders: dict[str, "TextEncoder"] = {}
 class TextEncoder:
     """Byte-level BPE of whole texts.
 
-    The vocabulary's split rule starts a new piece at every word with the space before it, so
-    texts are cut there and each distinct piece goes through the tokeniser once.
+    The vocabulary's split rule starts a new piece at a word with the space before it and ends
+    it with the word's letters, unless an apostrophe follows. Texts are cut there, and each
+    distinct piece goes through the tokeniser once. Pieces of letters can't be split further, so
+    they go straight to its merge rules, with bytes written as the characters that stand for them.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -54,7 +56,9 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.split = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+").findall
+        self.split = re.compile(rf" ?[^\W\d_]++(?!')| ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+").findall
+        plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        self.characters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in plain)}
         self.cache = TokenCache()
 
     @classmethod
@@ -72,14 +76,21 @@ class TextEncoder:
             pieces += self.split(text)
             bounds.append(len(pieces))
 
-        def tokenise(new: list[int]) -> list[list[int]]:
-            return [x.ids for x in self.tokenizer.encode_batch_fast([pieces[i] for i in new], add_special_tokens=False)]
-
-        places = self.cache.places(pieces, tokenise)
+        places = self.cache.places(pieces, lambda new: self._tokenise([pieces[i] for i in new]))
         sums = np.concatenate([[0], np.cumsum(np.diff(self.cache.head)[places])])
         return self.cache.expand(places), np.diff(sums[np.array(bounds)])
 
 
+    def _tokenise(self, pieces: list[str]) -> list[list[int]]:
+        merge = self.tokenizer.model.tokenize
+        letters = [p[p[0] == " " :].isalpha() for p in pieces]
+        others = iter(self.tokenizer.encode_batch_fast([p for p, plain in zip(pieces, letters) if not plain], add_special_tokens=False))
+        return [
+            [t.id for t in merge(p.encode().decode("latin-1").translate(self.characters))] if plain else next(others).ids
+            for p, plain in zip(pieces, letters)
+        ]
+
+
 class _Writer:
     def __init__(self, folder: str):
         self.path = posixpath.join(folder, f"{uuid.uuid4().hex}.s8b")
