@@ -69,7 +69,7 @@ def rounded_mean_pct(pct_col: str | Column) -> Column:
 
 def round_half_up_ratio(num: str | Column, den: str | Column) -> Column:
     """num / den rounded half up to a whole number, for non-negative integers; NULL if den is 0."""
-    num = col(num).cast("long")
+    num = col(num).cast("decimal(38,0)")
     den = col(den).cast("long")
     return F.when(den == 0, F.lit(None).cast("long")).otherwise(idiv(num * 2 + den, den * 2))
 

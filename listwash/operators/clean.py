@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from listwash.functions.exprs import AS_OF, EPOCH_DATE, date_lit, norm_text
 from listwash.functions import rules as R
 from listwash.functions.rules import Rule, apply_rules
-from listwash.operators.reports import agg_rows, bounded_broadcast
+from listwash.operators.reports import agg_rows
 
 log = logging.getLogger(__name__)
 
@@ -172,16 +172,15 @@ def standardize_demographics(df: DataFrame, as_of: dt.date = AS_OF) -> DataFrame
 
 
 def normalize_codes(
-    df: DataFrame, col: str, codes: DataFrame, code_col: str, alt_col: str, out: str, max_codes: int = 10_000
+    df: DataFrame, col: str, codes: DataFrame, code_col: str, alt_col: str, out: str
 ) -> DataFrame:
     """Map raw values to official codes: a code as is, or an alternative code's official one.
 
-    The value is trimmed and upper-cased first; values matching neither give NULL. A code
-    list within ``max_codes`` rows (checked) is broadcast to every task.
+    The value is trimmed and upper-cased first; values matching neither give NULL.
     """
     key = F.upper(F.trim(F.col(col)))
-    direct = bounded_broadcast(codes.select(F.col(code_col).alias("_direct")).distinct(), max_codes)
-    alt = bounded_broadcast(codes.groupBy(F.col(alt_col).alias("_alt_key")).agg(F.min(code_col).alias("_via_alt")), max_codes)
+    direct = codes.select(F.col(code_col).alias("_direct")).distinct()
+    alt = codes.groupBy(F.col(alt_col).alias("_alt_key")).agg(F.min(code_col).alias("_via_alt"))
     keyed = df.withColumn("_k", key)
     joined = keyed.join(direct, F.col("_k") == F.col("_direct"), "left").join(alt, F.col("_k") == F.col("_alt_key"), "left")
     return joined.withColumn(out, F.coalesce("_direct", "_via_alt")).drop("_k", "_direct", "_alt_key", "_via_alt")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listwash.functions.exprs import is_missing, norm_text, pct, round_half_up_ratio, rounded_mean_pct
+from listwash.session import stored
 from listwash.operators.reports import agg_rows, union_all
 
 KEY_PARTS = ("first_name_norm", "last_name_norm", "zip_norm")
@@ -57,8 +58,10 @@ def reference_key_counts(ref_keyed: DataFrame) -> DataFrame:
 
 def with_match_count(target_keyed: DataFrame, ref_keyed: DataFrame) -> DataFrame:
     """Target rows with ``_m``, the number of matching reference rows (0 when none)."""
-    counts = reference_key_counts(ref_keyed)
-    joined = target_keyed.join(counts, ["join_key", *KEY_PARTS], "left")
+    counts = stored(reference_key_counts(ref_keyed), "reference_keys").withColumnRenamed("join_key", "_k")
+    # Rows without a key match nothing; a number of their own keeps them from meeting in one task.
+    spread = target_keyed.withColumn("_k", F.coalesce("join_key", F.monotonically_increasing_id()))
+    joined = spread.join(counts, ["_k", *KEY_PARTS], "left").drop("_k")
     return joined.withColumn("_m", F.coalesce(F.col("_m"), F.lit(0)).cast("long"))
 
 
@@ -147,7 +150,8 @@ def match_rate_leaders(targets: Mapping[str, DataFrame], ref_keyed: DataFrame, b
         F.max(F.when(F.col("_worst") == 1, F.col("_pct"))).alias("worst_pct"),
         F.count(F.lit(1)).cast("int").alias("states_counted"),
     )
-    return pooled.join(stats, "target", "left").select(
+    names = ref_keyed.sparkSession.createDataFrame([(name,) for name in targets], "target string")
+    return names.join(pooled, "target", "left").join(stats, "target", "left").select(
         "target", "pooled_pct", "mean_state_pct", "best_state", "best_pct", "worst_state", "worst_pct",
         F.coalesce("states_counted", F.lit(0)).alias("states_counted"),
     )
@@ -184,7 +188,7 @@ def enrichment_yield(population: DataFrame, target_keyed: DataFrame, ref_keyed:
         by,
         "population",
         pct("matched", "total").alias("rate_pct"),
-        round_half_up_ratio(F.col("population") * F.col("matched"), F.col("total")).alias("expected_enriched"),
+        round_half_up_ratio(F.col("population").cast("decimal(19,0)") * F.col("matched"), F.col("total")).alias("expected_enriched"),
     )
 
 

@@ -161,7 +161,8 @@ def cluster_records(nodes: DataFrame, node: str, values: DataFrame) -> DataFrame
         .join(ids.select(F.col(node).alias("_n"), "_id"), "_n")
         .select("_t", "_v", F.col("_id").alias("_n"))
     )
-    centers = pairs.groupBy("_t", "_v").agg(F.min("_n").alias("_c"))
+    # Stored, so that a value that very many records share can be split in the join.
+    centers = _cut_lineage(pairs.groupBy("_t", "_v").agg(F.min("_n").alias("_c"), F.count("*").alias("_k")).filter("_k > 1").drop("_k"))
     edges = (
         pairs.join(centers, ["_t", "_v"])
         .filter(F.col("_n") != F.col("_c"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listwash.functions.exprs import AS_OF, ts_lit
-from listwash.operators.reports import bounded_broadcast
+from listwash.session import stored
 
 # Columns added to the large table, with their types and the defaults of unmatched rows.
 VERIFIED_COLUMNS: dict[str, tuple[T.DataType, object]] = {
@@ -81,16 +81,16 @@ def build_lookup(src: DataFrame, min_confidence: float = 0.5) -> DataFrame:
 
 
 def lookup_update(
-    big: DataFrame, lookup: DataFrame, on: str, cols: Sequence[str], key: str = "lookup_key", max_broadcast_rows: int = 1_000_000
+    big: DataFrame, lookup: DataFrame, on: str, cols: Sequence[str], key: str = "lookup_key"
 ) -> DataFrame:
     """Overwrite ``cols`` where ``big[on]`` equals a lookup key; other rows keep their values.
 
     Matched rows take the lookup's values as they are, NULLs included (a coalesce would
     silently keep old values). The lookup must have one row per key, so the row count of
-    ``big`` never changes.
+    ``big`` never changes. It is stored first, so that a key with very many rows can be split.
     """
     lk = lookup.select(F.col(key).alias("_lk"), *[F.col(c).alias(f"_new_{c}") for c in cols])
-    joined = big.join(bounded_broadcast(lk, max_broadcast_rows), F.col(on) == F.col("_lk"), "left")
+    joined = big.join(stored(lk, "lookup"), F.col(on) == F.col("_lk"), "left")
     matched = F.col("_lk").isNotNull()
     updates = {c: F.when(matched, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in cols}
     return joined.withColumns(updates).drop("_lk", *[f"_new_{c}" for c in cols])

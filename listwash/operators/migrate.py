@@ -10,6 +10,7 @@ readers without deleting any file.
 from __future__ import annotations
 
 import logging
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,8 +59,13 @@ def batch_balance(df: DataFrame, key: str, n: int) -> DataFrame:
 
 
 def completed_batches(spark: SparkSession, target: str, n: int) -> set[int]:
-    """Batches whose copy has been published."""
-    return {i for i in committed(spark, target, BATCH_COL) if 0 <= i < n}
+    """Batches whose copy has been published; an error if it was cut into another number of batches."""
+    published = committed(spark, target, BATCH_COL)
+    if published:
+        markers = spark.read.schema("of int").option("recursiveFileLookup", "true").json(os.path.join(target, "_commits"))
+        if not markers.filter(F.col("of") != n).isEmpty():
+            raise ValueError(f"{target} holds a copy in another number of batches than {n}")
+    return set(published)
 
 
 def migrate_table(

@@ -15,22 +15,24 @@ from pyspark.sql import functions as F
 from listwash.functions.exprs import is_missing
 
 
-def suppression_conflicts(records: DataFrame, clusters: DataFrame, compliant: Column) -> DataFrame:
+def suppression_conflicts(records: DataFrame, clusters: DataFrame, compliant: Column, reachable: Column) -> DataFrame:
     """Clusters whose records disagree on compliance: some contactable, some suppressed.
 
+    A record is contactable if it is ``compliant`` and ``reachable``, suppressed if it isn't compliant.
+
     ``records`` has ``record_id``; ``clusters`` maps record_id to cluster_id and
     cluster_size. Records are reduced to per-record counts before the join, so a record id
     repeated many times is one row by then.
     """
     per_record = records.groupBy("record_id").agg(
-        F.count(F.lit(1)).alias("_rows"), F.count_if(compliant).alias("_ok")
+        F.count(F.lit(1)).alias("_rows"), F.count_if(compliant & reachable).alias("_ok"), F.count_if(~F.coalesce(compliant, F.lit(False))).alias("_stop")
     )
     joined = per_record.join(clusters, "record_id")
     out = joined.groupBy("cluster_id", "cluster_size").agg(
         F.sum("_rows").cast("long").alias("rows"),
         F.sum("_ok").cast("long").alias("contactable_rows"),
+        F.sum("_stop").cast("long").alias("suppressed_rows"),
     )
-    out = out.withColumn("suppressed_rows", F.col("rows") - F.col("contactable_rows"))
     return out.filter((F.col("contactable_rows") > 0) & (F.col("suppressed_rows") > 0))
 
 

@@ -60,15 +60,3 @@ def attach_total(df: DataFrame, total: DataFrame) -> DataFrame:
     constant, so no join is planned.
     """
     return df.withColumns({c: total.select(c).scalar() for c in total.columns})
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame is returned
-    unmarked, and the planner (with adaptive execution) chooses a shuffle join from runtime
-    sizes instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listwash.session import new_location
+from listwash.session import new_location, stable_location
 from listwash.sources import feed
-from listwash.sources.tables import read_table
+from listwash.sources.tables import read_table, table_path
 from listwash.streaming import feed_stream as S
 
 
@@ -26,14 +27,24 @@ def feed_rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.rejection_summary(read_table(spark, data_dir, "vendor_feed"))
 
 
+def _feed_stream(spark: SparkSession, data_dir: str, job: str) -> tuple[str, DataFrame]:
+    """The folder where a stream job over this feed keeps results and progress, and the stream.
+
+    The folder is named by the feed's path, so the job goes on where an earlier call stopped.
+    """
+    path = table_path(data_dir, "vendor_feed")
+    base = stable_location(spark, job, hashlib.sha256(path.encode()).hexdigest()[:16])
+    # As a pattern, the path stands for one file as well as for a folder of files.
+    return base, S.read_feed_stream(spark, f"{path[:-1]}[{path[-1]}]")
+
+
 def consumer_feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor feed ingested as a stream into the typed consumer table.
 
     The stream runs until it has consumed everything available; its checkpoint lets a
     stopped run resume exactly where it stopped.
     """
-    base = new_location(spark, "vendor_feed_stream")
-    stream = S.read_feed_stream(spark, data_dir, glob="vendor_feed.parquet")
+    base, stream = _feed_stream(spark, data_dir, "vendor_feed_stream")
     q = S.start_ingest(stream, os.path.join(base, "consumers"), os.path.join(base, "quarantine"), os.path.join(base, "_checkpoint"))
     q.awaitTermination()
     return S.read_ingested(spark, os.path.join(base, "consumers"))
@@ -41,8 +52,7 @@ def consumer_feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame
 
 def ingest_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extraction day and vendor: quality counts of arriving feed lines and a flag."""
-    base = new_location(spark, "vendor_feed_monitor")
-    stream = S.read_feed_stream(spark, data_dir, glob="vendor_feed.parquet")
+    base, stream = _feed_stream(spark, data_dir, "vendor_feed_monitor")
     q = S.start_monitor(stream, os.path.join(base, "quality"), os.path.join(base, "_checkpoint"), 10.0)
     q.awaitTermination()
     return S.read_monitor(spark, os.path.join(base, "quality"))

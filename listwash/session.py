@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at scale: adaptive execution re-plans joins from runtime sizes,
 # splits skewed join partitions and coalesces small shuffle partitions; UTC keeps every
@@ -85,3 +85,14 @@ def new_location(spark: SparkSession, *parts: str) -> str:
 def stable_location(spark: SparkSession, *parts: str) -> str:
     """A named folder under the shared folder that later runs find again (resumable jobs)."""
     return os.path.join(shared_dir(spark), "listwash", *parts)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet under the shared folder and read back.
+
+    It is computed once and safe from lost executors, and Spark sees its true size: joins with
+    it are broadcast only if it is small, and else split at keys with very many rows.
+    """
+    path = new_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -54,7 +54,7 @@ def test_append_twice_doubles(spark, sf001):
     assert spark.read.parquet(target).count() == 2 * src.count()
 
 
-def test_lookup_above_bound_is_not_broadcast(spark, sf001):
+def test_large_lookup_is_not_broadcast(spark, sf001):
     from listwash.operators import lookup as V
     from listwash.sources.tables import read_table
 
@@ -63,7 +63,7 @@ def test_lookup_above_bound_is_not_broadcast(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
-        out = V.lookup_update(big, lookup, "lookup_column", list(V.VERIFIED_COLUMNS), max_broadcast_rows=10)
+        out = V.lookup_update(big, lookup, "lookup_column", list(V.VERIFIED_COLUMNS))
         plan = out._jdf.queryExecution().executedPlan().toString()
         assert "Broadcast" not in plan
         assert out.count() == big.count()

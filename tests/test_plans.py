@@ -34,4 +34,4 @@ def test_compliance_filter_is_pushed_into_the_scan(spark, sf001):
 def test_cleaning_is_a_single_narrow_stage(spark, sf001):
     for job in [cleaning.clear_null_tokens, cleaning.clear_bad_coordinates, cleaning.clear_invalid_formats]:
         plan = _plan(job(spark, sf001))
-        assert "Exchange" not in plan and "WholeStageCodegen" in plan or "*(1)" in plan
+        assert "Exchange" not in plan and ("WholeStageCodegen" in plan or "*(1)" in plan)
