@@ -27,9 +27,8 @@ from pyspark.sql import functions as F
 
 from listwash.llm import simple8b
 from listwash.llm.files import create
-from listwash.llm.store import stored
 from listwash.llm.token_cache import TokenCache
-from listwash.session import new_location
+from listwash.session import new_location, stored
 
 BLOCK_IDS = 1 << 16
 MAGIC = b"S8BTOKEN"
