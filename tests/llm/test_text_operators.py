@@ -119,6 +119,15 @@ def test_mix_meets_its_targets(docs, texts):
         assert target <= 2 * size * (1 + 1e-9) and abs(taken - target) <= 2, source
 
 
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
 def test_passages_with_few_edits_are_found(spark, docs, texts):
     item = texts[4][:200]
     changed = item[:50] + "zz" + item[52:120] + item[123:]
@@ -130,7 +139,7 @@ def test_passages_with_few_edits_are_found(spark, docs, texts):
     hits = {r.doc_id: r for r in found}
     with_item = {i for i, t in texts.items() if t and item.lower() in re.sub(r"\s", " ", t.lower())}
     assert with_item | {900, 901} <= set(hits) and not {902, 903, 904} & set(hits) and {r.item_id for r in found} == {1}
-    assert hits[900].edits == 5 and hits[901].edits == 0
+    assert hits[900].edits == edits(item.encode(), changed.encode()) and hits[901].edits == 0
 
 
 def test_empty_tables(spark, no_docs):
