@@ -2,7 +2,9 @@
 
 import re
 
+from listwash.operators.enrich import KEY_PARTS, reference_key_counts, with_join_key
 from listwash.plans import audience, cleaning, enrichment, profiling
+from listwash.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -21,8 +23,11 @@ def test_profiling_reads_only_the_checked_columns(spark, sf001):
 
 
 def test_match_rate_reads_only_key_columns(spark, sf001):
-    for cols in _read_columns(_plan(enrichment.match_rate(spark, sf001))):
-        assert cols <= {"first_name", "last_name", "zip5"}
+    parts = {"first_name", "last_name", "zip5"}
+    counts = {"join_key", "_m", *KEY_PARTS}  # of the stored reference keys
+    assert all(cols == parts or cols <= counts for cols in _read_columns(_plan(enrichment.match_rate(spark, sf001))))
+    reference = with_join_key(read_table(spark, sf001, "enrichment_profiles"), "first_name", "last_name", "zip5")
+    assert _read_columns(_plan(reference_key_counts(reference))) == [parts]
 
 
 def test_compliance_filter_is_pushed_into_the_scan(spark, sf001):
