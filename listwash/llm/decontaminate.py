@@ -26,6 +26,8 @@ from listwash.llm import textbytes as T
 #: Bytes of items that are held against the documents in one pass.
 BLOCK_BYTES = 4 << 20
 FILTER_BITS = 22
+#: Most counters that are held at once.
+COUNTERS = 1 << 23
 FOLD = np.arange(256, dtype=np.uint8)
 FOLD[65:91] += 32
 FOLD[9:14] = 32
@@ -93,7 +95,15 @@ class Items:
         half = self.band // 2
         for shift in (0, half):
             band = (diagonal + shift + (1 << 40)) // self.band
-            key, count = np.unique(band * len(self.ids) + item, return_counts=True)
+            low_band = band.min(initial=1 << 62)
+            key = (band - low_band) * len(self.ids) + item
+            if key.max(initial=0) < COUNTERS:  # counting in place is far faster than sorting
+                count = np.bincount(key)
+                key = np.flatnonzero(count >= self.need.min())
+                count = count[key]
+            else:
+                key, count = np.unique(key, return_counts=True)
+            key += low_band * len(self.ids)
             which = key % len(self.ids)
             for k in np.flatnonzero(count >= self.need[which]):
                 first = int(key[k] // len(self.ids)) * self.band - (1 << 40) - shift
