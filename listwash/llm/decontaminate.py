@@ -96,13 +96,21 @@ class Items:
         for shift in (0, half):
             band = (diagonal + shift + (1 << 40)) // self.band
             low_band = band.min(initial=1 << 62)
-            key = (band - low_band) * len(self.ids) + item
+            key = pair_key = (band - low_band) * len(self.ids) + item
             if key.max(initial=0) < COUNTERS:  # counting in place is far faster than sorting
                 count = np.bincount(key)
                 key = np.flatnonzero(count >= self.need.min())
                 count = count[key]
             else:
                 key, count = np.unique(key, return_counts=True)
+            enough = count >= self.need[key % len(self.ids)]
+            key = key[enough]
+            # Places of the item that occur several times in the band count once.
+            own = np.searchsorted(key, pair_key)
+            own[own == len(key)] = 0
+            among = np.flatnonzero(key[own] == pair_key) if len(key) else own[:0]
+            places = np.unique(own[among] << 32 | self.place[entry[among]])
+            count = np.bincount(places >> 32, minlength=len(key))
             key += low_band * len(self.ids)
             which = key % len(self.ids)
             for k in np.flatnonzero(count >= self.need[which]):
