@@ -7,7 +7,7 @@ single row before any shuffle, and pair counts come from multiplying the counts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -205,3 +205,21 @@ def cross_table_deduplicate(
     out = grouped.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
     out = out.withColumn("email", F.when(F.col("_unkeyed"), F.lit(None).cast("string")).otherwise(F.col("email")))
     return out.select("email", "origin", *columns)
+
+
+def shared_by_group(df: DataFrame, by: str, values: Mapping[str, Column]) -> DataFrame:
+    """Per pair of ``by`` groups (a before b): distinct values of each kind that both hold.
+
+    Each value is reduced to the set of groups that hold it, and equal sets are counted before
+    they are spread to pairs. So the rows made grow with the number of different sets of groups,
+    not with the number of values.
+    """
+    kinds = F.array(*(F.struct(F.lit(k).alias("kind"), v.alias("value")) for k, v in values.items()))
+    held = df.filter(F.col(by).isNotNull()).select(F.col(by).alias("_by"), F.inline(kinds)).filter("value is not null")
+    sets = held.groupBy("kind", "value").agg(F.array_sort(F.collect_set("_by")).alias("groups")).filter("size(groups) > 1")
+    counted = sets.groupBy("kind", "groups").count()
+    pairs = counted.select("*", F.posexplode("groups").alias("i", "a")).select(
+        "kind", "count", "a", F.explode(F.expr("slice(groups, i + 2, size(groups))")).alias("b")
+    )
+    sums = [F.sum(F.when(F.col("kind") == k, F.col("count")).otherwise(0)).alias(k) for k in values]
+    return pairs.groupBy("a", "b").agg(*sums)

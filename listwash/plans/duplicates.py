@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from listwash.functions.exprs import all_digits, norm_text
 from listwash.operators import duplicates as dup
+from listwash.operators.audience import email_key, phone_key
 from listwash.operators.identity import cluster_records, link_values
 from listwash.operators.reports import union_all
 from listwash.plans.sqltext import norm_sql, pct_sql
@@ -208,3 +209,21 @@ WITH r AS (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY last_ver
 SELECT {', '.join(_CONSUMER_COLUMNS)} FROM r WHERE rn = 1
 UNION ALL
 SELECT * FROM consumer_records WHERE record_id IS NULL OR record_id = ''"""
+
+
+def consumer_vendor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct emails and phones that two consumer vendors both hold, per pair of vendors."""
+    values = {"shared_emails": email_key(), "shared_phones": phone_key()}
+    return dup.shared_by_group(read_table(spark, data_dir, "consumer_records"), "source", values).withColumnsRenamed({"a": "vendor_a", "b": "vendor_b"})
+
+
+VENDOR_OVERLAP_SQL = """
+WITH v AS (
+  SELECT DISTINCT source, 'email' AS kind, lower(trim(email_address, ' ')) AS value FROM consumer_records
+  WHERE regexp_full_match(lower(trim(email_address, ' ')), '[^@]+@[^@]+', 's')
+  UNION ALL SELECT DISTINCT source, 'phone', regexp_replace(phone_number, '[^0-9]', '', 'g') FROM consumer_records
+  WHERE length(regexp_replace(phone_number, '[^0-9]', '', 'g')) = 10
+    AND regexp_replace(phone_number, '[^0-9]', '', 'g') NOT IN ('0000000000', '2147483647'))
+SELECT a.source AS vendor_a, b.source AS vendor_b, count(*) FILTER (a.kind = 'email') AS shared_emails,
+       count(*) FILTER (a.kind = 'phone') AS shared_phones
+FROM v a JOIN v b ON a.kind = b.kind AND a.value = b.value AND a.source < b.source GROUP BY ALL"""

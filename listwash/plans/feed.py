@@ -7,7 +7,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listwash.session import new_location, stable_location
+from listwash.operators.clean import ValidationError
+from listwash.operators.merge import merge_feed
+from listwash.session import new_location, stable_location, stored
 from listwash.sources import feed
 from listwash.sources.tables import read_table, table_path
 from listwash.streaming import feed_stream as S
@@ -58,6 +60,34 @@ def ingest_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.read_monitor(spark, os.path.join(base, "quality"))
 
 
+def feed_merge_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consumer table with the feed merged into it by email, written as a new version.
+
+    Fails if the new version lacks a consumer row or has one too many.
+    """
+    consumers = read_table(spark, data_dir, "consumer_records")
+    merged = stored(merge_feed(consumers, read_table(spark, data_dir, "vendor_feed")), "consumer_records_merged")
+    before, after = consumers.count(), merged.filter("change != 'added'").count()
+    if before != after:
+        raise ValidationError(f"merging the feed turned {before} consumer rows into {after}")
+    return merged
+
+
+MERGED_FEED_SQL = """
+WITH l AS (
+  SELECT *, lower(trim(email, ' ')) AS e FROM vendor_feed
+  WHERE regexp_full_match(lower(trim(email, ' ')), '[^@]+@[^@]+', 's') AND lower(trim(record_id, ' ')) NOT IN ('', 'record_id')),
+f AS (SELECT DISTINCT ON (e) * FROM l ORDER BY e, received_at DESC, file_name DESC, line_no DESC),
+c AS (SELECT *, lower(trim(email_address, ' ')) AS ce FROM consumer_records),
+m AS (SELECT c.*, f.consent, CASE WHEN regexp_full_match(f.phone, '[0-9]{10}') AND f.phone NOT IN ('0000000000', '2147483647')
+                                  THEN f.phone ELSE c.phone_number END AS new_phone FROM c LEFT JOIN f ON ce = e)
+SELECT record_id, source, first_name, last_name, email_address, new_phone AS phone_number, zip5, state, consent,
+       CASE WHEN new_phone IS DISTINCT FROM phone_number THEN 'updated' ELSE 'kept' END AS change FROM m
+UNION ALL
+SELECT record_id, vendor, first_name, last_name, email, phone, zip, state, consent, 'added'
+FROM f WHERE e NOT IN (SELECT ce FROM c WHERE ce IS NOT NULL)"""
+
+
 _TYPED_FEED_SQL = """
 WITH d AS (SELECT DISTINCT ON (file_name, line_no) * FROM vendor_feed),
 t AS (SELECT *, trim(record_id, ' ') AS rid, trim(dob, ' ') AS dob_t, trim(hhincome, ' ') AS inc_t,
