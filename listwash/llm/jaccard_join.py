@@ -18,7 +18,9 @@ which at least one isn't similar to the centre. They are found on the difference
 centre, which are far smaller than the sets: the symmetric difference of two sets is that of
 their differences. Sets that differ much from the centre can only be similar if their
 differences overlap, and then the first few elements of these, in a common order, meet
-(prefix filter). Elements that the centre lacks come first, as few others share them. So
+(prefix filter). Elements that the centre lacks come first, as few others share them. Small
+parity sketches of the differences, one bit a cell, drop most of the pairs that meet by
+chance before they are formed: their Hamming distance is at most the symmetric difference. So
 every similar pair is found or already connected, and a large group of near copies is not
 expanded into all its pairs.
 """
@@ -27,6 +29,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +44,8 @@ from listwash.session import stored
 BAND_RATIO = 1.5
 #: Share of the cells that may be left out as too empty.
 SPARE = 0.3
+#: 64-bit words of the bit sketch of a difference.
+SKETCH_WORDS = 4
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:
@@ -146,8 +151,16 @@ def set_values(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, "node long, values array<int>")
 
 
+def bit_sketch(values: str) -> list[Column]:
+    """Words ``bits0``, ``bits1``, ...: each value flips the bit that it picks."""
+    return [
+        F.expr(f"aggregate({values}, 0L, (bits, v) -> bits ^ if(shiftright(v, 6) & {SKETCH_WORDS - 1} = {w}, shiftleft(1L, v & 63), 0L))").alias(f"bits{w}")
+        for w in range(SKETCH_WORDS)
+    ]
+
+
 def differences(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each (centre, node): the elements that only one of them has, and whether they are similar."""
+    """For each (centre, node): the elements that only one has, their bit sketch, and whether the two are similar."""
     c = sets.select(F.col("node").alias("centre"), F.col("values").alias("_c"))
     x = sets.withColumnRenamed("values", "_x")
     return (
@@ -156,8 +169,7 @@ def differences(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataF
             "centre", "node", F.size("_x").alias("n"), F.size("_c").alias("_n"),
             F.concat(F.array_sort(F.array_except("_x", "_c")), F.array_sort(F.array_except("_c", "_x"))).alias("diff"),
         )
-        .withColumn("linked", within(F.size("diff"), F.col("n") + F.col("_n"), threshold))
-        .drop("_n")
+        .select("centre", "node", "n", "diff", within(F.size("diff"), F.col("n") + F.col("_n"), threshold).alias("linked"), *bit_sketch("diff"))
     )
 
 
@@ -170,20 +182,23 @@ def within(differ: Column, sizes: Column, threshold: Fraction) -> Column:
 def links_round_centres(diffs: DataFrame, threshold: Fraction) -> DataFrame:
     """Similar pairs (lo, hi) of nodes with a common centre that at least one of them isn't similar to."""
     up, down = threshold.numerator, threshold.denominator
+    words = [f"bits{w}" for w in range(SKETCH_WORDS)]
     size = F.size("diff")
     most = F.floor(F.col("n") * (down - up) / up)  # elements in which any similar set may differ
     # For the node with the smaller difference; a linked one is only sought by nodes far from the centre.
     half = F.floor(most / 2) + 1
     short = F.when(F.col("linked"), F.least(half, size - F.floor(size * up / (down + up)))).otherwise(half)
-    base = diffs.select("centre", "node", "linked", "n", size.alias("size"), "diff", short.alias("short"), (most + 1).alias("long"))
+    base = diffs.select("centre", "node", "linked", "n", size.alias("size"), "diff", short.alias("short"), (most + 1).alias("long"), *words)
 
     def prefix(length: str, mark: str) -> DataFrame:
         first = F.posexplode(F.slice("diff", F.lit(1), F.col(length).cast("int"))).alias("place" + mark, "element" + mark)
-        return base.select(F.col("centre").alias("centre" + mark), first, *(F.col(c).alias(c + mark) for c in ("node", "linked", "n", "size")))
+        return base.select(F.col("centre").alias("centre" + mark), first, *(F.col(c).alias(c + mark) for c in ("node", "linked", "n", "size", *words)))
 
     # From where they meet on, both must have enough elements left for the overlap that similar sets need.
     left = F.least(F.col("size_s") - F.col("place_s"), F.col("size_l") - F.col("place_l"))
     enough = within(F.col("size_s") + F.col("size_l") - 2 * left, F.col("n_s") + F.col("n_l"), threshold)
+    flipped = reduce(Column.__add__, (F.bit_count(F.col(f"{w}_s").bitwiseXOR(F.col(f"{w}_l"))) for w in words))
+    enough &= within(flipped, F.col("n_s") + F.col("n_l"), threshold)
     met = (
         prefix("short", "_s")
         .join(
