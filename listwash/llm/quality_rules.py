@@ -2,11 +2,13 @@
 
 A tokeniser cuts ordinary prose of a language into pieces of a steady length. Markup, noise,
 wrong encodings and lists of odd strings break into many short pieces, need single bytes for
-characters outside the vocabulary, or repeat few pieces. Three figures per document measure
-that: characters per token, share of byte tokens, and entropy of the tokens relative to the
-largest that a text of its length can have. The bands that are accepted come from the
-corpus itself, per language: the median of all its documents, give or take a multiple of the
-distance between their quartiles, and more for short texts, whose figures scatter.
+characters outside the vocabulary, or repeat few pieces. Four figures per document measure
+that: characters per token, tokens per word, share of byte tokens, and entropy of the tokens
+relative to the largest that a text of its length can have. As long texts repeat more, that
+entropy is compared with what texts of the same length have. The bands that are accepted come
+from the corpus itself, per language: the median of all its documents, give or take a multiple
+of the distance between their quartiles, and more for short texts, whose figures scatter.
+A text is never too varied, so the entropy has no upper bound.
 
 Any NULL text counts as empty and fails; documents without a language form a group.
 """
@@ -29,7 +31,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SHORT_TEXT = 100
 FERTILITY = ("chars_per_token", "byte_share", "token_entropy")
 #: Least half-width of each band, so that a small or uniform language group rejects nothing ordinary.
-LEAST_WIDTH = {"chars_per_token": 0.1, "byte_share": 0.05, "token_entropy": 0.25}
+LEAST_WIDTH = {"chars_per_token": 0.1, "byte_share": 0.05, "tokens_per_word": 0.6, "entropy_for_length": 0.04}
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 REPEAT_WINDOW = 5
 
@@ -122,14 +124,29 @@ def measure(docs: DataFrame, model_file: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string")).mapInArrow(run, schema)
 
 
-def bands(measured: DataFrame, spread: float) -> DataFrame:
+def entropy_slope(measured: DataFrame) -> float:
+    """How much ``token_entropy`` changes when a text has twice the tokens.
+
+    The line through the medians of the shorter and the longer third of all documents, which
+    junk hardly moves.
+    """
+    worded = measured.filter("n_words > 0").select(F.log2("n_tokens").alias("x"), F.col("token_entropy").alias("y"))
+    thirds = worded.select(F.percentile_approx("x", [1 / 3, 2 / 3], 1000)).first()[0]
+    if not thirds:
+        return 0.0
+    parts = (F.col("x") <= thirds[0], F.col("x") >= thirds[1])
+    x0, y0, x1, y1 = worded.select(*(F.percentile_approx(F.when(part, F.col(c)), 0.5, 1000) for part in parts for c in "xy")).first()
+    return (y1 - y0) / (x1 - x0) if x1 > x0 else 0.0
+
+
+def bands(judged: DataFrame, spread: float) -> DataFrame:
     """Median and half-width of each figure's band per language, from all documents with a word."""
-    quartiles = [F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(c) for c in FERTILITY]
-    found = measured.filter("n_words > 0").groupBy(F.col("lang").alias("_lang")).agg(*quartiles)
+    quartiles = [F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(c) for c in LEAST_WIDTH]
+    found = judged.filter("n_words > 0").groupBy(F.col("lang").alias("_lang")).agg(*quartiles)
     return found.select(
         "_lang",
-        *(F.col(c)[1].alias(f"_median_{c}") for c in FERTILITY),
-        *(F.greatest(spread * (F.col(c)[2] - F.col(c)[0]), F.lit(LEAST_WIDTH[c])).alias(f"_width_{c}") for c in FERTILITY),
+        *(F.col(c)[1].alias(f"_median_{c}") for c in LEAST_WIDTH),
+        *(F.greatest(spread * (F.col(c)[2] - F.col(c)[0]), F.lit(least)).alias(f"_width_{c}") for c, least in LEAST_WIDTH.items()),
     )
 
 
@@ -141,13 +158,18 @@ def judge(docs: DataFrame, model_file: str, spread: float = 3.0) -> DataFrame:
     The measured rows are stored under the shared folder, as bands and verdicts both use them.
     """
     measured = stored(measure(docs, model_file), "quality")
+    judged = measured.withColumns({
+        "tokens_per_word": F.col("n_tokens") / F.greatest("n_words", F.lit(1)),
+        "entropy_for_length": F.col("token_entropy") - entropy_slope(measured) * F.log2(F.greatest("n_tokens", F.lit(1))),
+    })
     within = F.lit(True)
     scatter = 1 + SHORT_TEXT / F.greatest("n_tokens", F.lit(1))
-    for c in FERTILITY:
-        within &= F.abs(F.col(c) - F.col(f"_median_{c}")) <= F.col(f"_width_{c}") * scatter
+    for c in LEAST_WIDTH:
+        off = F.col(f"_median_{c}") - F.col(c)
+        within &= (off if c == "entropy_for_length" else F.abs(off)) <= F.col(f"_width_{c}") * scatter
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (
-        measured.join(bands(measured, spread), F.col("lang").eqNullSafe(F.col("_lang")), "left")
+        judged.join(bands(judged, spread), F.col("lang").eqNullSafe(F.col("_lang")), "left")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(within, F.lit(False)))
         .select("doc_id", *COUNTS, "base_failed", "kept", "lang", "n_tokens", *FERTILITY)

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from listwash.llm import decontaminate, jaccard_join, mixing, ngram_scores, quality_rules, repeats, simple8b, token_files
-from listwash.llm.jobs import tokenizer_path
+from listwash.llm.jobs import read, tokenizer_path
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -86,6 +86,14 @@ def test_quality_counts_and_verdicts(docs, texts):
         assert not (r.base_failed and r.kept)
 
 
+def test_words_with_runs_of_symbols_are_not_kept(spark, sf001):
+    found = [r for r in quality_rules.judge(read(spark, sf001, "documents"), tokenizer_path("piece_bpe_32k.model")).collect() if not r.base_failed]
+    noisy = [r.kept for r in found if r.n_symbols > 0.2 * r.word_chars]
+    clean = [r.kept for r in found if r.n_symbols <= 0.05 * r.word_chars]
+    assert noisy and not any(noisy)
+    assert sum(clean) >= 0.99 * len(clean)
+
+
 def test_token_files_round_trip(docs, texts):
     tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
