@@ -3,8 +3,9 @@
 By the q-gram lemma, a region within ``k`` edits of an item of ``m`` bytes shares at least
 ``m - q + 1 - k * q`` of the item's q-grams with it, and the matching places lie on diagonals
 (place in the text minus place in the item) at most ``k`` apart. Shared q-grams are counted
-in overlapping bands of diagonals; only bands that reach the bound are aligned, and within the
-band alone. Case of A-Z and the kind of white space don't count.
+per document and item in overlapping bands of diagonals, as wide as the item's own budget asks
+for; only bands that reach the bound are aligned, and within the band alone. Case of A-Z and
+the kind of white space don't count.
 
 Items go to the tasks in blocks of bounded size, each of which is held against all documents,
 so a benchmark of any size can be used. Items shorter than ``q`` are never reported; NULL
@@ -26,8 +27,8 @@ from listwash.llm import textbytes as T
 #: Bytes of items that are held against the documents in one pass.
 BLOCK_BYTES = 4 << 20
 FILTER_BITS = 22
-#: Most counters that are held at once.
-COUNTERS = 1 << 23
+#: At most two to this power counters are held at once.
+COUNTER_BITS = 23
 FOLD = np.arange(256, dtype=np.uint8)
 FOLD[65:91] += 32
 FOLD[9:14] = 32
@@ -72,7 +73,7 @@ class Items:
         #: The budget leaves at least one shared q-gram to look for.
         self.edits = np.minimum((edit_share * sizes).astype(np.int64), (sizes - q) // q)
         self.need = sizes - q + 1 - self.edits * q
-        self.band = 2 * int(self.edits.max(initial=0)) + 2
+        self.band = 2 * self.edits + 2
         grams = [np.zeros(0, T.U64), *(T.Hasher(t).windows(q) for t in self.texts)]
         values = np.concatenate(grams)
         order = np.argsort(values, kind="stable")
@@ -92,31 +93,22 @@ class Items:
         n = high - low
         entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
         item, diagonal = self.item[entry], np.repeat(at, n) - self.place[entry]
-        half = self.band // 2
-        for shift in (0, half):
-            band = (diagonal + shift + (1 << 40)) // self.band
-            low_band = band.min(initial=1 << 62)
-            key = pair_key = (band - low_band) * len(self.ids) + item
-            if key.max(initial=0) < COUNTERS:  # counting in place is far faster than sorting
-                count = np.bincount(key)
-                key = np.flatnonzero(count >= self.need.min())
-                count = count[key]
-            else:
-                key, count = np.unique(key, return_counts=True)
-            enough = count >= self.need[key % len(self.ids)]
-            key = key[enough]
+        document = np.searchsorted(offsets, at, "right") - 1
+        document, width, need = np.repeat(document, n), self.band[item], self.need[item]
+        pair = document.astype(T.U64) * T.U64(0x9E3779B97F4A7C15) + item.astype(T.U64) * T.U64(0xC2B2AE3D27D4EB4F)
+        bits = min(max(4 * len(entry), 2).bit_length(), COUNTER_BITS)
+        for shift in (np.zeros_like(width), width // 2):
+            band = (diagonal + shift) // width
+            key = T.mix(pair + band.astype(T.U64))
+            # Keys that share a counter only add candidates; counting in place is far faster than sorting.
+            counter = (key >> T.U64(64 - bits)).astype(np.int64)
+            enough = np.flatnonzero(np.bincount(counter, minlength=1)[counter] >= need)
+            _, one, own = np.unique(key[enough], return_index=True, return_inverse=True)
             # Places of the item that occur several times in the band count once.
-            own = np.searchsorted(key, pair_key)
-            own[own == len(key)] = 0
-            among = np.flatnonzero(key[own] == pair_key) if len(key) else own[:0]
-            places = np.unique(own[among] << 32 | self.place[entry[among]])
-            count = np.bincount(places >> 32, minlength=len(key))
-            key += low_band * len(self.ids)
-            which = key % len(self.ids)
-            for k in np.flatnonzero(count >= self.need[which]):
-                first = int(key[k] // len(self.ids)) * self.band - (1 << 40) - shift
-                middle = min(max(first + half + len(self.texts[which[k]]) // 2, 0), len(text) - 1)
-                yield int(np.searchsorted(offsets, middle, "right")) - 1, int(which[k]), first
+            places = np.unique(own << 32 | self.place[entry[enough]])
+            one = enough[one]
+            for e in one[np.bincount(places >> 32, minlength=len(one)) >= need[one]]:
+                yield int(document[e]), int(item[e]), int(band[e] * width[e] - shift[e])
 
     def find(self, data: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], tuple[int, int, int]]:
         """(edits, start, end) of the best region for each (document, item) within the budget."""
@@ -126,7 +118,7 @@ class Items:
             own = text[offsets[doc] : offsets[doc + 1]]
             k = int(self.edits[item])
             low = first - int(offsets[doc])
-            result = align(self.texts[item], own, low - k, low + self.band + k)
+            result = align(self.texts[item], own, low - k, low + int(self.band[item]) + k)
             if result[0] <= k and result < found.get((doc, item), (k + 1, 0, 0)):
                 found[doc, item] = result
         return found

@@ -2,10 +2,12 @@
 
 import hashlib
 import math
+import random
 import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -106,8 +108,6 @@ def test_token_files_round_trip(docs, texts):
 
 
 def test_simple8b_keeps_every_value():
-    import numpy as np
-
     rng = np.random.default_rng(1)
     cases = [rng.integers(0, top, n).astype(np.uint64) for top in (1, 2, 900, 50_000, 2**62) for n in (0, 1, 61, 5000)]
     for values in [*cases, np.array([2**64 - 1, 3, 2**60 - 1, 2**60, 2**64 - 1, 2**64 - 1, 0], np.uint64)]:
@@ -150,6 +150,18 @@ def test_passages_with_few_edits_are_found(spark, docs, texts):
     assert hits[900].edits == edits(item.encode(), changed.encode()) and hits[901].edits == 0
 
 
+def test_short_items_are_found_beside_a_long_one():
+    # Made-up letters: 300 short documents around an item of 200 bytes each, and one item of 100,000 bytes.
+    rng = random.Random(2)
+    letters = lambda n: "".join(rng.choices("abcdefghij klmnop", k=n))
+    items = [(i, letters(200)) for i in range(300)]
+    parts = [(letters(rng.randint(0, 900)) + item + letters(rng.randint(0, 900))).encode() for _, item in items]
+    offsets = np.cumsum([0, *map(len, parts)])
+    index = decontaminate.Items([*items, (300, letters(100_000))], 8, 0.1)
+    found = index.find(np.frombuffer(b"".join(parts), np.uint8), offsets)
+    assert {k: v[0] for k, v in found.items()} == {(i, i): 0 for i in range(300)}
+
+
 def test_empty_tables(spark, no_docs):
     piece, byte = tokenizer_path("piece_bpe_32k.model"), tokenizer_path("byte_bpe_50k.json")
     items = spark.createDataFrame([], "item_id long, text string")
