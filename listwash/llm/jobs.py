@@ -74,7 +74,7 @@ def token_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which pages to keep by their URLs: a list of hosts and paths, then names that spam uses."""
+    """Which pages to keep by their URLs: a list of hosts and paths, then the words in their names."""
     hosts = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
-    rules = [url_rules.host_rule(*r) for r in hosts] + [url_rules.word_rule(w) for w in url_rules.SPAM_WORDS]
+    rules = [url_rules.host_rule(*r) for r in hosts] + url_rules.unwanted_hosts()
     return url_rules.judge_urls(read(spark, data_dir, "pages"), rules)

@@ -40,13 +40,41 @@ def host_rule(verdict: str, rule: str) -> UrlRule:
     return UrlRule(rule, verdict, rf"^([^/]*\.)?{re.escape(host)}{re.escape(path)}", tuple(t.lower() for t in tokens if t), 1000 + len(rule))
 
 
-def word_rule(word: str) -> UrlRule:
-    """Block hosts with this word, or these words joined by hyphens, in their name."""
-    return UrlRule(word, "block", rf"^([^/]*[.-])?{re.escape(word)}[.-]", tuple(word.split("-")), len(word))
-
-
-#: Names that web spam gives itself.
-SPAM_WORDS = ("spam-farm", "cheap-pills", "casino", "adult-cams", "payday-loans", "replica-watches")
+def word_rule(word: str, verdict: str = "block") -> UrlRule:
+    """Judge hosts with this word, or these words joined by hyphens, in their name; longer ones overrule shorter ones."""
+    return UrlRule(word, verdict, rf"^([^/]*[.-])?{re.escape(word)}([.:/-]|$)", tuple(word.split("-")), len(word))
+
+
+#: Whole words in the names of hosts that hold no text worth keeping.
+BLOCKED_WORDS = {
+    "adult": "adult adults porn porno xxx sex sexy nude nudes erotic erotica escorts hentai milf camgirls sexcams hookup hookups adult-cams",
+    "gambling": "casino casinos bet bets betting gambling gamble poker slots jackpot jackpots roulette blackjack baccarat bingo sportsbook bookmaker bookmakers",
+    "pharmacy": "pharmacy pharmacies pills meds viagra cialis levitra kamagra tramadol xanax cheap-pills",
+    "loans": "loan loans payday payday-loans cash-advance bad-credit",
+    "advertising": "ads adserver adservers adservice advert adverts advertising adtrack adclick popunder popup popups banners affiliates doubleclick",
+    "spam": "spam spam-farm link-farm replica replicas replica-watches",
+}
+#: Names that hold such a word and are kept.
+ALLOWED_WORDS = (
+    "adult-education adult-learning adult-literacy adult-school adult-care adult-services young-adult sex-education "
+    "student-loan student-loans library-loan library-loans interlibrary-loan inter-library-loan "
+    "school-of-pharmacy college-of-pharmacy faculty-of-pharmacy pharmacy-school anti-spam stop-spam"
+)
+#: Parts of names that are written without hyphens or with a number; only what no ordinary word holds.
+BLOCKED_PARTS = {
+    "adult names": "porn(?!ic)|xxx|hentai|camgirl|sexcam|sexchat|sexvideo|adultvideo|adultchat",
+    "gambling names": "casino|jackpot|sportsbet|freebet|onlinebet|betonline|onlinepoker|pokeronline|onlineslot|slotonline",
+    "pharmacy names": "viagra|levitra|kamagra|tramadol|cheap(pill|med)s|online-?pharmac|pharmacyonline",
+    "loan names": "payday|(quick|fast|cash|instant|easy)-?loan|cashadvance|badcredit",
+    "advertising names": r"adserver|adtrack|adclick|popunder|clicktrack|doubleclick|(?<![a-z0-9])ads?[0-9]+[.-]",
+}
+
+
+def unwanted_hosts() -> list[UrlRule]:
+    """Rules against adult, gambling, pharmacy, loan, advertising and spam hosts."""
+    words = [word_rule(w) for listed in BLOCKED_WORDS.values() for w in listed.split()]
+    kept = [word_rule(w, "allow") for w in ALLOWED_WORDS.split()]
+    return words + kept + [UrlRule(name, "block", f"^[^/]*?({parts})", (), 0) for name, parts in BLOCKED_PARTS.items()]
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -75,7 +103,8 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], default: str = "allow") -
     tokens = F.array_distinct(F.concat(F.array(F.lit("")), F.split(F.lower(F.concat("host", "path")), TOKEN)))
     places = urls.groupBy("host", "path").agg(F.count("*").alias("_n")).select("host", "path", F.explode(tokens).alias("token"))
     index = rule_index(pages.sparkSession, rules, places.select("token"))
-    fits = places.join(index, "token").filter(F.regexp_like(F.concat("host", "path"), F.col("pattern")))
+    # The rules come from a list in memory. Sent to every task, they spare sorting all URLs by token.
+    fits = places.join(F.broadcast(index), "token").filter(F.regexp_like(F.concat("host", "path"), F.col("pattern")))
     best = fits.groupBy("host", "path").agg(F.min(F.struct((-F.col("rank")).alias("r"), "rule", "verdict")).alias("_best"))
     return urls.join(best, ["host", "path"], "left").select(
         "page_id", "host", "path", F.col("_best.rule").alias("rule"), F.coalesce("_best.verdict", F.lit(default)).alias("verdict")

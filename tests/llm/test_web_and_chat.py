@@ -48,6 +48,16 @@ def test_url_rules(spark):
     assert url_rules.judge_urls(pages.limit(0), rules).collect() == []
 
 
+def test_unwanted_hosts_are_blocked_and_others_stay(spark):
+    # Hosts made up for the test.
+    bad = "blog.adult-x.example.net m.casino-win.example.org free-bets.example.org m.ads-track.example.net ads7.example.org bestcasino24.example.net cheap-pills.example.org quickloans.example.org my-pharmacy.example.net lucky.casino freeporn.example.org:80"
+    good = "adult-education.example.org student-loans.example.org sussex.example.net specialist.example.org pornic.example.fr alphabet.example.org uploads.example.net example.ad school-of-pharmacy.example.org essex-news.example.net"
+    hosts = bad.split() + good.split()
+    pages = spark.createDataFrame([(i, f"http://{h}/casino/porn") for i, h in enumerate(hosts)], "page_id long, url string")
+    found = {hosts[r.page_id]: r.verdict for r in url_rules.judge_urls(pages, url_rules.unwanted_hosts()).collect()}
+    assert found == dict.fromkeys(bad.split(), "block") | dict.fromkeys(good.split(), "allow")
+
+
 def test_snapshots_of_a_conversation_collapse(spark):
     # Made-up chats: 2 and 3 begin 1, 5 copies 4, 6 shares only its first turn.
     long = [("user", "hi"), ("assistant", "hello"), ("user", None)]
