@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listwash.llm import conversations, decontaminate, jaccard_join, mixing, ngram_scores, quality_rules, repeats, token_files, url_rules, warc
+from listwash.llm import byte_pairs, conversations, decontaminate, jaccard_join, mixing, ngram_scores, quality_rules, repeats, token_files, url_rules, warc
 from listwash.session import new_location
 
 
@@ -78,3 +78,11 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     hosts = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
     rules = [url_rules.host_rule(*r) for r in hosts] + url_rules.unwanted_hosts()
     return url_rules.judge_urls(read(spark, data_dir, "pages"), rules)
+
+
+def merged_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents encoded by a public vocabulary and decoded again, as digests."""
+    ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken")
+    tokens = byte_pairs.decode(byte_pairs.encode(read(spark, data_dir, "documents"), ranks), ranks)
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    return tokens.select("doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
