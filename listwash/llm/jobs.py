@@ -74,10 +74,16 @@ def token_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which pages to keep by their URLs: a list of hosts and paths, then the words in their names."""
-    hosts = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
-    rules = [url_rules.host_rule(*r) for r in hosts] + url_rules.unwanted_hosts()
-    return url_rules.judge_urls(read(spark, data_dir, "pages"), rules)
+    """Which pages to keep by their URLs.
+
+    ``rule`` is the host and path of the list that decides; where none of the list fits,
+    ``name_rule`` is the word or pattern in the host's name that does.
+    """
+    listed = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+    rules = [url_rules.host_rule(verdict, rule) for rule, verdict in listed.items()] + url_rules.unwanted_hosts()
+    judged = url_rules.judge_urls(read(spark, data_dir, "pages"), rules)
+    in_list = F.col("rule").isin(*listed)
+    return judged.select("page_id", "host", "path", F.when(in_list, F.col("rule")).alias("rule"), "verdict", F.when(~in_list, F.col("rule")).alias("name_rule"))
 
 
 def merged_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,21 +40,27 @@ _encoders: dict[str, "TextEncoder"] = {}
 
 
 class TextEncoder:
-    """Byte-level BPE of whole texts.
+    """Token ids of whole texts as the vocabulary's own library gives them.
 
-    The vocabulary's split rule starts a new piece at a word with the space before it and ends
+    Texts that hold the string of a special token, and all texts where the vocabulary isn't
+    byte-level BPE with the usual split rule, go through the library whole. For others, the split rule starts a new piece at a word with the space before it and ends
     it with the word's letters, unless an apostrophe follows. Texts are cut there, and each
     distinct piece goes through the tokeniser once. Pieces of letters can't be split further, so
     they go straight to its merge rules, with bytes written as the characters that stand for them.
     """
 
     def __init__(self, tokenizer_file: str):
+        import json
         import re
 
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        parts = json.loads(self.tokenizer.to_str())
+        rule = parts["pre_tokenizer"] or {}
+        usual = rule.get("type") == "ByteLevel" and rule.get("use_regex", True) and not rule.get("add_prefix_space", True)
+        self.splits = usual and not parts["normalizer"] and parts["model"]["type"] == "BPE"
+        self.special = re.compile("|".join(re.escape(t["content"]) for t in parts["added_tokens"]) or r"(?!)").search
         self.split = re.compile(rf" ?[^\W\d_]++(?!')| ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+").findall
         plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
         self.characters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in plain)}
@@ -72,17 +78,16 @@ class TextEncoder:
         pieces: list[str] = []
         bounds = [0]
         for text in texts:
-            pieces += self.split(text)
+            pieces += self.split(text) if self.splits and not self.special(text) else [text] if text else []
             bounds.append(len(pieces))
 
         places = self.cache.places(pieces, lambda new: self._tokenise([pieces[i] for i in new]))
         sums = np.concatenate([[0], np.cumsum(np.diff(self.cache.head)[places])])
         return self.cache.expand(places), np.diff(sums[np.array(bounds)])
 
-
     def _tokenise(self, pieces: list[str]) -> list[list[int]]:
         merge = self.tokenizer.model.tokenize
-        letters = [p[p[0] == " " :].isalpha() for p in pieces]
+        letters = [self.splits and p[p[0] == " " :].isalpha() for p in pieces]
         others = iter(self.tokenizer.encode_batch_fast([p for p, plain in zip(pieces, letters) if not plain], add_special_tokens=False))
         return [
             [t.id for t in merge(p.encode().decode("latin-1").translate(self.characters))] if plain else next(others).ids

@@ -96,15 +96,19 @@ def test_words_with_runs_of_symbols_are_not_kept(spark, sf001):
     assert sum(clean) >= 0.99 * len(clean)
 
 
-def test_token_files_round_trip(docs, texts):
-    tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_token_files_round_trip(spark, docs, texts, name):
+    # Made-up texts around the string of a special token.
+    marked = dict(enumerate(["before <|endoftext|> after", "x  <|endoftext|><|endoftext|>", "<|endoftext|"], 5000))
+    docs = docs.select("doc_id", "text").unionByName(spark.createDataFrame(list(marked.items()), "doc_id long, text string"))
+    texts = texts | marked
+    tokenizer = Tokenizer.from_file(tokenizer_path(name))
     start, want = 0, []
     for i, text in sorted(texts.items()):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         want.append((i, start, len(ids), zlib.crc32(b"".join(x.to_bytes(4, "little") for x in ids))))
         start += len(ids)
-    assert sorted(map(tuple, token_files.token_table(docs, tokenizer_path("byte_bpe_50k.json")).collect())) == want
+    assert sorted(map(tuple, token_files.token_table(docs, tokenizer_path(name)).collect())) == want
 
 
 def test_simple8b_keeps_every_value():

@@ -3,6 +3,7 @@
 import numpy as np
 
 from listwash.llm import conversations, url_rules, warc
+from listwash.llm.jobs import page_verdicts
 from listwash.session import new_location
 
 
@@ -58,6 +59,14 @@ def test_unwanted_hosts_are_blocked_and_others_stay(spark):
     assert found == dict.fromkeys(bad.split(), "block") | dict.fromkeys(good.split(), "allow")
 
 
+def test_pages_name_a_rule_of_the_list_or_a_word(spark, tmp_path):
+    # Hosts made up for the test.
+    urls = ["http://a.com/", "http://casino.com/", "http://casino.org/", "http://plain.org/", None]
+    spark.createDataFrame([(i, u, "") for i, u in enumerate(urls)], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r.page_id: (r.rule, r.verdict, r.name_rule) for r in page_verdicts(spark, str(tmp_path)).collect()}
+    assert found == {0: ("com/", "allow", None), 1: ("com/", "allow", None), 2: (None, "block", "casino"), 3: (None, "allow", None), 4: (None, "allow", None)}
+
+
 def test_snapshots_of_a_conversation_collapse(spark):
     # Made-up chats: 2 and 3 begin 1, 5 copies 4, 6 shares only its first turn.
     long = [("user", "hi"), ("assistant", "hello"), ("user", None)]
