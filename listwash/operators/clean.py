@@ -1,7 +1,7 @@
 """Cleaning: conditional updates and deletes as projections, audited around one write.
 
-Tables are never changed in place. A cleaning run counts each rule's hits on the input,
-writes the cleaned rows as a new version, re-reads that version and requires every rule to
+Tables are never changed in place. A cleaning run writes the cleaned rows as a new version and
+counts each rule's hits on the way, so the input is read once. It re-reads that version and requires every rule to
 find nothing left and the row count to be unchanged; readers switch to the new version only
 after it validates, and the old version is kept.
 """
@@ -12,11 +12,10 @@ import datetime as dt
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listwash.functions.exprs import AS_OF, EPOCH_DATE, date_lit, norm_text
-from listwash.functions import rules as R
 from listwash.functions.rules import Rule, apply_rules
 from listwash.operators.reports import agg_rows
 
@@ -27,15 +26,23 @@ class ValidationError(RuntimeError):
     """A written table failed its checks; readers must keep using the previous version."""
 
 
-def rule_hits_before(df: DataFrame, rules: Sequence[Rule]) -> dict[str, int]:
-    """Rows each rule changes on the input as it reaches that rule, plus all rows (one scan)."""
-    flagged = apply_rules(df, rules, flags=True)
-    row = flagged.agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.count_if(f"_hit_{i}").alias(f"_h{i}") for i in range(len(rules))]
-    ).first()
-    out = {r.name: int(row[f"_h{i}"]) for i, r in enumerate(rules)}
-    out["_rows"] = int(row["_rows"])
-    return out
+def write_counted(df: DataFrame, target: str, counts: Mapping[str, Column], helpers: Sequence[str] = (), partition_by: Sequence[str] = ()) -> dict[str, int]:
+    """Write ``df`` without its ``helpers`` columns, and count rows on their way to the files.
+
+    ``counts`` are aggregates over all columns. They are taken in the stage that writes, whose
+    partitions Spark counts once each even when tasks are repeated, so ``df`` is read only once.
+    """
+    seen = Observation()
+    counted = df.observe(seen, *[F.coalesce(c, F.lit(0)).alias(name) for name, c in counts.items()]).drop(*helpers)
+    counted.write.mode("error").partitionBy(*partition_by).parquet(target)
+    return {name: int(n) for name, n in seen.get.items()}
+
+
+def write_cleaned(df: DataFrame, rules: Sequence[Rule], target: str, partition_by: Sequence[str] = ()) -> dict[str, int]:
+    """Write rows that :func:`apply_rules` flagged; rows each rule changed, and all rows as ``_rows``."""
+    hits = {f"_h{i}": F.count_if(f"_hit_{i}") for i in range(len(rules))}
+    found = write_counted(df, target, {"_rows": F.count(F.lit(1)), **hits}, [f"_hit_{i}" for i in range(len(rules))], partition_by)
+    return {r.name: found[f"_h{i}"] for i, r in enumerate(rules)} | {"_rows": found["_rows"]}
 
 
 def rule_hits_after(df: DataFrame, rules: Sequence[Rule]) -> dict[str, int]:
@@ -54,7 +61,7 @@ def clean_with_audit(
     partition_by: Sequence[str] = (),
     layout: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
-    """Count, clean, write to ``target``, re-read and recount.
+    """Clean and write to ``target`` while counting, then re-read and recount.
 
     Returns (written table, audit report). The report has one row per rule: rule,
     column_name, affected_before, remaining_after, rows_before, rows_after. Raises
@@ -62,14 +69,10 @@ def clean_with_audit(
     ``layout`` orders rows within files (range partitioning spreads a hot leading value
     over several files).
     """
-    before = rule_hits_before(df, rules)
-    cleaned = apply_rules(df, rules)
+    cleaned = apply_rules(df, rules, flags=True)
     if layout:
         cleaned = ordered_layout(cleaned, layout)
-    writer = cleaned.write.mode("error")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    before = write_cleaned(cleaned, rules, target, partition_by)
     written = spark.read.parquet(target)
     after = rule_hits_after(written, rules)
     report_rows = [
@@ -126,17 +129,23 @@ def dry_run(df: DataFrame, rules: Sequence[Rule], key: str, k: int = 3) -> DataF
     return sample.join(counts, "rule").select("rule", "affected_rows", key, "before_value", "after_value")
 
 
-def delete_rows(df: DataFrame, predicate: Column) -> DataFrame:
-    """Drop rows where ``predicate`` is true; a row whose test is NULL is kept."""
-    return df.filter(~F.coalesce(predicate, F.lit(False)))
+def delete_rows(spark: SparkSession, df: DataFrame, predicate: Column, target: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``df`` to ``target`` without the rows where ``predicate`` is true.
 
-
-def deletion_report(df: DataFrame, predicate: Column) -> DataFrame:
-    """Rows before, deleted and after, in one scan."""
-    hit = F.count_if(F.coalesce(predicate, F.lit(False)))
-    return df.agg(F.count(F.lit(1)).alias("rows_before"), hit.alias("rows_deleted")).withColumn(
-        "rows_after", F.col("rows_before") - F.col("rows_deleted")
-    )
+    A row whose test is NULL is kept. Returns the written table and a report of one row:
+    rows_before and rows_deleted, counted while writing, and rows_after, counted in the written
+    table. Raises :class:`ValidationError` when they don't add up.
+    """
+    hit = "_deleted"
+    seen = Observation()
+    tested = df.withColumn(hit, F.coalesce(predicate, F.lit(False)))
+    counted = tested.observe(seen, F.count(F.lit(1)).alias("before"), F.coalesce(F.count_if(hit), F.lit(0)).alias("deleted"))
+    counted.filter(~F.col(hit)).drop(hit).write.mode("error").parquet(target)
+    written = spark.read.schema(df.schema).parquet(target)
+    before, deleted, after = seen.get["before"], seen.get["deleted"], written.count()
+    if before - deleted != after:
+        raise ValidationError(f"{before} rows less {deleted} deleted ones left {after} in {target}")
+    return written, spark.createDataFrame([(before, deleted, after)], "rows_before bigint, rows_deleted bigint, rows_after bigint")
 
 
 def invalid_demographics(gender: str = "gender", address: str = "address") -> Column:
@@ -204,66 +213,6 @@ def layout_impact(df: DataFrame, rules: Sequence[Rule], layout_cols: Sequence[st
     return agg_rows(df, rows)
 
 
-# DataFrame-level forms of the rule families, for one-off use outside a rule set.
-
-
-def clear_placeholders(df: DataFrame, col: str, values: Sequence[str], to: str = "") -> DataFrame:
-    """Replace exact sentinel strings in ``col`` by ``to`` (no trimming)."""
-    return apply_rules(df, [Rule(f"{col}_placeholder", col, F.col(col).isin(list(values)), F.lit(to))])
-
-
-def null_epoch_dates(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Set the 1970-01-01 placeholder date to NULL in each column."""
-    return apply_rules(df, [R.null_epoch_date(c) for c in cols])
-
-
-def clear_header_leaks(df: DataFrame, aliases: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Blank header names leaked into columns (``aliases`` maps a column to its names)."""
-    return apply_rules(df, [R.clear_header_leak(c, names) for c, names in aliases.items()])
-
-
-def clear_invalid_formats(df: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
-    """Blank non-missing values that fail their column's pattern."""
-    return apply_rules(df, [R.clear_invalid_format(c, p) for c, p in patterns.items()])
-
-
-def clear_numeric_text(df: DataFrame, cols: Sequence[str], max_len: int | None = None) -> DataFrame:
-    """Blank values that, trimmed, are only ASCII digits (at most ``max_len``)."""
-    return apply_rules(df, [R.clear_numeric_text(c, max_len) for c in cols])
-
-
-def clear_null_tokens(df: DataFrame, cols: Sequence[str], tokens: Sequence[str] = R.NULL_TOKENS) -> DataFrame:
-    """Blank stand-in words for unknown, matched exactly after trimming spaces."""
-    return apply_rules(df, [R.clear_null_tokens(c, tokens) for c in cols])
-
-
-def clear_invalid_dates(df: DataFrame, cols: Sequence[str], as_of: dt.date = AS_OF, fakes: Sequence[dt.date] = ()) -> DataFrame:
-    """NULL dates after ``as_of`` and listed fake dates."""
-    rules = [R.null_future_date(c, as_of) for c in cols]
-    rules += [R.to_null(f"{c}_fake", c, F.col(c).isin([date_lit(d) for d in fakes]), "date") for c in cols if fakes]
-    return apply_rules(df, rules)
-
-
-def clear_invalid_codes(df: DataFrame, allowed: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Blank non-missing values outside each column's allowed codes (exact match)."""
-    return apply_rules(df, [R.clear_invalid_code(c, codes) for c, codes in allowed.items()])
-
-
-def clear_numeric_outliers(df: DataFrame, limits: Mapping[str, tuple[Column, Column]]) -> DataFrame:
-    """Replace values where a test holds: ``limits`` maps a column to (test, replacement)."""
-    return apply_rules(df, [Rule(f"{c}_outlier", c, test, to) for c, (test, to) in limits.items()])
-
-
-def clear_misplaced_values(df: DataFrame, patterns: Mapping[str, str], trim: bool = False) -> DataFrame:
-    """Blank values that match a pattern of another field (a URL, a phone number)."""
-    return apply_rules(df, [R.clear_misplaced(c, p, trim=trim) for c, p in patterns.items()])
-
-
-def clear_bad_coordinates(df: DataFrame, lat: str = "latitude", lon: str = "longitude", lat_bounds=(0.0, 90.0), lon_bounds=(-180.0, 180.0)) -> DataFrame:
-    """NULL the coordinate pair together when either value is impossible or NaN."""
-    return apply_rules(df, [R.clear_bad_coordinates(lat, lon, lat_bounds, lon_bounds)])
-
-
 def rebuild_table(
     spark: SparkSession,
     df: DataFrame,
@@ -280,11 +229,10 @@ def rebuild_table(
     touched. Raises :class:`ValidationError` unless every rule finds nothing in the written
     table and the row count is unchanged.
     """
-    before = rule_hits_before(df, rules)
-    cleaned = apply_rules(df, rules)
+    cleaned = apply_rules(df, rules, flags=True)
     if derive is not None:
         cleaned = derive(cleaned)
-    ordered_layout(cleaned, sort_by).write.mode("error").parquet(target)
+    before = write_cleaned(ordered_layout(cleaned, sort_by), rules, target)
     written = spark.read.parquet(target)
     after = rule_hits_after(written, rules)
     left = {k: v for k, v in after.items() if k != "_rows" and v}

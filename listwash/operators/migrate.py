@@ -1,5 +1,9 @@
 """Copying a large table in hash batches, resumably, and validating the copy.
 
+While rows are written, Spark sums their hashes per batch, and each batch keeps the sums of
+its source rows. The copy is checked against them batch by batch without reading the source
+again, and only a batch that differs is copied anew.
+
 A row's batch is a 64-bit hash of its key's text modulo n, so batches are disjoint, cover
 every row, and equal keys share a batch in any table and run. Each batch is written as a new
 attempt folder and then published with a marker; a restarted copy only writes unpublished
@@ -10,22 +14,23 @@ readers without deleting any file.
 from __future__ import annotations
 
 import logging
-import os
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from listwash.functions.exprs import hash_bucket
 from listwash.operators.reports import attach_total
-from listwash.sources.batches import committed, read_batches, write_batches
+from listwash.sources.batches import markers, read_batches, write_batches
 
 log = logging.getLogger(__name__)
 
 BATCH_COL = "batch"
 # Version of the on-disk layout of migrated tables; resumable targets are named with it, so a
 # target written in an older layout is never resumed.
-LAYOUT_VERSION = 1
+LAYOUT_VERSION = 2
+# Batches written by one job: each adds three of the at most 100 sums that Spark compiles together.
+BATCHES_PER_JOB = 30
 
 
 def with_batch(df: DataFrame, key: str, n: int) -> DataFrame:
@@ -58,14 +63,24 @@ def batch_balance(df: DataFrame, key: str, n: int) -> DataFrame:
     )
 
 
-def completed_batches(spark: SparkSession, target: str, n: int) -> set[int]:
-    """Batches whose copy has been published; an error if it was cut into another number of batches."""
-    published = committed(spark, target, BATCH_COL)
-    if published:
-        markers = spark.read.schema("of int").option("recursiveFileLookup", "true").json(os.path.join(target, "_commits"))
-        if not markers.filter(F.col("of") != n).isEmpty():
-            raise ValueError(f"{target} holds a copy in another number of batches than {n}")
-    return set(published)
+def row_sums(columns: Sequence[str], where: Column | None = None) -> dict[str, Column]:
+    """Aggregates that tell multisets of rows apart: their number and the sums of two 64-bit hashes.
+
+    NULL and '' differ. The order of rows doesn't matter, and a repeated row changes the sums.
+    """
+    parts = [p for c in columns for p in (F.col(c), F.col(c).isNull())]
+    where = F.lit(True) if where is None else where
+    hashes = {"sum_a": F.xxhash64(*parts), "sum_b": F.xxhash64(F.lit("salt"), *parts)}
+    sums = {name: F.coalesce(F.sum(F.when(where, h.cast("decimal(38,0)"))), F.lit(0).cast("decimal(38,0)")) for name, h in hashes.items()}
+    return {"rows": F.coalesce(F.count_if(where), F.lit(0))} | sums
+
+
+def completed_batches(spark: SparkSession, target: str, n: int) -> dict[int, tuple[int, str, str]]:
+    """Published batches with the row sums of their source; an error if the copy was cut into another number of batches."""
+    published = markers(spark, target, "of int, rows long, sum_a string, sum_b string", BATCH_COL)
+    if any(m["of"] != n for m in published.values()):
+        raise ValueError(f"{target} holds a copy in another number of batches than {n}")
+    return {i: (m["rows"], m["sum_a"], m["sum_b"]) for i, m in published.items()}
 
 
 def migrate_table(
@@ -75,7 +90,7 @@ def migrate_table(
     primary_key: str,
     total_batches: int = 10,
     batches: Sequence[int] | None = None,
-    batches_per_job: int = 1,
+    batches_per_job: int = BATCHES_PER_JOB,
 ) -> list[int]:
     """Copy ``source`` to ``target`` batch by batch; returns the batches copied now.
 
@@ -83,19 +98,24 @@ def migrate_table(
     where it stopped. Naming ``batches`` recopies them; each new copy replaces the old one
     for readers (see :mod:`listwash.sources.batches`), so no row is ever doubled.
 
-    With ``batches_per_job=1`` each batch is one Spark job: the finest restart granularity,
-    at the price of one source scan per batch (a hash filter cannot be pushed into Parquet).
-    A larger value writes that many batches from one scan, partitioned by batch, and
-    publishes them together; ``total_batches`` copies the whole table in one pass.
+    One job reads the source once and writes up to ``batches_per_job`` batches, which are
+    published together. With 1 a stopped copy loses one batch at most, at the price of one
+    scan of the source per batch (a hash filter cannot be pushed into Parquet).
     """
     if batches is None:
-        todo = sorted(set(range(total_batches)) - completed_batches(spark, target, total_batches))
+        todo = sorted(set(range(total_batches)) - set(completed_batches(spark, target, total_batches)))
     else:
         todo = sorted(set(batches))
     staged = with_batch(source, primary_key, total_batches)
     for start in range(0, len(todo), batches_per_job):
         group = todo[start : start + batches_per_job]
-        write_batches(staged, target, group, BATCH_COL, {"of": total_batches})
+        seen = Observation()
+        sums = {f"{name}_{i}": c for i in group for name, c in row_sums(source.columns, F.col(BATCH_COL) == i).items()}
+
+        def source_sums(i: int) -> dict:
+            return {"of": total_batches, "rows": seen.get[f"rows_{i}"]} | {s: str(seen.get[f"{s}_{i}"]) for s in ("sum_a", "sum_b")}
+
+        write_batches(staged.observe(seen, *[c.alias(name) for name, c in sums.items()]), target, group, BATCH_COL, source_sums)
         log.info("copied batches %s of %s to %s", group, total_batches, target)
     return todo
 
@@ -108,6 +128,32 @@ def read_migrated(spark: SparkSession, target: str) -> DataFrame:
     return df.withColumn(BATCH_COL, F.col(BATCH_COL).cast("int"))
 
 
+def differing_batches(spark: SparkSession, target: str, columns: Sequence[str], total_batches: int) -> list[int]:
+    """Batches of the copy whose rows aren't those that the source had, by their row sums."""
+    want = completed_batches(spark, target, total_batches)
+    sums = read_migrated(spark, target).groupBy(BATCH_COL).agg(*[c.alias(name) for name, c in row_sums(columns).items()])
+    have = {r[BATCH_COL]: (r.rows, str(r.sum_a), str(r.sum_b)) for r in sums.collect()}
+    return sorted(i for i, s in want.items() if have.get(i, (0, "0", "0")) != s)
+
+
+def migrate_and_check(spark: SparkSession, source: DataFrame, target: str, primary_key: str, total_batches: int = 10) -> list[int]:
+    """Copy what is missing, check the copy, and copy differing batches again; returns those.
+
+    Raises :class:`MigrationError` when a batch differs even after that, or a key is repeated.
+    """
+    migrate_table(spark, source, target, primary_key, total_batches)
+    again = differing_batches(spark, target, source.columns, total_batches)
+    if again:
+        log.warning("copying batches %s of %s again", again, target)
+        migrate_table(spark, source, target, primary_key, total_batches, again)
+        if differing_batches(spark, target, source.columns, total_batches):
+            raise MigrationError(f"{target} differs from its source in batches {again}")
+    repeated = read_migrated(spark, target).agg((F.count(primary_key) - F.count_distinct(primary_key)).alias("n")).first().n
+    if repeated:
+        raise MigrationError(f"{repeated} rows of {target} repeat a key")
+    return again
+
+
 def validate_migration(source: DataFrame, target: DataFrame, primary_key: str) -> DataFrame:
     """One-row verdict: equal counts, no repeated key in the target, equal content checksum.
 
@@ -117,23 +163,14 @@ def validate_migration(source: DataFrame, target: DataFrame, primary_key: str) -
     cols = source.columns
     tagged = source.select(*cols, F.lit(0).alias("_side")).unionByName(target.select(*cols, F.lit(1).alias("_side")))
     is_src, is_tgt = F.col("_side") == 0, F.col("_side") == 1
-    parts: list[Column] = []
-    for c in cols:
-        parts += [F.col(c), F.col(c).isNull()]
-    h1 = F.xxhash64(*parts).cast("decimal(38,0)")
-    h2 = F.xxhash64(F.lit("salt"), *parts).cast("decimal(38,0)")
+    sums = {f"_{side}_{name}": c.alias(f"_{side}_{name}") for side, own in (("s", is_src), ("t", is_tgt)) for name, c in row_sums(cols, own).items()}
     v = tagged.agg(
-        F.count_if(is_src).alias("source_rows"),
-        F.count_if(is_tgt).alias("target_rows"),
+        *sums.values(),
         F.count_distinct(F.when(is_tgt, F.col(primary_key))).alias("_distinct"),
         F.count_if(is_tgt & F.col(primary_key).isNull()).alias("_null_keys"),
-        F.coalesce(F.sum(F.when(is_src, h1)), F.lit(0)).alias("_s1"),
-        F.coalesce(F.sum(F.when(is_tgt, h1)), F.lit(0)).alias("_t1"),
-        F.coalesce(F.sum(F.when(is_src, h2)), F.lit(0)).alias("_s2"),
-        F.coalesce(F.sum(F.when(is_tgt, h2)), F.lit(0)).alias("_t2"),
-    )
+    ).withColumnsRenamed({"_s_rows": "source_rows", "_t_rows": "target_rows"})
     repeated = F.col("target_rows") - F.col("_distinct") - F.col("_null_keys")
-    checksum_equal = (F.col("_s1") == F.col("_t1")) & (F.col("_s2") == F.col("_t2"))
+    checksum_equal = (F.col("_s_sum_a") == F.col("_t_sum_a")) & (F.col("_s_sum_b") == F.col("_t_sum_b"))
     return v.select(
         "source_rows",
         "target_rows",
@@ -148,11 +185,11 @@ class MigrationError(RuntimeError):
 
 
 def require_valid(verdict: DataFrame) -> DataFrame:
-    """Raise :class:`MigrationError` unless the verdict passed; returns the verdict."""
+    """Raise :class:`MigrationError` unless the verdict passed; returns its row, computed once."""
     row = verdict.first()
     if not row.passed:
         raise MigrationError(f"migration validation failed: {row.asDict()}")
-    return verdict
+    return verdict.sparkSession.createDataFrame([row], verdict.schema)
 
 
 def reconcile_counts(source: DataFrame, target: DataFrame) -> DataFrame:

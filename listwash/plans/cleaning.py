@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,13 +69,22 @@ CONSUMERS_WITHOUT_HEADER_LEAKS_SQL = "SELECT " + _replace(
 ) + " FROM consumer_records"
 
 
+def supplemental_deletion(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Supplemental consumers without rows of invalid gender or a leaked address header, and the report.
+
+    Both are written: the rows as a new version of the table, the report beside them.
+    """
+    base = new_location(spark, "consumer_supplemental_deleted")
+    df = read_table(spark, data_dir, "consumer_supplemental")
+    kept, report = clean.delete_rows(spark, df, clean.invalid_demographics(), posixpath.join(base, "rows"))
+    report.write.parquet(posixpath.join(base, "report"))
+    log.info("deleted rows of consumer_supplemental: %s", report.first())
+    return kept, report
+
+
 def delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supplemental consumers without rows of invalid gender or a leaked address header."""
-    df = read_table(spark, data_dir, "consumer_supplemental")
-    pred = clean.invalid_demographics()
-    report = clean.deletion_report(df, pred).first()
-    log.info("delete_rows: %s rows before, %s deleted, %s after", report.rows_before, report.rows_deleted, report.rows_after)
-    return clean.delete_rows(df, pred)
+    return supplemental_deletion(spark, data_dir)[0]
 
 
 SUPPLEMENTAL_AFTER_DELETES_SQL = """

@@ -23,38 +23,39 @@ def batch_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.batch_balance(read_table(spark, data_dir, "business_contacts"), KEY, BATCHES)
 
 
-def migrate_business_contacts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Copy business contacts batch by batch and validate; returns (source, target).
+def _source_and_target(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """Business contacts, and the folder of their copy.
 
-    The target folder is named by a fingerprint of the source files, so running the job
-    again over the same input resumes (or, when complete, only re-validates) that copy,
-    while changed input gets a new target.
+    The folder is named by a fingerprint of the source files, so running a job again over the
+    same input resumes that copy, while changed input gets a new one.
     """
-    source = read_table(spark, data_dir, "business_contacts")
     fingerprint = source_fingerprint(spark, table_path(data_dir, "business_contacts"))
     target = stable_location(spark, "business_contacts_migrated", f"layout{M.LAYOUT_VERSION}-{fingerprint}")
-    M.migrate_table(spark, source, target, KEY, BATCHES)
-    migrated = M.read_migrated(spark, target)
-    M.require_valid(M.validate_migration(source, migrated.drop(M.BATCH_COL), KEY))
-    return source, migrated
+    return read_table(spark, data_dir, "business_contacts"), target
 
 
 def table_migration_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validated copy of business contacts, as re-read, with each row's batch."""
-    source, migrated = migrate_business_contacts(spark, data_dir)
-    return migrated.select(*source.columns, F.col(M.BATCH_COL).cast("int"))
+    """The validated copy of business contacts, as re-read, with each row's batch.
+
+    A fresh copy reads the source once. Batches that already lie in the target are only checked.
+    """
+    source, target = _source_and_target(spark, data_dir)
+    M.migrate_and_check(spark, source, target, KEY, BATCHES)
+    return M.read_migrated(spark, target).select(*source.columns, F.col(M.BATCH_COL).cast("int"))
 
 
 def validate_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict on the copy: counts, repeated keys and content checksum."""
-    source, migrated = migrate_business_contacts(spark, data_dir)
-    return M.validate_migration(source, migrated.drop(M.BATCH_COL), KEY)
+    """Verdict on the copy against its source: counts, repeated keys and content checksum."""
+    source, target = _source_and_target(spark, data_dir)
+    M.migrate_table(spark, source, target, KEY, BATCHES)
+    return M.require_valid(M.validate_migration(source, M.read_migrated(spark, target).drop(M.BATCH_COL), KEY))
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source and target row counts of the copy."""
-    source, migrated = migrate_business_contacts(spark, data_dir)
-    return M.reconcile_counts(source, migrated)
+    source, target = _source_and_target(spark, data_dir)
+    M.migrate_table(spark, source, target, KEY, BATCHES)
+    return M.reconcile_counts(source, M.read_migrated(spark, target))
 
 
 MODULO_BATCH_ROWS_SQL = """

@@ -16,7 +16,7 @@ import json
 import os
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,12 +40,15 @@ def _list(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
-def write_batches(df: DataFrame, base: str, batches: Sequence[int], batch_col: str = "batch", info: dict | None = None) -> str:
+def write_batches(
+    df: DataFrame, base: str, batches: Sequence[int], batch_col: str = "batch", info: Callable[[int], dict] = lambda batch: {}
+) -> str:
     """Write one attempt of each of ``batches`` in one job and publish them; returns the attempt id.
 
     ``df`` carries ``batch_col``. The rows are appended under new ``attempt=<id>``
     folders (Spark's commit protocol makes them appear only when the job commits), then a
     marker per batch publishes the attempt. A batch without rows gets a marker and no folder.
+    ``info`` gives what a batch's marker says besides; it is asked after the rows are written.
     """
     spark = df.sparkSession
     attempt = uuid.uuid4().hex
@@ -55,14 +58,14 @@ def write_batches(df: DataFrame, base: str, batches: Sequence[int], batch_col: s
         marker = os.path.join(base, "_commits", f"{batch_col}={i}", f"{time.time_ns():020d}-{attempt}.json")
         fs, p = _fs(spark, marker)
         out = fs.create(p, False)
-        out.write(bytearray(json.dumps({"batch": i, "attempt": attempt, **(info or {})}).encode()))
+        out.write(bytearray(json.dumps({"batch": i, "attempt": attempt, **info(i)}).encode()))
         out.close()
     return attempt
 
 
-def write_batch(df: DataFrame, base: str, batch: int, batch_col: str = "batch", info: dict | None = None) -> str:
+def write_batch(df: DataFrame, base: str, batch: int, batch_col: str = "batch") -> str:
     """Write and publish one attempt of ``batch`` from ``df`` (which lacks ``batch_col``)."""
-    return write_batches(df.withColumn(batch_col, F.lit(batch)), base, [batch], batch_col, info)
+    return write_batches(df.withColumn(batch_col, F.lit(batch)), base, [batch], batch_col)
 
 
 def committed(spark: SparkSession, base: str, batch_col: str = "batch") -> dict[int, str]:
@@ -78,6 +81,15 @@ def committed(spark: SparkSession, base: str, batch_col: str = "batch") -> dict[
     return out
 
 
+def markers(spark: SparkSession, base: str, schema: str, batch_col: str = "batch") -> dict[int, dict]:
+    """What the newest marker of each published batch says, by the fields of ``schema``."""
+    newest = {i: path.rsplit("attempt=", 1)[1] for i, path in committed(spark, base, batch_col).items()}
+    if not newest:
+        return {}
+    files = spark.read.schema(f"batch int, attempt string, {schema}").option("recursiveFileLookup", "true").json(os.path.join(base, "_commits"))
+    return {r.batch: r.asDict() for r in files.collect() if newest.get(r.batch) == r.attempt}
+
+
 def read_batches(spark: SparkSession, base: str, batch_col: str = "batch") -> DataFrame | None:
     """The published attempts of all batches as one table with ``batch_col``; None if none."""
     paths = [p for _, p in sorted(committed(spark, base, batch_col).items()) if _exists(spark, p)]

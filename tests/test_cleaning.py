@@ -1,7 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
 from listwash.functions import rules as R
+from listwash.operators import clean
 from listwash.plans import cleaning as jobs
+from listwash.session import new_location
+from listwash.sources.tables import read_table
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -65,3 +69,45 @@ def test_format_rules_on_edge_values(spark):
     out = R.apply_rules(df, [R.clear_invalid_format(c, p) for c, p in jobs.FORMAT_RULES.items()]).collect()
     assert tuple(out[0]) == ("https://\n", "a@b.c", "0123456789", "1234", "12345")
     assert tuple(out[1]) == ("", "", "", "", "")
+
+
+def test_audit_counts_equal_those_of_the_plain_tests(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        df = read_table(spark, folder, "business_contacts")
+        report = {r.rule: r for r in jobs.clean_with_audit(spark, folder).collect()}
+        for i, rule in enumerate(R.business_audit_rules()):
+            reached = R.apply_rules(df, R.business_audit_rules()[:i])
+            assert report[rule.name].affected_before == reached.filter(rule.test).count()
+            assert report[rule.name].rows_before == df.count()
+
+
+def test_audit_reads_the_source_once(spark):
+    # The counter stands for a source whose reads can be counted.
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    source = spark.range(0, 5000, 1, 4).selectExpr("id", "string(id % 7) AS v").mapInArrow(counted, "id long, v string")
+    rule = R.blank("sevens", "v", F.col("v") == "3")
+    written, report = clean.clean_with_audit(spark, source, [rule], new_location(spark, "read_once"))
+    assert reads.value == 5000 and written.filter("v = ''").count() == report.first().affected_before == 714
+    rebuilt = clean.rebuild_table(spark, source, [rule], new_location(spark, "sorted"), ["v"], lambda df: df.withColumn("w", F.length("v")))
+    assert rebuilt.columns == ["id", "v", "w"] and rebuilt.count() == 5000
+    _, report = clean.clean_with_audit(spark, source, [rule], new_location(spark, "parts"), partition_by=["v"], layout=["id"])
+    assert report.first().affected_before == 714
+
+
+def test_deletion_reports_its_counts(spark, sf001):
+    before = read_table(spark, sf001, "consumer_supplemental").count()
+    kept, report = jobs.supplemental_deletion(spark, sf001)
+    row = report.first()
+    assert (row.rows_before, row.rows_after) == (before, kept.count()) and row.rows_deleted == before - row.rows_after > 0
+    rows = spark.createDataFrame([(1, "x"), (2, None), (3, "y"), (3, "y")], "id int, v string")
+    for df, want in ((rows, (4, 1, 3)), (rows.limit(0), (0, 0, 0))):
+        left, report = clean.delete_rows(spark, df, F.col("v") == "x", new_location(spark, "deleted"))
+        assert tuple(report.first()) == want and left.columns == ["id", "v"]
+        again, report = clean.delete_rows(spark, left, F.col("v") == "x", new_location(spark, "deleted"))
+        assert report.first().rows_deleted == 0 and again.count() == left.count()

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from listwash.functions import rules as R
 from listwash.operators import clean, duplicates
 from listwash.operators.enrich import match_rate, with_join_key
 from listwash.operators.identity import star_links
@@ -63,15 +64,12 @@ def test_placeholder_key_never_matches(spark):
     assert rows["records"].matched == 1 and rows["pairs"].matched == 1 and rows["pairs"].total == 51
 
 
-def test_dataframe_level_cleaning_forms(spark):
+def test_rules_on_missing_values(spark):
     # Made-up rows with a placeholder phone, a short numeric address, a stand-in county and
     # an impossible latitude.
     df = spark.createDataFrame([("0000000000", "12", "NA", 95.0, 10.0), (None, "Main", "x", 40.0, -70.0)], "phone string, address string, county string, latitude double, longitude double")
-    out = clean.clear_placeholders(df, "phone", ["0000000000"])
-    out = clean.clear_numeric_text(out, ["address"], max_len=4)
-    out = clean.clear_null_tokens(out, ["county"])
-    out = clean.clear_bad_coordinates(out)
-    rows = out.collect()
+    rules = [R.clear_placeholders("phone", ["0000000000"]), R.clear_numeric_text("address", max_len=4), R.clear_null_tokens("county"), R.clear_bad_coordinates()]
+    rows = R.apply_rules(df, rules).collect()
     assert (rows[0].phone, rows[0].address, rows[0].county, rows[0].latitude, rows[0].longitude) == ("", "", "", None, None)
     assert (rows[1].phone, rows[1].address, rows[1].county, rows[1].latitude) == (None, "Main", "x", 40.0)
 

@@ -1,8 +1,10 @@
+import pytest
 from pyspark.sql import functions as F
 
 from listwash.operators import migrate as M
 from listwash.plans import migration as jobs
 from listwash.session import new_location
+from listwash.sources.batches import write_batches
 from listwash.sources.tables import read_table
 from tests.conftest import assert_same_rows
 
@@ -74,3 +76,36 @@ def test_grouped_batches_copy_in_fewer_jobs(spark, sf001):
 def test_verdict_and_counts_match_reference_sql(spark, sf001, duck):
     assert_same_rows(jobs.validate_migration(spark, sf001), duck, jobs.COPY_VERDICT_SQL)
     assert_same_rows(jobs.reconcile_counts(spark, sf001), duck, jobs.COPY_COUNTS_SQL)
+
+
+def test_one_altered_value_leads_to_one_batch_copied_again(spark, sf001):
+    src = read_table(spark, sf001, "business_contacts")
+    target = new_location(spark, "migration_altered")
+    assert M.migrate_and_check(spark, src, target, "row_id", 10) == []
+    changed = src.filter("industry <> ''").first().row_id
+    batch = src.filter(F.col("row_id") == changed).select(M.hash_bucket("row_id", 10)).first()[0]
+    # A copy that went wrong in one value, but was published with the sums of its source.
+    sums = M.completed_batches(spark, target, 10)[batch]
+    bad = src.withColumn("industry", F.when(F.col("row_id") == changed, F.lit("wrong")).otherwise(F.col("industry")))
+    write_batches(M.with_batch(bad, "row_id", 10), target, [batch], info=lambda i: {"of": 10} | dict(zip(("rows", "sum_a", "sum_b"), sums)))
+    assert M.differing_batches(spark, target, src.columns, 10) == [batch]
+    assert M.migrate_and_check(spark, src, target, "row_id", 10) == [batch]
+    assert M.validate_migration(src, M.read_migrated(spark, target).drop("batch"), "row_id").first().passed
+
+
+def test_a_fresh_copy_reads_the_source_once(spark):
+    # The counter stands for a source whose reads can be counted.
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    source = spark.range(0, 3000, 1, 4).selectExpr("id", "double(id) / 7 AS v").mapInArrow(counted, "id long, v double")
+    target = new_location(spark, "migration_once")
+    assert M.migrate_and_check(spark, source, target, "id", 10) == [] and reads.value == 3000
+    assert M.migrate_and_check(spark, source, target, "id", 10) == [] and reads.value == 3000
+    twice = new_location(spark, "migration_repeated")
+    with pytest.raises(M.MigrationError):
+        M.migrate_and_check(spark, source.unionByName(source.limit(1)), twice, "id", 10)
