@@ -9,9 +9,10 @@ from listwash.functions.exprs import all_digits, norm_text
 from listwash.operators import duplicates as dup
 from listwash.operators.audience import email_key, phone_key
 from listwash.operators.identity import cluster_records, link_values
+from listwash.operators.key_sketches import estimated_overlaps, key_sketches
 from listwash.operators.reports import union_all
 from listwash.plans.sqltext import norm_sql, pct_sql
-from listwash.session import new_location
+from listwash.session import new_location, stored
 from listwash.sources.tables import read_table
 
 
@@ -75,6 +76,21 @@ SELECT coalesce(sum(na * nb), 0)::BIGINT AS join_pairs, count(*) AS shared_addre
 FROM a JOIN b USING (email_address)"""
 
 
+EMAIL_COLUMNS = {
+    "consumer_records": "email_address",
+    "consumer_supplemental": "email_address",
+    "phone_listings": "email_address",
+    "business_contacts": "email_address",
+    "vendor_feed": "email",
+}
+
+
+def email_overlap_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Email addresses that every two contact tables share, with bounds, from one stored sketch per table."""
+    tables = {name: (read_table(spark, data_dir, name), column) for name, column in EMAIL_COLUMNS.items()}
+    return estimated_overlaps(stored(key_sketches(tables), "email_sketches"))
+
+
 def exact_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full overlap of email addresses between the two consumer tables."""
     return dup.exact_overlap(

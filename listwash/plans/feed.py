@@ -46,10 +46,9 @@ def consumer_feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame
     The stream runs until it has consumed everything available; its checkpoint lets a
     stopped run resume exactly where it stopped.
     """
-    base, stream = _feed_stream(spark, data_dir, "vendor_feed_stream")
-    q = S.start_ingest(stream, os.path.join(base, "consumers"), os.path.join(base, "quarantine"), os.path.join(base, "_checkpoint"))
-    q.awaitTermination()
-    return S.read_ingested(spark, os.path.join(base, "consumers"))
+    base, stream = _feed_stream(spark, data_dir, "vendor_feed_lines")
+    S.start_ingest(stream, os.path.join(base, "lines"), os.path.join(base, "_checkpoint")).awaitTermination()
+    return S.read_ingested(spark, os.path.join(base, "lines"))
 
 
 def ingest_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

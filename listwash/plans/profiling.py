@@ -9,8 +9,10 @@ from pyspark.sql import types as T
 from listwash.functions.exprs import AS_OF
 from listwash.operators import profile as prof
 from listwash.operators.reports import union_all
+from listwash.operators.running_profile import add_load, growing_profile, profile_rows, stored_loads
 from listwash.plans.sqltext import missing_sql, norm_sql, pct_sql
 from listwash.session import new_location
+from listwash.sources.batches import committed
 from listwash.sources.tables import CONTACT_TABLES, SCHEMAS, read_table
 
 PROFILED_TABLES = ["consumer_records", "consumer_supplemental", "phone_listings", "enrichment_profiles", "business_contacts"]
@@ -244,6 +246,26 @@ def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
 VALUE_DISTRIBUTION_COLUMNS = [("consumer_records", "state"), ("business_contacts", "industry")]
 
 
+def incremental_profile_run(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Profile of business contacts after each weekly load, together with all loads before it.
+
+    Each load is profiled from its own rows, and the result is stored under ``base``. With the
+    ``base`` of an earlier run only loads that it lacks are read.
+    """
+    contacts = read_table(spark, data_dir, "business_contacts")
+    base = base or new_location(spark, "business_contacts_profile")
+    known = set(committed(spark, base, "load"))
+    found = contacts.where("loaded_at IS NOT NULL").select(F.unix_micros("loaded_at").alias("load")).distinct()
+    for load in sorted(r.load for r in found.collect()):
+        if load not in known:
+            add_load(contacts.where(F.col("loaded_at") == F.timestamp_micros(F.lit(load))), base, load)
+    profiles = stored_loads(spark, base)
+    if profiles is None:
+        profiles = profile_rows(contacts.limit(0)).withColumn("load", F.lit(0).cast("long")).limit(0)
+    columns = ["column_name", "load_rows", "load_missing", "total_rows", "total_missing", "approx_distinct", "min_value", "max_value"]
+    return growing_profile(profiles).select(F.timestamp_micros("load").alias("loaded_at"), *columns)
+
+
 def value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent states of consumers and industries of businesses."""
     return union_all(

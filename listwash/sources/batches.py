@@ -28,7 +28,7 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -68,6 +68,14 @@ def write_batch(df: DataFrame, base: str, batch: int, batch_col: str = "batch")
     return write_batches(df.withColumn(batch_col, F.lit(batch)), base, [batch], batch_col)
 
 
+def discard(spark: SparkSession, base: str, batch: int, attempt: str, batch_col: str = "batch") -> None:
+    """Remove a batch that the caller itself wrote in this run as ``attempt``, first for readers."""
+    for folder in ("_commits", "data"):
+        fs, p = _fs(spark, os.path.join(base, folder, f"{batch_col}={batch}"))
+        if all(attempt in st.getPath().getName() for st in (fs.listStatus(p) if fs.exists(p) else [])):
+            fs.delete(p, True)
+
+
 def committed(spark: SparkSession, base: str, batch_col: str = "batch") -> dict[int, str]:
     """For every published batch, the folder of its newest attempt."""
     out: dict[int, str] = {}
@@ -92,7 +100,7 @@ def markers(spark: SparkSession, base: str, schema: str, batch_col: str = "batch
 
 def read_batches(spark: SparkSession, base: str, batch_col: str = "batch") -> DataFrame | None:
     """The published attempts of all batches as one table with ``batch_col``; None if none."""
-    paths = [p for _, p in sorted(committed(spark, base, batch_col).items()) if _exists(spark, p)]
+    paths = [p for _, p in sorted(committed(spark, base, batch_col).items()) if exists(spark, p)]
     if not paths:
         return None
     return spark.read.option("basePath", os.path.join(base, "data")).parquet(*paths).drop("attempt")

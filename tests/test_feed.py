@@ -57,20 +57,21 @@ def test_stream_equals_batch_across_restarts(spark, sf001, tmp_path):
             part = part.unionByName(staged.filter(F.col("_day") == days[i - 1]).limit(3).drop("_day"))
         part.write.parquet(os.path.join(landing, f"part_{i:04d}"))
     base = new_location(spark, "stream_restart_test")
-    target, quarantine, ckpt = (os.path.join(base, x) for x in ["consumers", "quarantine", "_checkpoint"])
+    target, ckpt = (os.path.join(base, x) for x in ["lines", "_checkpoint"])
     half = len(days) // 2
     # First run: only the first half of the files exist.
     first_half = os.path.join(str(tmp_path), "feed_in")
     os.makedirs(first_half)
     for i in range(half):
         os.rename(os.path.join(landing, f"part_{i:04d}"), os.path.join(first_half, f"part_{i:04d}"))
-    S.start_ingest(S.read_feed_stream(spark, first_half + "/*", files_per_trigger=2), target, quarantine, ckpt).awaitTermination()
+    S.start_ingest(S.read_feed_stream(spark, first_half + "/*", files_per_trigger=2), target, ckpt).awaitTermination()
     for i in range(half, len(days)):
         os.rename(os.path.join(landing, f"part_{i:04d}"), os.path.join(first_half, f"part_{i:04d}"))
-    S.start_ingest(S.read_feed_stream(spark, first_half + "/*", files_per_trigger=3), target, quarantine, ckpt).awaitTermination()
+    S.start_ingest(S.read_feed_stream(spark, first_half + "/*", files_per_trigger=3), target, ckpt).awaitTermination()
     streamed = S.read_ingested(spark, target)
-    batch, _ = feed.ingest_feed(src)
-    assert_same_frames(streamed, batch)
+    accepted, rejected = feed.ingest_feed(src)
+    assert_same_frames(streamed, accepted)
+    assert_same_frames(S.read_quarantine(spark, target), rejected)
 
 
 def test_monitor_matches_reference_sql(spark, sf001, duck):
@@ -105,3 +106,24 @@ def test_ingest_matches_reference_sql(spark, sf001, duck, odd_dir):
     odd = duck_for(odd_dir)
     assert_same_rows(jobs.consumer_feed_ingest(spark, odd_dir), odd, jobs.ACCEPTED_FEED_LINES_SQL)
     assert_same_rows(jobs.feed_rejection_summary(spark, odd_dir), odd, jobs.FEED_REJECTIONS_SQL)
+
+
+def test_an_empty_feed_gives_empty_tables(spark, sf001, tmp_path):
+    read_table(spark, sf001, "vendor_feed").limit(0).write.parquet(f"{tmp_path}/vendor_feed.parquet")
+    monitored, ingested = jobs.ingest_quality_monitor(spark, str(tmp_path)), jobs.consumer_feed_stream_ingest(spark, str(tmp_path))
+    assert monitored.collect() == [] and ingested.collect() == []
+    assert monitored.dtypes == jobs.ingest_quality_monitor(spark, sf001).dtypes
+    assert ingested.columns == jobs.consumer_feed_ingest(spark, sf001).columns
+    os.makedirs(f"{tmp_path}/nothing/vendor_feed.parquet")
+    assert jobs.ingest_quality_monitor(spark, f"{tmp_path}/nothing").collect() == []
+
+
+def test_monitor_keeps_few_tables_of_many_batches(spark, sf001, tmp_path):
+    feed_lines = read_table(spark, sf001, "vendor_feed")
+    feed_lines.repartition(7).write.parquet(str(tmp_path / "feed"))
+    base = new_location(spark, "monitor_batches")
+    stream = S.read_feed_stream(spark, str(tmp_path / "feed"), files_per_trigger=1)
+    S.start_monitor(stream, f"{base}/quality", f"{base}/_checkpoint").awaitTermination()
+    for folder in ("_commits", "data"):
+        assert sorted(d for d in os.listdir(f"{base}/quality/{folder}") if d.startswith("batch_id=")) == ["batch_id=5", "batch_id=6"]
+    assert_same_frames(S.read_monitor(spark, f"{base}/quality"), feed.quality_by_day(feed_lines))
