@@ -18,7 +18,8 @@ which at least one isn't similar to the centre. They are found on the difference
 centre, which are far smaller than the sets: the symmetric difference of two sets is that of
 their differences. Sets that differ much from the centre can only be similar if their
 differences overlap, and then the first few elements of these, in a common order, meet
-(prefix filter). Elements that the centre lacks come first, as few others share them. Small
+(prefix filter). A cell of two is settled by its centre, and so is a centre to which all are
+similar: neither needs that search. Elements that the centre lacks come first, as few others share them. Small
 parity sketches of the differences, one bit a cell, drop most of the pairs that meet by
 chance before they are formed: their Hamming distance is at most the symmetric difference. So
 every similar pair is found or already connected, and a large group of near copies is not
@@ -166,10 +167,10 @@ def differences(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataF
     return (
         pairs.join(x, "node").join(c, "centre")
         .select(
-            "centre", "node", F.size("_x").alias("n"), F.size("_c").alias("_n"),
+            "centre", "node", "crowded", F.size("_x").alias("n"), F.size("_c").alias("_n"),
             F.concat(F.array_sort(F.array_except("_x", "_c")), F.array_sort(F.array_except("_c", "_x"))).alias("diff"),
         )
-        .select("centre", "node", "n", "diff", within(F.size("diff"), F.col("n") + F.col("_n"), threshold).alias("linked"), *bit_sketch("diff"))
+        .select("centre", "node", "crowded", "n", "diff", within(F.size("diff"), F.col("n") + F.col("_n"), threshold).alias("linked"), *bit_sketch("diff"))
     )
 
 
@@ -213,7 +214,7 @@ def links_round_centres(diffs: DataFrame, threshold: Fraction) -> DataFrame:
     return pairs.join(lo, ["centre", "lo"]).join(hi, ["centre", "hi"]).filter(within(apart, F.col("_nlo") + F.col("_nhi"), threshold)).select("lo", "hi")
 
 
-def linked_sets(docs: DataFrame, keys: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def linked_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """(node, component) for every set that is similar to another one."""
     in_cell = Window.partitionBy("cell")
     cells = stored(
@@ -226,15 +227,17 @@ def linked_sets(docs: DataFrame, keys: DataFrame, width: int, threshold: Fractio
     # The centre of a cell is the node that meets most others, such as the text that copies were made from.
     met = cells.join(cells.groupBy("cell").agg(F.count("*").alias("_n")), "cell").groupBy("node").agg(F.sum("_n").alias("_met"))
     ranked = stored(cells.join(met, "node"), "ranked_cells")
-    centres = ranked.groupBy("cell").agg(F.max(F.struct("_met", "node")).alias("_c")).select("cell", F.col("_c.node").alias("centre"))
-    pairs = stored(ranked.join(centres, "cell").filter("node != centre").select("node", "centre").distinct(), "candidates")
-    involved = pairs.select("node").unionByName(pairs.select(F.col("centre").alias("node"))).distinct()
-    holders = keys.groupBy("node").agg(F.min("doc_id").alias("_id")).join(involved, "node").select("_id")
-    texts = docs.join(holders, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    sets = stored(set_values(texts, width).dropDuplicates(["node"]), "shingle_sets")
+    centres = ranked.groupBy("cell").agg(F.max(F.struct("_met", "node")).alias("_c"), F.count("*").alias("_size")).select("cell", "_size", F.col("_c.node").alias("centre"))
+    met_centre = ranked.join(centres, "cell").filter("node != centre")
+    pairs = stored(met_centre.groupBy("node", "centre").agg((F.max("_size") > 2).alias("crowded")), "candidates")
+    involved = stored(pairs.select("node").unionByName(pairs.select(F.col("centre").alias("node"))).distinct(), "involved_sets")
+    sets = stored(set_values(docs, width).join(involved, "node", "left_semi").dropDuplicates(["node"]), "shingle_sets")
     diffs = stored(differences(pairs, sets, threshold), "differences")
     direct = diffs.filter("linked").select(F.col("centre").alias("lo"), F.col("node").alias("hi"))
-    return connected_components(direct.unionByName(links_round_centres(diffs, threshold)))
+    # Two nodes that are both similar to the centre are connected already.
+    open_centres = stored(diffs.filter("crowded and not linked").select("centre").distinct(), "open_centres")
+    round_centres = links_round_centres(diffs.filter("crowded").join(open_centres, "centre", "left_semi"), threshold)
+    return connected_components(direct.unionByName(round_centres))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -246,7 +249,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     limit = Fraction(str(threshold))
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     keys = stored(set_keys(docs, width), "set_keys")
-    components = stored(linked_sets(docs, keys, width, limit), "components")
+    components = stored(linked_sets(docs, width, limit), "components")
     labelled = keys.join(components, "node", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("_part")
     )

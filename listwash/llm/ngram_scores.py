@@ -102,19 +102,35 @@ def gram_rows(docs: DataFrame, buckets: int) -> DataFrame:
     return docs.mapInArrow(run, "bucket int, chunk long, grams array<long>, counts array<long>")
 
 
-def _totals(rows: pa.Table) -> pa.Table:
-    """Replace each chunk's counts by those of all chunks."""
-    rows = rows.combine_chunks()
-    grams, counts = (rows.column(c).combine_chunks() for c in ("grams", "counts"))
-    if isinstance(grams, pa.ChunkedArray):
-        grams, counts = grams.chunk(0), counts.chunk(0)
-    _, place = np.unique(grams.flatten().to_numpy(), return_inverse=True)
-    sums = np.zeros(int(place.max(initial=-1)) + 1, np.int64)
-    np.add.at(sums, place, counts.flatten().to_numpy())
-    sizes = np.asarray(grams.value_lengths())
-    bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    totals = pa.ListArray.from_arrays(pa.array(bounds), pa.array(sums[place]))
-    return pa.table({"chunk": rows.column("chunk"), "bucket": rows.column("bucket"), "totals": totals})
+def gram_totals(rows: DataFrame) -> DataFrame:
+    """(chunk, bucket, totals): each chunk's counts replaced by the sums over all chunks."""
+
+    def summed(bucket: int, held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        chunks, grams, counts = (pa.concat_arrays([b.column(c) for b in held]) for c in ("chunk", "grams", "counts"))
+        _, place = np.unique(grams.flatten().to_numpy(), return_inverse=True)
+        sums = np.zeros(int(place.max(initial=-1)) + 1, np.int64)
+        np.add.at(sums, place, counts.flatten().to_numpy())
+        bounds = np.concatenate([[0], np.cumsum(np.asarray(grams.value_lengths()))]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(sums[place]))
+        return pa.RecordBatch.from_arrays([chunks, pa.array([bucket] * len(chunks), pa.int32()), lists], ["chunk", "bucket", "totals"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, held = None, []
+        for batch in batches:
+            own = batch.column("bucket").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(own)) + 1).tolist(), len(own)]
+            for i, j in zip(cuts, cuts[1:]):
+                if i == j:
+                    continue
+                if held and own[i] != bucket:
+                    yield summed(bucket, held)
+                    held = []
+                bucket = int(own[i])
+                held.append(batch.slice(i, j - i))
+        if held:
+            yield summed(bucket, held)
+
+    return rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "chunk long, bucket int, totals array<long>")
 
 
 def chunk_rows(docs: DataFrame) -> DataFrame:
@@ -148,7 +164,7 @@ def score(docs: DataFrame) -> DataFrame:
 
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    totals = gram_rows(docs, buckets).groupBy("bucket").applyInArrow(_totals, "chunk long, bucket int, totals array<long>")
+    totals = gram_totals(gram_rows(docs, buckets))
     listed = totals.groupBy(F.col("chunk").alias("_chunk")).agg(F.sort_array(F.collect_set(F.struct("bucket", "totals"))).alias("_totals"))
     joined = chunk_rows(docs).join(listed, F.col("chunk") == F.col("_chunk"), "left").select("ids", "data", "offsets", "_totals")
     return joined.mapInArrow(run, "doc_id long, n_words long, log_score double, mean_log_score double")
