@@ -24,8 +24,8 @@ from listwash.llm.token_cache import TokenCache
 #: Split pattern that belongs to the rank files of byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters whose words are merged together, and ids that are decoded together.
-CHUNK_CHARS = 4 << 20
-CHUNK_IDS = 4 << 20
+CHUNK_CHARS = 2 << 20
+CHUNK_IDS = 1 << 19
 
 _vocabularies: dict[str, "Vocabulary"] = {}
 
