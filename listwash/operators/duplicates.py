@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listwash.functions.exprs import is_missing, md5_bucket, pct
+from listwash.session import stored
 
 
 def approx_duplicates(df: DataFrame, key: str, lg_k: int = 16, fanout: int = 256) -> DataFrame:
@@ -207,6 +208,25 @@ def cross_table_deduplicate(
     return out.select("email", "origin", *columns)
 
 
+def merge_load(
+    merged: DataFrame, origins: Sequence[str], name: str, load: DataFrame, identity: Column, columns: Sequence[str], order_by: Sequence[Column] = ()
+) -> DataFrame:
+    """A table made by :func:`cross_table_deduplicate` with one more load, from the table ``name``.
+
+    The result is that of merging all rows anew, with ``origins`` as the order of tables. Only
+    identities of the load are compared again. All other records pass through as they are, and are
+    not even shuffled while the load is small enough for Spark to broadcast its identities.
+    """
+    new = stored(cross_table_deduplicate([(name, load)], identity, columns, order_by), "load_survivors")
+    known = new.filter("email IS NOT NULL")
+    rivals = merged.join(known.select("email"), "email", "left_semi").unionByName(known)
+    rank = F.array_position(F.array(*map(F.lit, origins)), F.col("origin"))
+    w = Window.partitionBy("email").orderBy(rank, *order_by, *[F.col(c).asc_nulls_last() for c in columns])
+    best = rivals.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    others = merged.join(known.select("email"), "email", "left_anti")
+    return others.unionByName(best).unionByName(new.filter("email IS NULL"))
+
+
 def shared_by_group(df: DataFrame, by: str, values: Mapping[str, Column]) -> DataFrame:
     """Per pair of ``by`` groups (a before b): distinct values of each kind that both hold.
 

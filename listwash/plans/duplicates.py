@@ -159,6 +159,39 @@ SELECT email, origin, record_id, first_name, last_name, state FROM r WHERE rn =
 UNION ALL
 SELECT NULL, origin, record_id, first_name, last_name, state FROM u WHERE email IS NULL OR email IN ('', 'none')"""
 
+
+CONTACT_LISTS = {"consumer_records": "record_id", "consumer_supplemental": "record_id", "phone_listings": "listing_id"}
+
+
+def contact_merge_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per contact email over three lists, which are merged one after the other.
+
+    Each list is a load: it changes only records of emails that it holds, and a new version of the
+    merged table is written.
+    """
+    columns = ["record_id", "first_name", "last_name", "state"]
+    merged = None
+    for name, key in CONTACT_LISTS.items():
+        load = read_table(spark, data_dir, name).withColumn("record_id", F.col(key).cast("string"))
+        if merged is None:
+            merged = dup.cross_table_deduplicate([(name, load)], norm_text("email_address"), columns, [])
+        else:
+            merged = dup.merge_load(merged, list(CONTACT_LISTS), name, load, norm_text("email_address"), columns)
+        merged = stored(merged, "contacts_merged_by_load")
+    return merged
+
+
+MERGED_LOADS_SQL = f"""
+WITH u AS ({" UNION ALL ".join(
+    f"SELECT {norm_sql('email_address')} AS email, '{t}' AS origin, {i} AS o, {k}::VARCHAR AS record_id, first_name, last_name, state FROM {t}"
+    for i, (t, k) in enumerate(CONTACT_LISTS.items()))}),
+r AS (SELECT *, row_number() OVER (PARTITION BY email ORDER BY o, record_id NULLS LAST, first_name NULLS LAST,
+                                   last_name NULLS LAST, state NULLS LAST) AS rn
+      FROM u WHERE email IS NOT NULL AND email NOT IN ('', 'none'))
+SELECT email, origin, record_id, first_name, last_name, state FROM r WHERE rn = 1
+UNION ALL
+SELECT NULL, origin, record_id, first_name, last_name, state FROM u WHERE email IS NULL OR email IN ('', 'none')"""
+
 USABLE_PHONE = r"^[0-9]{10}\z"
 
 

@@ -1,8 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from listwash.functions.exprs import norm_text
+from listwash.operators import duplicates as dup
 from listwash.plans import duplicates as jobs
-from tests.conftest import assert_same_rows
+from listwash.sources.tables import read_table
+from tests.conftest import assert_same_frames, assert_same_rows, duck_for
 
 CASES = [
     (jobs.exact_duplicates, jobs.EXACT_DUPLICATE_IDS_SQL),
@@ -38,3 +41,18 @@ def test_deduplicate_keeps_one_row_per_key(spark, sf001):
     assert present.count() == present.select("record_id").distinct().count()
     src = spark.read.parquet(f"{sf001}/consumer_records.parquet")
     assert present.select("record_id").distinct().count() == src.filter("record_id <> ''").select("record_id").distinct().count()
+
+
+def test_merging_load_by_load_equals_one_merge(spark, sf001, duck, odd_dir):
+    assert_same_rows(jobs.contact_merge_by_load(spark, sf001), duck, jobs.MERGED_LOADS_SQL)
+    assert_same_rows(jobs.contact_merge_by_load(spark, odd_dir), duck_for(odd_dir), jobs.MERGED_LOADS_SQL)
+
+
+def test_loads_in_any_order_give_the_same_survivors(spark, sf001):
+    records = read_table(spark, sf001, "consumer_records")
+    columns, email = ["record_id", "first_name"], norm_text("email_address")
+    whole = dup.cross_table_deduplicate([("a", records)], email, columns, [])
+    halves = [records.filter(F.crc32(F.col("record_id").cast("binary")) % 2 == k) for k in (1, 0)]
+    merged = dup.cross_table_deduplicate([("a", halves[0])], email, columns, [])
+    assert_same_frames(dup.merge_load(merged, ["a"], "a", halves[1], email, columns), whole)
+    assert_same_frames(dup.merge_load(whole, ["a"], "a", records.limit(0), email, columns), whole)
