@@ -231,7 +231,8 @@ def linked_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     met_centre = ranked.join(centres, "cell").filter("node != centre")
     pairs = stored(met_centre.groupBy("node", "centre").agg((F.max("_size") > 2).alias("crowded")), "candidates")
     involved = stored(pairs.select("node").unionByName(pairs.select(F.col("centre").alias("node"))).distinct(), "involved_sets")
-    sets = stored(set_values(docs, width).join(involved, "node", "left_semi").dropDuplicates(["node"]), "shingle_sets")
+    # Copies go first, within each task, so that fewer sets are sent.
+    sets = stored(set_values(docs, width).dropDuplicates(["node"]).join(involved, "node", "left_semi"), "shingle_sets")
     diffs = stored(differences(pairs, sets, threshold), "differences")
     direct = diffs.filter("linked").select(F.col("centre").alias("lo"), F.col("node").alias("hi"))
     # Two nodes that are both similar to the centre are connected already.
