@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +39,10 @@ CLUSTER_CONF = {
 }
 
 
+#: Removes the shuffle files of a query when it ends, not when the driver next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def build_session(master: str | None = None, app_name: str = "listwash", cluster: bool = False, **conf: str) -> SparkSession:
     """A session with the recommended settings (plus cluster sizing); explicit ``conf`` wins."""
     builder = SparkSession.builder.appName(app_name)
@@ -87,12 +93,27 @@ def stable_location(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "listwash", *parts)
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries in this block leave no shuffle files behind, unless the session says otherwise."""
+    if spark.conf.get(SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet under the shared folder and read back.
 
     It is computed once and safe from lost executors, and Spark sees its true size: joins with
-    it are broadcast only if it is small, and else split at keys with very many rows.
+    it are broadcast only if it is small, and else split at keys with very many rows. What was
+    shuffled for it is removed at once, so long jobs need disk for one step at a time.
     """
     path = new_location(df.sparkSession, name)
-    df.write.parquet(path)
+    with shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
