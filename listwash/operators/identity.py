@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listwash.session import new_location
+from listwash.session import stored
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ def node_dictionary(nodes: DataFrame, node: str) -> DataFrame:
     text keys. The dictionary is stored once so that every later join sees the same ids.
     """
     ids = nodes.select(F.col(node)).filter(F.col(node).isNotNull()).distinct().withColumn("_id", F.monotonically_increasing_id())
-    return _cut_lineage(ids)
+    return stored(ids, "node_ids")
 
 
 def star_links(df: DataFrame, node: str, value: Column, ids: DataFrame | None = None) -> DataFrame:
@@ -68,9 +68,13 @@ def _both_directions(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of u to the smallest node of u's neighbourhood."""
+    """Link every larger neighbour of u to the smallest node of u's neighbourhood.
+
+    The minima are stored, here and in the small star: Spark can split the join at a node with
+    very many neighbours only if neither side is still being aggregated.
+    """
     d = _both_directions(edges)
-    m = d.groupBy("u").agg(F.min("v").alias("_mv")).select("u", F.least("u", "_mv").alias("m"))
+    m = stored(d.groupBy("u").agg(F.min("v").alias("_mv")).select("u", F.least("u", "_mv").alias("m")), "smallest_neighbours")
     out = d.filter(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     return _canonical(out, "a", "b")
 
@@ -78,7 +82,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
     d = _both_directions(edges).filter(F.col("v") < F.col("u"))
-    m = d.groupBy("u").agg(F.min("v").alias("m"))
+    m = stored(d.groupBy("u").agg(F.min("v").alias("m")), "smallest_neighbours")
     linked = d.join(m, "u")
     out = linked.select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(
         m.select(F.col("u").alias("a"), F.col("m").alias("b"))
@@ -86,18 +90,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(out, "a", "b")
 
 
-def _cut_lineage(df: DataFrame) -> DataFrame:
-    """Write the edge list as Parquet under the shared folder named by ``spark.checkpoint.dir``
-    and read it back, so each round starts from stored data with a short lineage.
-
-    A Parquet round trip is columnar and compressed, cheaper than serialising rows for an
-    RDD checkpoint, and a lost executor never forces earlier rounds to be recomputed.
-    """
-    path = new_location(df.sparkSession, "connected_components")
-    df.write.mode("error").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every component is a star around its smallest node.
 
@@ -120,9 +112,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     # The rounds accept edges in either direction and with repeats; each round's output is
     # canonical (lo < hi) and distinct, which the convergence test relies on.
-    current = _cut_lineage(edges.select("lo", "hi"))
+    current = stored(edges.select("lo", "hi"), "component_edges")
     for round_no in range(1, max_rounds + 1):
-        current = _cut_lineage(_small_star(_large_star(current)))
+        current = stored(_small_star(stored(_large_star(current), "component_edges")), "component_edges")
         done = _is_star_forest(current)
         log.info("connected components: round %d, converged=%s", round_no, done)
         if done:
@@ -162,7 +154,7 @@ def cluster_records(nodes: DataFrame, node: str, values: DataFrame) -> DataFrame
         .select("_t", "_v", F.col("_id").alias("_n"))
     )
     # Stored, so that a value that very many records share can be split in the join.
-    centers = _cut_lineage(pairs.groupBy("_t", "_v").agg(F.min("_n").alias("_c"), F.count("*").alias("_k")).filter("_k > 1").drop("_k"))
+    centers = stored(pairs.groupBy("_t", "_v").agg(F.min("_n").alias("_c"), F.count("*").alias("_k")).filter("_k > 1").drop("_k"), "link_centres")
     edges = (
         pairs.join(centers, ["_t", "_v"])
         .filter(F.col("_n") != F.col("_c"))

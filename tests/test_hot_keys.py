@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from listwash.functions import rules as R
 from listwash.operators import clean, duplicates
 from listwash.operators.enrich import match_rate, with_join_key
-from listwash.operators.identity import star_links
+from listwash.operators.identity import connected_components, star_links
 
 
 def _hot_table(spark, n=300):
@@ -90,3 +90,10 @@ def test_layout_splits_a_hot_layout_value(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert max(r["count"] for r in sizes) < 1000
     assert sum(r["count"] for r in sizes) == 3000
+
+
+def test_a_node_with_a_third_of_all_links_keeps_its_component(spark):
+    hub = [(0, i) for i in range(1, 401)]
+    chains = [(i, i + 1) for i in range(1000, 1800) if i % 5]
+    found = {r.node: r.component for r in connected_components(spark.createDataFrame(hub + chains, "lo long, hi long")).collect()}
+    assert found == {i: 0 for i in range(401)} | {i: 1001 + (i - 1001) // 5 * 5 for i in range(1001, 1801)}
