@@ -1,6 +1,9 @@
 """WARC archives, URL rules and conversations on small tables made up for the tests."""
 
+import hashlib
+
 import numpy as np
+import pytest
 
 from listwash.llm import conversations, url_rules, warc
 from listwash.llm.jobs import page_verdicts
@@ -22,6 +25,43 @@ def test_archives_ignore_marks_inside_payloads(spark, monkeypatch):
     assert warc.read_archives(warc.write_archives(pages.limit(0), new_location(spark, "warc"))).collect() == []
 
 
+def _archive(spark, path, raw):
+    path.write_bytes(raw)
+    return spark.createDataFrame([(str(path), len(raw))], "path string, n_bytes long")
+
+
+def test_archives_of_others_and_long_headers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "BLOCK_BYTES", 700)
+    monkeypatch.setattr(warc, "HEADER_BYTES", 50)
+    url = "http://a/" + "x" * 70_000 + "/WARC/1.1"
+    info = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 9\r\n\r\nmade: up\n\r\n\r\n"
+    raw = info + b"".join(warc.record(i, url if i == 1 else "b", b"page %d" % i, None) for i in range(4))
+    found = warc.read_archives(_archive(spark, tmp_path / "a.warc", raw)).collect()
+    assert {r.record_id: bytes(r.payload) for r in found} == {None: b"made: up\n"} | {f"<urn:page:{i}>": b"page %d" % i for i in range(4)}
+    assert {r.target_uri for r in found} == {None, "b", url}
+
+
+@pytest.mark.parametrize("cut", ["inside", "end", "start"])
+def test_a_broken_chain_is_an_error(spark, tmp_path, cut):
+    records = [warc.record(i, "b", b"page %d" % i, None) for i in range(4)]
+    raw = b"".join(records)
+    at = {"inside": len(records[0]) + len(records[1]) - 6, "end": len(raw) - 1, "start": 0}[cut]
+    with pytest.raises(Exception, match="broken archive"):
+        warc.read_archives(_archive(spark, tmp_path / "a.warc", raw[:at] + raw[at + 1 :])).collect()
+
+
+def test_archived_pages_equal_a_plain_grouping(spark):
+    html = ["", None, "a", "b", "a", "é", "b", "a", "WARC/1.1\r\n\r\n", "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"] * 2
+    pages = spark.createDataFrame([(i, "u", h) for i, h in enumerate(html)], "page_id long, url string, html string").repartition(3)
+    expected = {}
+    for i, h in enumerate(html):
+        first = [h or "" for h in html].index(h or "")
+        expected[f"<urn:page:{i}>"] = (len((h or "").encode()), None if first == i else f"<urn:page:{first}>")
+    found = warc.read_archives(warc.write_archives(pages, new_location(spark, "warc"))).collect()
+    assert {r.record_id: (r.payload_bytes, r.refers_to) for r in found} == expected
+    assert all(hashlib.sha1(r.payload).digest() == warc.base64.b32decode(r.payload_digest) for r in found if r.payload is not None)
+
+
 def test_only_the_chain_from_the_start_is_reached():
     at, successor = np.array([0, 5, 10, 17, 20, 31]), np.array([10, 17, 20, 31, 40, 99])
     assert warc.reachable(at, successor).tolist() == [True, False, True, False, True, False]
