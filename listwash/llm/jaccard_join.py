@@ -16,12 +16,13 @@ Copies never become pairs: equal sets are one node from the start, and the docum
 a cell value are compared with one of them only, their centre. That leaves pairs of
 which at least one isn't similar to the centre. They are found on the differences from the
 centre, which are far smaller than the sets: the symmetric difference of two sets is that of
-their differences. Sets that differ much from the centre can only be similar if their
-differences overlap, and then the first few elements of these, in a common order, meet
-(prefix filter). A cell of two is settled by its centre, and so is a centre to which all are
-similar: neither needs that search. Elements that the centre lacks come first, as few others share them. Small
-parity sketches of the differences, one bit a cell, drop most of the pairs that meet by
-chance before they are formed: their Hamming distance is at most the symmetric difference. So
+their differences. Where few documents aren't similar to the centre, each of them is compared
+with all others round it. Where many aren't, that would be too many pairs. Sets that differ
+much from the centre can only be similar if their differences overlap, and then the first few
+elements of these, in a common order, meet (prefix filter). A cell of two is settled by its
+centre, and so is a centre to which all are similar: neither needs that search. Elements that
+the centre lacks come first, as few others share them. Small parity sketches of the sets, one
+bit a cell, drop most of the pairs that aren't similar before their elements are read. So
 every similar pair is found or already connected, and a large group of near copies is not
 expanded into all its pairs.
 """
@@ -39,14 +40,17 @@ from pyspark.sql import functions as F
 
 from listwash.llm import textbytes as T
 from listwash.operators.identity import connected_components
-from listwash.session import stored
+from listwash.session import stored, stored_meanwhile
 
 #: Largest set of a band over its smallest.
 BAND_RATIO = 1.5
 #: Share of the cells that may be left out as too empty.
 SPARE = 0.3
-#: 64-bit words of the bit sketch of a difference.
-SKETCH_WORDS = 4
+#: 64-bit words of the bit sketch of a set, and of the one sent with single elements.
+SKETCH_WORDS = 16
+SHORT_SKETCH_WORDS = 4
+#: Up to so many documents that aren't similar to their centre are compared with all others round it.
+MOST_APART = 1000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:
@@ -138,39 +142,45 @@ def sketch_rows(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     return docs.mapInArrow(run, "cell long, node long")
 
 
+def bit_sketches(values: np.ndarray, sizes: list[int]) -> np.ndarray:
+    """A row of :data:`SKETCH_WORDS` words for each set: each distinct value flips the bit that it picks."""
+    owned = np.unique(np.repeat(np.arange(len(sizes), dtype=T.U64), sizes) << T.U64(32) | values)
+    bits = np.zeros((len(sizes), SKETCH_WORDS), T.U64)
+    word = (owned >> T.U64(6)) % T.U64(SKETCH_WORDS)
+    np.bitwise_xor.at(bits, ((owned >> T.U64(32)).astype(np.int64), word.astype(np.int64)), T.U64(1) << (owned & T.U64(63)))
+    return bits
+
+
 def set_values(docs: DataFrame, width: int) -> DataFrame:
-    """The set of each document under its fingerprint; 32 bits of a hash tell two sets' shingles apart."""
+    """The set of each document and its bit sketch under its fingerprint; 32 bits of a hash tell two sets' shingles apart."""
+    words = [f"bits{w}" for w in range(SKETCH_WORDS)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in T.text_slices(batch.column(1)):
                 sets = shingle_sets(data, offsets, width)
-                bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-                flat = pa.array(np.concatenate([np.zeros(0, T.U64), *sets]).astype(np.uint32).view(np.int32))
-                yield pa.RecordBatch.from_arrays([_signed(fingerprints(sets)), pa.ListArray.from_arrays(pa.array(bounds), flat)], ["node", "values"])
-
-    return docs.mapInArrow(run, "node long, values array<int>")
+                sizes = [len(s) for s in sets]
+                bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+                flat = np.concatenate([np.zeros(0, T.U64), *sets]).astype(np.uint32)
+                values = pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat.view(np.int32)))
+                bits = [_signed(np.ascontiguousarray(column)) for column in bit_sketches(flat, sizes).T]
+                yield pa.RecordBatch.from_arrays([_signed(fingerprints(sets)), values, *bits], ["node", "values", *words])
 
-
-def bit_sketch(values: str) -> list[Column]:
-    """Words ``bits0``, ``bits1``, ...: each value flips the bit that it picks."""
-    return [
-        F.expr(f"aggregate({values}, 0L, (bits, v) -> bits ^ if(shiftright(v, 6) & {SKETCH_WORDS - 1} = {w}, shiftleft(1L, v & 63), 0L))").alias(f"bits{w}")
-        for w in range(SKETCH_WORDS)
-    ]
+    return docs.mapInArrow(run, ", ".join(["node long, values array<int>", *(f"{w} long" for w in words)]))
 
 
 def differences(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each (centre, node): the elements that only one has, their bit sketch, and whether the two are similar."""
+    """For each (centre, node): whether the two are similar, the node's bit sketch and, if crowded, the elements that only one has."""
     c = sets.select(F.col("node").alias("centre"), F.col("values").alias("_c"))
     x = sets.withColumnRenamed("values", "_x")
+    words = [f"bits{w}" for w in range(SKETCH_WORDS)]
     return (
         pairs.join(x, "node").join(c, "centre")
         .select(
-            "centre", "node", "crowded", F.size("_x").alias("n"), F.size("_c").alias("_n"),
+            "centre", "node", "crowded", F.size("_x").alias("n"), F.size("_c").alias("_n"), *words,
             F.concat(F.array_sort(F.array_except("_x", "_c")), F.array_sort(F.array_except("_c", "_x"))).alias("diff"),
         )
-        .select("centre", "node", "crowded", "n", "diff", within(F.size("diff"), F.col("n") + F.col("_n"), threshold).alias("linked"), *bit_sketch("diff"))
+        .select("centre", "node", "crowded", "n", F.when(F.col("crowded"), F.col("diff")).alias("diff"), within(F.size("diff"), F.col("n") + F.col("_n"), threshold).alias("linked"), *words)
     )
 
 
@@ -180,16 +190,37 @@ def within(differ: Column, sizes: Column, threshold: Fraction) -> Column:
     return differ * (down + up) <= sizes * (down - up)
 
 
+def flipped_bits(words: list[str], a: str, b: str) -> Column:
+    """Bits in which two sketches differ: at most as many as elements in which the sets do."""
+    return reduce(Column.__add__, (F.bit_count(F.col(w + a).bitwiseXOR(F.col(w + b))) for w in words))
+
+
+def links_of_few(diffs: DataFrame, threshold: Fraction) -> DataFrame:
+    """What :func:`links_round_centres` finds, by comparing each node that isn't similar to its centre with all others.
+
+    Every difference is sent whole and once a side, not once for each of its elements.
+    """
+    words = [f"bits{w}" for w in range(SKETCH_WORDS)]
+    near, far = (diffs.select("centre", *(F.col(c).alias(c + mark) for c in ("node", "linked", "n", "diff", *words))) for mark in ("_a", "_b"))
+    sizes = F.col("n_a") + F.col("n_b")
+    differ = F.size("diff_a") + F.size("diff_b") - 2 * F.size(F.array_intersect("diff_a", "diff_b"))
+    # The sketches come first: they settle most pairs without a look at the elements.
+    similar = within(flipped_bits(words, "_a", "_b"), sizes, threshold) & within(differ, sizes, threshold)
+    met = near.join(far.filter("not linked_b").withColumnRenamed("centre", "_centre"), F.expr("centre = _centre and (linked_a or node_a < node_b)") & similar)
+    return met.select(F.least("node_a", "node_b").alias("lo"), F.greatest("node_a", "node_b").alias("hi"))
+
+
 def links_round_centres(diffs: DataFrame, threshold: Fraction) -> DataFrame:
     """Similar pairs (lo, hi) of nodes with a common centre that at least one of them isn't similar to."""
     up, down = threshold.numerator, threshold.denominator
-    words = [f"bits{w}" for w in range(SKETCH_WORDS)]
+    words = [f"short{w}" for w in range(SHORT_SKETCH_WORDS)]
+    folded = [reduce(Column.bitwiseXOR, (F.col(f"bits{k}") for k in range(w, SKETCH_WORDS, SHORT_SKETCH_WORDS))).alias(f"short{w}") for w in range(SHORT_SKETCH_WORDS)]
     size = F.size("diff")
     most = F.floor(F.col("n") * (down - up) / up)  # elements in which any similar set may differ
     # For the node with the smaller difference; a linked one is only sought by nodes far from the centre.
     half = F.floor(most / 2) + 1
     short = F.when(F.col("linked"), F.least(half, size - F.floor(size * up / (down + up)))).otherwise(half)
-    base = diffs.select("centre", "node", "linked", "n", size.alias("size"), "diff", short.alias("short"), (most + 1).alias("long"), *words)
+    base = diffs.select("centre", "node", "linked", "n", size.alias("size"), "diff", short.alias("short"), (most + 1).alias("long"), *folded)
 
     def prefix(length: str, mark: str) -> DataFrame:
         first = F.posexplode(F.slice("diff", F.lit(1), F.col(length).cast("int"))).alias("place" + mark, "element" + mark)
@@ -198,8 +229,7 @@ def links_round_centres(diffs: DataFrame, threshold: Fraction) -> DataFrame:
     # From where they meet on, both must have enough elements left for the overlap that similar sets need.
     left = F.least(F.col("size_s") - F.col("place_s"), F.col("size_l") - F.col("place_l"))
     enough = within(F.col("size_s") + F.col("size_l") - 2 * left, F.col("n_s") + F.col("n_l"), threshold)
-    flipped = reduce(Column.__add__, (F.bit_count(F.col(f"{w}_s").bitwiseXOR(F.col(f"{w}_l"))) for w in words))
-    enough &= within(flipped, F.col("n_s") + F.col("n_l"), threshold)
+    enough &= within(flipped_bits(words, "_s", "_l"), F.col("n_s") + F.col("n_l"), threshold)
     met = (
         prefix("short", "_s")
         .join(
@@ -231,12 +261,13 @@ def linked_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     met_centre = ranked.join(centres, "cell").filter("node != centre")
     pairs = stored(met_centre.groupBy("node", "centre").agg((F.max("_size") > 2).alias("crowded")), "candidates")
     involved = stored(pairs.select("node").unionByName(pairs.select(F.col("centre").alias("node"))).distinct(), "involved_sets")
-    sets = stored(set_values(docs, width).join(involved, "node", "left_semi").dropDuplicates(["node"]), "shingle_sets")
-    diffs = stored(differences(pairs, sets, threshold), "differences")
+    with stored_meanwhile(set_values(docs, width).join(involved, "node", "left_semi").dropDuplicates(["node"]), "shingle_sets") as sets:
+        diffs = stored(differences(pairs, sets, threshold), "differences")
     direct = diffs.filter("linked").select(F.col("centre").alias("lo"), F.col("node").alias("hi"))
     # Two nodes that are both similar to the centre are connected already.
-    open_centres = stored(diffs.filter("crowded and not linked").select("centre").distinct(), "open_centres")
-    round_centres = links_round_centres(diffs.filter("crowded").join(open_centres, "centre", "left_semi"), threshold)
+    open_centres = stored(diffs.filter("crowded and not linked").groupBy("centre").agg(F.count("*").alias("_apart")), "open_centres")
+    few, many = (diffs.filter("crowded").join(open_centres.filter(f"_apart {side} {MOST_APART}"), "centre", "left_semi") for side in ("<=", ">"))
+    round_centres = links_of_few(few, threshold).unionByName(links_round_centres(many, threshold))
     return connected_components(direct.unionByName(round_centres))
 
 

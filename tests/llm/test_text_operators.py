@@ -1,7 +1,9 @@
 """Operators on documents against plain versions that hold every pair, string or count."""
 
+import glob
 import hashlib
 import math
+import os
 import random
 import re
 import zlib
@@ -13,6 +15,7 @@ from tokenizers import Tokenizer
 
 from listwash.llm import decontaminate, jaccard_join, mixing, ngram_scores, quality_rules, repeats, simple8b, token_files
 from listwash.llm.jobs import read, tokenizer_path
+from listwash.session import shared_dir
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -40,6 +43,18 @@ def test_near_duplicates_equal_all_pairs(docs, texts, width, up, down):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), part[i]) for i in sets}
 
 
+@pytest.mark.parametrize("most", [1000, 0])
+def test_near_duplicates_far_from_their_centre(spark, most, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "MOST_APART", most)  # both ways to search round a centre
+    # Made-up texts: each shares its first words with all, and most of the rest with its neighbours.
+    own = [[f"w{k}" for k in range(60)] + [f"v{k}" for k in range(4 * i, 4 * i + 60)] for i in range(12)]
+    rows = [(i, " ".join(w)) for i, w in enumerate(own)] + [(100, " ".join(f"u{k}" for k in range(120)))]
+    found = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 1, 0.9).collect()
+    assert {r.doc_id: r.component_id for r in found} == {**dict.fromkeys(range(12), 0), 100: 100}
+    kept = glob.glob(os.path.join(shared_dir(spark), "listwash", "shingle_sets", "*"))
+    assert not kept, "the sets fill the disk after their last use"
+
+
 @pytest.mark.parametrize("most", [20_000, 2])
 def test_cut_repeats_equals_a_scan_of_all_strings(docs, texts, most, monkeypatch):
     monkeypatch.setattr(repeats, "MOST_CONTEXTS", most)  # both ways to compare contexts
