@@ -31,56 +31,78 @@ from listwash.llm import textbytes as T
 
 BACKOFF = 0.4
 CHUNK_BYTES = 8 << 20
+#: Bytes of text hashed at once, which needs some fifty times their memory; one longer document is hashed alone.
+HASHED_BYTES = 1 << 19
 #: Stands for any word, to count all of them.
 ANY_WORD = T.U64(0x5DEECE66D)
 
 
 class Chunk:
-    """Some documents, with their words and word pairs as places in the sorted distinct n-grams."""
+    """Some documents, whose words and word pairs are hashed slice by slice to save memory."""
 
     def __init__(self, ids: pa.Array, data: np.ndarray, offsets: np.ndarray):
         self.ids, self.data, self.offsets = ids, data, offsets
-        hashes, first = [], [np.zeros(1, np.int64)]
-        i = 0
-        while i < len(ids):  # hashing needs some eight times the memory of the text
-            j = min(len(ids), max(i + 1, int(np.searchsorted(offsets, offsets[i] + T.SLICE_BYTES, "right")) - 1))
-            part = data[offsets[i] : offsets[j]]
-            start, end, bounds = T.words(part, offsets[i : j + 1] - offsets[i])
-            hashes.append(T.Hasher(part, T.CASELESS).ranges(start, end))
-            first.append(bounds[1:] + first[-1][-1])
-            i = j
-        self.first = np.concatenate(first)
-        words = np.concatenate([np.zeros(0, T.U64), *hashes])
-        pairs, self.pair_at = T.word_windows(words, self.first, 2)
-        grams = np.concatenate([[ANY_WORD] if len(words) else np.zeros(0, T.U64), words, pairs])
-        self.grams, place, self.counts = np.unique(grams, return_inverse=True, return_counts=True)
-        self.any, self.words, self.pairs = place[:1], place[1 : len(words) + 1], place[len(words) + 1 :]
-        self.counts[self.any] = len(words)
 
     def key(self) -> int:
         digest = hashlib.blake2b(self.data, digest_size=8)
         digest.update(self.offsets.tobytes() + repr(self.ids.to_pylist()).encode())
         return int.from_bytes(digest.digest(), "little", signed=True)
 
-    def scores(self, totals: np.ndarray) -> np.ndarray:
-        """Sum of the words' logarithmic scores for each document."""
-        n_docs = len(self.first) - 1
-        doc = np.repeat(np.arange(n_docs), np.diff(self.first))
+    def slices(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Hashes of words, first word of each document, hashes of word pairs and the first word of each pair."""
+        i, offsets = 0, self.offsets
+        while i < len(self.ids):
+            j = min(len(self.ids), max(i + 1, int(np.searchsorted(offsets, offsets[i] + HASHED_BYTES, "right")) - 1))
+            part = self.data[offsets[i] : offsets[j]]
+            start, end, first = T.words(part, offsets[i : j + 1] - offsets[i])
+            words = T.Hasher(part, T.CASELESS).ranges(start, end)
+            yield words, first, *T.word_windows(words, first, 2)
+            i = j
 
-        def others(place: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    def grams(self) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted distinct words and pairs, and how often each occurs; :data:`ANY_WORD` occurs as often as all words."""
+        found, n_words = [], 0
+        for words, _, pairs, _ in self.slices():
+            found += [words, pairs]
+            n_words += len(words)
+        if not n_words:
+            return np.zeros(0, T.U64), np.zeros(0, np.int64)
+        every = np.concatenate([np.array([ANY_WORD]), *found])
+        del found
+        every.sort()
+        at = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
+        grams, counts = every[at], np.diff(at, append=len(every))
+        counts[np.searchsorted(grams, ANY_WORD)] = n_words
+        return grams, counts
+
+    def scores(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number of words and sum of their logarithmic scores for each document, given the totals of :meth:`grams`."""
+        grams, _ = self.grams()
+        n_words, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
+
+        def others(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
             """How often other documents have each n-gram."""
-            _, own, n = np.unique(place * n_docs + owner, return_inverse=True, return_counts=True)
-            return totals[place] - n[own]
-
-        word = others(self.words, doc)
-        pair = others(self.pairs, doc[self.pair_at])
-        everything = np.maximum(totals[self.any] - np.diff(self.first)[doc], 1)
-        value = np.where(word > 0, word, BACKOFF) / everything
-        later = self.pair_at + 1
-        seen = pair > 0
-        value[later[seen]] = pair[seen] / word[self.pair_at[seen]]
-        value[later[~seen]] *= BACKOFF
-        return np.bincount(doc, np.log(value), n_docs)
+            distinct, place = np.unique(hashes, return_inverse=True)
+            _, own, n = np.unique(place * len(self.ids) + owner, return_inverse=True, return_counts=True)
+            return totals[np.searchsorted(grams, distinct)][place] - n[own]
+
+        for words, first, pairs, pair_at in self.slices():
+            size = np.diff(first)
+            n_words.append(size)
+            if not len(words):
+                sums.append(np.zeros(len(size)))
+                continue
+            doc = np.repeat(np.arange(len(size)), size)
+            word = others(words, doc)
+            pair = others(pairs, doc[pair_at])
+            everything = np.maximum(totals[np.searchsorted(grams, ANY_WORD)] - size[doc], 1)
+            value = np.where(word > 0, word, BACKOFF) / everything
+            later = pair_at + 1
+            seen = pair > 0
+            value[later[seen]] = pair[seen] / word[pair_at[seen]]
+            value[later[~seen]] *= BACKOFF
+            sums.append(np.bincount(doc, np.log(value), len(size)))
+        return np.concatenate(n_words), np.concatenate(sums)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
@@ -94,9 +116,10 @@ def gram_rows(docs: DataFrame, buckets: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
+            grams, counts = chunk.grams()
             edges = np.array([(b << 64) // buckets for b in range(1, buckets)], T.U64)
-            cut = np.concatenate([[0], np.searchsorted(chunk.grams, edges), [len(chunk.grams)]]).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(pa.array(cut), pa.array(x)) for x in (chunk.grams.view(np.int64), chunk.counts)]
+            cut = np.concatenate([[0], np.searchsorted(grams, edges), [len(grams)]]).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(pa.array(cut), pa.array(x)) for x in (grams.view(np.int64), counts)]
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int32)), pa.array([chunk.key()] * buckets, pa.int64()), *lists], ["bucket", "chunk", "grams", "counts"])
 
     return docs.mapInArrow(run, "bucket int, chunk long, grams array<long>, counts array<long>")
@@ -107,11 +130,17 @@ def gram_totals(rows: DataFrame) -> DataFrame:
 
     def summed(bucket: int, held: list[pa.RecordBatch]) -> pa.RecordBatch:
         chunks, grams, counts = (pa.concat_arrays([b.column(c) for b in held]) for c in ("chunk", "grams", "counts"))
-        _, place = np.unique(grams.flatten().to_numpy(), return_inverse=True)
-        sums = np.zeros(int(place.max(initial=-1)) + 1, np.int64)
-        np.add.at(sums, place, counts.flatten().to_numpy())
+        flat, own = grams.flatten().to_numpy(), counts.flatten().to_numpy()
+        part = (flat & 7).astype(np.uint8)
+        sums = np.empty(len(flat), np.int64)
+        for k in range(8):  # sorting needs several times the memory of what is sorted
+            at = np.flatnonzero(part == k)
+            distinct, place = np.unique(flat[at], return_inverse=True)
+            total = np.zeros(len(distinct), np.int64)
+            np.add.at(total, place, own[at])
+            sums[at] = total[place]
         bounds = np.concatenate([[0], np.cumsum(np.asarray(grams.value_lengths()))]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(sums[place]))
+        lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(sums))
         return pa.RecordBatch.from_arrays([chunks, pa.array([bucket] * len(chunks), pa.int32()), lists], ["chunk", "bucket", "totals"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,8 +184,7 @@ def score(docs: DataFrame) -> DataFrame:
                 if not totals.is_valid:
                     raise ValueError("the documents were read in another order the second time; store them first")
                 chunk = Chunk(ids.values, np.frombuffer(data.as_buffer(), np.uint8), offsets.values.to_numpy())
-                n = np.diff(chunk.first)
-                sums = chunk.scores(np.concatenate([t.values.to_numpy() for t in totals.values.field("totals")]))
+                n, sums = chunk.scores(np.concatenate([t.values.to_numpy() for t in totals.values.field("totals")]))
                 none = n == 0
                 yield pa.RecordBatch.from_arrays(
                     [ids.values, pa.array(n), pa.array(sums, mask=none), pa.array(sums / np.maximum(n, 1), mask=none)], ["doc_id", "n_words", "log_score", "mean_log_score"]

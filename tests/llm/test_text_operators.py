@@ -6,10 +6,12 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -89,6 +91,19 @@ def test_scores_equal_plain_counts(docs, texts):
         assert r.log_score == pytest.approx(total) if d else r.log_score is None
 
 
+def test_scoring_needs_little_memory_beside_the_texts():
+    rng = np.random.default_rng(3)
+    data = np.frombuffer(b" ".join(b"%x" % n for n in rng.integers(1 << 12, 1 << 20, 1_300_000)), np.uint8)
+    offsets = np.append(np.arange(0, len(data), 2000), len(data))
+    tracemalloc.start()
+    chunk = ngram_scores.Chunk(pa.array(range(len(offsets) - 1)), data, offsets)
+    n_words, sums = chunk.scores(chunk.grams()[1] * 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_words.sum() >= 1_300_000 and np.isfinite(sums).all()
+    assert peak < 20 * len(data)
+
+
 def test_quality_counts_and_verdicts(docs, texts):
     for r in quality_rules.judge(docs, tokenizer_path("piece_bpe_32k.model")).collect():
         text = texts[r.doc_id] or ""
