@@ -61,9 +61,15 @@ class TextEncoder:
         usual = rule.get("type") == "ByteLevel" and rule.get("use_regex", True) and not rule.get("add_prefix_space", True)
         self.splits = usual and not parts["normalizer"] and parts["model"]["type"] == "BPE"
         self.special = re.compile("|".join(re.escape(t["content"]) for t in parts["added_tokens"]) or r"(?!)").search
-        self.split = re.compile(rf" ?[^\W\d_]++(?!')| ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+").findall
+        # Letters are found faster as a listed set, which holds those of the basic plane.
+        letters = "".join(re.findall(r"[^\W\d_]", "".join(map(chr, range(1 << 16)))))
+        self.split, self.split_any = (
+            re.compile(rf" ?[{letter}]++(?!')| ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+").findall for letter in (letters, r"^\W\d_")
+        )
+        self.beyond = re.compile("[\U00010000-\U0010ffff]").search
         plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
-        self.characters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in plain)}
+        others = iter(range(256, 512))
+        self.characters = [chr(b if b in plain else next(others)) for b in range(256)]
         self.cache = TokenCache()
 
     @classmethod
@@ -78,7 +84,10 @@ class TextEncoder:
         pieces: list[str] = []
         bounds = [0]
         for text in texts:
-            pieces += self.split(text) if self.splits and not self.special(text) else [text] if text else []
+            if self.splits and not self.special(text):
+                pieces += (self.split_any if self.beyond(text) else self.split)(text)
+            elif text:
+                pieces.append(text)
             bounds.append(len(pieces))
 
         places = self.cache.places(pieces, lambda new: self._tokenise([pieces[i] for i in new]))
@@ -86,11 +95,11 @@ class TextEncoder:
         return self.cache.expand(places), np.diff(sums[np.array(bounds)])
 
     def _tokenise(self, pieces: list[str]) -> list[list[int]]:
-        merge = self.tokenizer.model.tokenize
+        merge, characters = self.tokenizer.model.tokenize, self.characters
         letters = [self.splits and p[p[0] == " " :].isalpha() for p in pieces]
         others = iter(self.tokenizer.encode_batch_fast([p for p, plain in zip(pieces, letters) if not plain], add_special_tokens=False))
         return [
-            [t.id for t in merge(p.encode().decode("latin-1").translate(self.characters))] if plain else next(others).ids
+            [t.id for t in merge(p.replace(" ", characters[32]) if p.isascii() else "".join([characters[b] for b in p.encode()]))] if plain else next(others).ids
             for p, plain in zip(pieces, letters)
         ]
 

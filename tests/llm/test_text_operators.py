@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from listwash.llm import decontaminate, jaccard_join, mixing, ngram_scores, quality_rules, repeats, simple8b, token_files
 from listwash.llm.jobs import read, tokenizer_path
+from listwash.llm.token_cache import TokenCache
 from listwash.session import shared_dir
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -141,6 +142,31 @@ def test_token_files_round_trip(spark, docs, texts, name):
     assert sorted(map(tuple, token_files.token_table(docs, tokenizer_path(name)).collect())) == want
 
 
+def test_pieces_used_most_are_tokenised_once():
+    cache, asked = TokenCache(limit=40), Counter()
+
+    def tokens(keys):
+        def tokenise(new):
+            asked.update(keys[i] for i in new)
+            return [[int(keys[i]), 7] for i in new]
+
+        return cache.expand(cache.places(keys, tokenise)).tolist()
+
+    for k in range(20):  # two pieces recur among ever new ones
+        keys = ["1", "2", "1", *map(str, range(100 + 15 * k, 115 + 15 * k))]
+        assert tokens(keys) == [t for key in keys for t in (int(key), 7)]
+    assert set(asked.values()) == {1}
+    assert len(cache.place) <= 60
+
+
+def test_letters_beyond_the_basic_plane_are_encoded_as_by_the_library():
+    made_up = ["plain words, ²x x² it's", "𝒜bc 𝒜's 𐐀𐐁 x𐐀 \U0001f600a b\U0001f600", "ʼn ß éa 中文 ١٢ a١"]
+    encoder = token_files.TextEncoder(tokenizer_path("byte_bpe_50k.json"))
+    ids, sizes = encoder.encode(made_up)
+    want = [e.ids for e in Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json")).encode_batch(made_up, add_special_tokens=False)]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == want
+
+
 def test_simple8b_keeps_every_value():
     rng = np.random.default_rng(1)
     cases = [rng.integers(0, top, n).astype(np.uint64) for top in (1, 2, 900, 50_000, 2**62) for n in (0, 1, 61, 5000)]
