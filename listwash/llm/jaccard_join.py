@@ -49,6 +49,8 @@ SPARE = 0.3
 #: 64-bit words of the bit sketch of a set, and of the one sent with single elements.
 SKETCH_WORDS = 16
 SHORT_SKETCH_WORDS = 4
+#: Bits of the map that tells most sets without a candidate before they are sent.
+SIEVE_BITS = 1 << 25
 #: Up to so many documents that aren't similar to their centre are compared with all others round it.
 MOST_APART = 1000
 
@@ -151,20 +153,36 @@ def bit_sketches(values: np.ndarray, sizes: list[int]) -> np.ndarray:
     return bits
 
 
-def set_values(docs: DataFrame, width: int) -> DataFrame:
-    """The set of each document and its bit sketch under its fingerprint; 32 bits of a hash tell two sets' shingles apart."""
+def sieve(nodes: DataFrame) -> np.ndarray:
+    """A map of :data:`SIEVE_BITS` bits, eight a byte, with the bit of each node set; its size doesn't grow with their number."""
+    place = nodes.select((F.pmod("node", F.lit(SIEVE_BITS)) + 1).alias("_place"))
+    parts = place.groupBy(F.bitmap_bucket_number("_place").alias("_part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits")).collect()
+    bits = np.zeros(SIEVE_BITS // 8, np.uint8)
+    for part in parts:
+        own = np.frombuffer(part["_bits"], np.uint8)
+        bits[(part["_part"] - 1) * len(own) :][: len(own)] = own
+    return bits
+
+
+def set_values(docs: DataFrame, width: int, nodes: DataFrame) -> DataFrame:
+    """The sets of ``nodes``, and of few others, with their bit sketches; 32 bits of a hash tell two sets' shingles apart."""
     words = [f"bits{w}" for w in range(SKETCH_WORDS)]
+    wanted = docs.sparkSession.sparkContext.broadcast(sieve(nodes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in T.text_slices(batch.column(1)):
                 sets = shingle_sets(data, offsets, width)
+                nodes = fingerprints(sets)
+                place = nodes % T.U64(SIEVE_BITS)
+                kept = np.flatnonzero(wanted.value[place >> T.U64(3)] >> (place & T.U64(7)) & 1)
+                nodes, sets = nodes[kept], [sets[k] for k in kept]
                 sizes = [len(s) for s in sets]
-                bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+                bounds = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]).astype(np.int32)
                 flat = np.concatenate([np.zeros(0, T.U64), *sets]).astype(np.uint32)
                 values = pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat.view(np.int32)))
                 bits = [_signed(np.ascontiguousarray(column)) for column in bit_sketches(flat, sizes).T]
-                yield pa.RecordBatch.from_arrays([_signed(fingerprints(sets)), values, *bits], ["node", "values", *words])
+                yield pa.RecordBatch.from_arrays([_signed(nodes), values, *bits], ["node", "values", *words])
 
     return docs.mapInArrow(run, ", ".join(["node long, values array<int>", *(f"{w} long" for w in words)]))
 
@@ -261,7 +279,7 @@ def linked_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     met_centre = ranked.join(centres, "cell").filter("node != centre")
     pairs = stored(met_centre.groupBy("node", "centre").agg((F.max("_size") > 2).alias("crowded")), "candidates")
     involved = stored(pairs.select("node").unionByName(pairs.select(F.col("centre").alias("node"))).distinct(), "involved_sets")
-    with stored_meanwhile(set_values(docs, width).join(involved, "node", "left_semi").dropDuplicates(["node"]), "shingle_sets") as sets:
+    with stored_meanwhile(set_values(docs, width, involved).join(involved, "node", "left_semi").dropDuplicates(["node"]), "shingle_sets") as sets:
         diffs = stored(differences(pairs, sets, threshold), "differences")
     direct = diffs.filter("linked").select(F.col("centre").alias("lo"), F.col("node").alias("hi"))
     # Two nodes that are both similar to the centre are connected already.

@@ -46,6 +46,13 @@ def test_near_duplicates_equal_all_pairs(docs, texts, width, up, down):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), part[i]) for i in sets}
 
 
+def test_only_sets_with_candidates_are_sent(spark, docs):
+    nodes = [r.node for r in jaccard_join.set_keys(docs.select("doc_id", "text"), 3).filter("n_shingles > 0").select("node").distinct().collect()]
+    wanted = nodes[::5]
+    sent = jaccard_join.set_values(docs.select("doc_id", "text"), 3, spark.createDataFrame([(n,) for n in wanted], "node long"))
+    assert {r.node for r in sent.collect()} == set(wanted)
+
+
 @pytest.mark.parametrize("most", [1000, 0])
 def test_near_duplicates_far_from_their_centre(spark, most, monkeypatch):
     monkeypatch.setattr(jaccard_join, "MOST_APART", most)  # both ways to search round a centre
